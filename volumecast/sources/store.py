@@ -58,6 +58,13 @@ def write_prediction_log(log: DataFrame, path: str) -> None:
     replace_partitions(_log_partitions(log.select(*LOG_COLUMNS)), path, ["model_key", "run_key"])
 
 
+def init_prediction_log(rows: DataFrame, path: str) -> None:
+    """Start the log at ``path`` over with ``rows`` (for example, the history of
+    a log kept elsewhere), replacing whatever the folder held."""
+    (_log_partitions(rows.select(*LOG_COLUMNS)).write.mode("overwrite")
+        .partitionBy("model_key", "run_key").parquet(path))
+
+
 def append_prediction_log(pred: DataFrame, path: str, model: str, run_ts) -> None:
     """Stamp forecasts with the run time and model name and add them to the log.
 
