@@ -35,7 +35,8 @@ def test_approx_distinct_within_tolerance(spark, data_root):
     exact = (t.where(F.col("ticket_id").isNotNull())
               .groupBy(queue_bucket("ticket_group").alias("series"), day_of("created_time").alias("day"))
               .agg(F.countDistinct("ticket_id").alias("exact")))
-    rows = est.join(exact, ["series", "day"], "full").collect()
+    cond = (est.series == exact.series) & est.day.eqNullSafe(exact.day)  # the NULL day is a group too
+    rows = est.join(exact, cond, "full").select("distinct_tickets", "exact").collect()
     assert all(r.distinct_tickets is not None and r.exact is not None for r in rows)
     close = sum(abs(r.distinct_tickets - r.exact) <= max(1, 0.05 * r.exact) for r in rows)
     assert close >= 0.95 * len(rows)
