@@ -78,6 +78,9 @@ def training_days(daily: DataFrame, keys: Sequence[str], train_end: date,
     grid = first.select(*keys, "train_start",
                         F.explode(F.sequence("train_start", F.lit(train_end))).alias("day"),
                         F.lit(0).cast("long").alias("y"))
+    # Grid and observed rows meet in one aggregate rather than a join. The
+    # aggregate shuffles explicitly; partitioning inherited through a union of
+    # separately shuffled inputs is not relied on.
     dense = (grid.unionByName(obs.withColumn("train_start", F.lit(None).cast("date")))
                  .groupBy(*keys, "day")
                  .agg(F.sum("y").alias("y"), F.max("train_start").alias("train_start")))

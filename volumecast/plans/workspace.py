@@ -1,13 +1,21 @@
 """A job's view of its inputs and stored results.
 
-The ticket table is scanned once per job into the finest rollup the jobs need,
+The ticket table is scanned into the finest rollup the jobs need,
 (ticket_group, day) with the id count and the row count. It is stored, and the
 per-queue and total rollups are derived from the stored rows, which are
 bounded by groups x days however many tickets there are.
+
+Stored rollups are reused across jobs. Each is stored under a tag of the
+ticket table's file list, so a rollup is rebuilt exactly when files were added,
+removed or rewritten (Spark gives every written file a new name), and jobs
+over an unchanged table read the small rollup instead of rescanning tickets.
+A rollup counts as stored once its write has committed (its _SUCCESS marker).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +26,10 @@ from volumecast.sources.tables import read_table, workspace
 
 
 class TicketWorkspace:
-    def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
+                 reuse: bool = True):
         self.spark = spark
+        self.reuse = reuse
         self.tables_dir = tables_dir
         self.settings = settings
         self.root = workspace(spark, tables_dir)
@@ -46,17 +56,36 @@ class TicketWorkspace:
             self._memo[key] = build()
         return self._memo[key]
 
+    def source_tag(self) -> str:
+        """Tag of the ticket table's current files (names only; listing, no scan)."""
+        if "tag" not in self._memo:
+            files = sorted(self.tickets().inputFiles())
+            self._memo["tag"] = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+        return self._memo["tag"]
+
+    def _committed(self, path: str) -> bool:
+        try:
+            self.spark.read.text(path + "/_SUCCESS")
+            return True
+        except Exception:
+            return False
+
+    def _rollup(self, name: str, build) -> DataFrame:
+        path = self.path("rollups", f"{name}-{self.source_tag()}")
+        if self.reuse and self._committed(path):
+            return self.spark.read.parquet(path)
+        return save_table(build(), path)
+
     # ---- rollups
 
     def group_daily(self) -> DataFrame:
         """(ticket_group, day, y, rows), stored. y counts rows with an id."""
         def build():
             t = self.tickets()
-            agg = (t.select("ticket_group", day_of("created_time").alias("day"), "ticket_id")
-                    .groupBy("ticket_group", "day")
-                    .agg(F.count("ticket_id").alias("y"), F.count(F.lit(1)).alias("rows")))
-            return save_table(agg, self.path("rollups", "group_daily"))
-        return self._once("group", build)
+            return (t.select("ticket_group", day_of("created_time").alias("day"), "ticket_id")
+                     .groupBy("ticket_group", "day")
+                     .agg(F.count("ticket_id").alias("y"), F.count(F.lit(1)).alias("rows")))
+        return self._once("group", lambda: self._rollup("group_daily", build))
 
     def queue_daily(self) -> DataFrame:
         """(series, day, y) per queue bucket, stored."""
@@ -64,18 +93,16 @@ class TicketWorkspace:
 
         def build():
             g = self.group_daily()
-            agg = (g.groupBy(queue_bucket("ticket_group", s.named_queues, s.other_queue).alias("series"), "day")
-                    .agg(F.sum("y").cast("long").alias("y")))
-            return save_table(agg, self.path("rollups", "queue_daily"))
-        return self._once("queue", build)
+            return (g.groupBy(queue_bucket("ticket_group", s.named_queues, s.other_queue).alias("series"), "day")
+                     .agg(F.sum("y").cast("long").alias("y")))
+        key = "queue_daily-" + hashlib.sha1(repr((s.named_queues, s.other_queue)).encode()).hexdigest()[:8]
+        return self._once("queue", lambda: self._rollup(key, build))
 
     def daily(self) -> DataFrame:
         """(day, y) over all tickets, stored."""
         def build():
-            g = self.group_daily()
-            agg = g.groupBy("day").agg(F.sum("y").cast("long").alias("y"))
-            return save_table(agg, self.path("rollups", "daily"))
-        return self._once("daily", build)
+            return self.group_daily().groupBy("day").agg(F.sum("y").cast("long").alias("y"))
+        return self._once("daily", lambda: self._rollup("daily", build))
 
     def single_series(self) -> DataFrame:
         """The total rollup with a constant series key, for the single-series models."""
