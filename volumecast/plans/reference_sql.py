@@ -364,7 +364,7 @@ REFERENCE_SQL: dict[str, str] = {
 SELECT day, CAST(COALESCE(SUM(y) FILTER (WHERE series = '{Q1}'), 0) AS BIGINT) AS q1,
        CAST(COALESCE(SUM(y) FILTER (WHERE series = '{Q2}'), 0) AS BIGINT) AS q2,
        CAST(COALESCE(SUM(y) FILTER (WHERE series = '{OTHER}'), 0) AS BIGINT) AS other
-FROM ({QUEUE_DAILY}) GROUP BY day ORDER BY day""",
+FROM ({QUEUE_DAILY}) GROUP BY day ORDER BY day NULLS FIRST""",
     "dense_queue_daily_series": f"""
 SELECT s.series, CAST(g.d AS DATE) AS day, CAST(COALESCE(q.y, 0) AS BIGINT) AS y
 FROM (VALUES ('{Q1}'), ('{Q2}'), ('{OTHER}')) s(series)
