@@ -3,8 +3,6 @@ and per-queue forecasters, and the comparison tables behind the charts."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -293,3 +291,32 @@ def model_catalog_listing(spark: SparkSession, tables_dir: str, settings: Settin
     fit_queue_all_history(ws, save=True)
     names = list(settings.model_names.values())
     return ws.catalog().listing().where(F.col("name").isin(names))
+
+
+CALIBRATION_LEVELS = (0.5, 0.8, 0.9, 0.95, 0.99)
+
+
+def interval_calibration(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Backtest coverage of the per-queue holiday forecaster's intervals at several
+    levels, against the nominal level: a calibrated model covers about ``level``
+    of the fold days. One backtest gives the standard errors; each level is a
+    column expression over them.
+
+    Columns: series, level, days (fold days with an interval), coverage, gap
+    (coverage - level)."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    dense = fc.training_days(ws.queue_daily(), KEYS, s.cal_train_end, s.holidays, start=s.train_start)
+    bt = fc.backtest(dense, KEYS, s.cal_train_end, True, folds=s.backtest_folds,
+                     horizon=s.horizon, level=s.score_level)
+    se = (F.col("upper_bound") - F.col("forecast")) / F.lit(fc.z_value(s.score_level))
+    rows = bt.where(F.col("upper_bound").isNotNull()).select(
+        "series", F.abs(F.col("y") - F.col("forecast")).alias("_err"), se.alias("_se"))
+    levels = F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), F.lit(fc.z_value(lv)).alias("z"))
+                                 for lv in CALIBRATION_LEVELS])).alias("_l")
+    out = (rows.select("series", "_err", "_se", levels)
+               .groupBy("series", F.col("_l.level").alias("level"))
+               .agg(F.count(F.lit(1)).alias("days"),
+                    F.avg(F.when(F.col("_err") <= F.col("_l.z") * F.col("_se"), 1.0).otherwise(0.0))
+                     .alias("coverage")))
+    return out.withColumn("gap", F.col("coverage") - F.col("level")).orderBy("series", "level")

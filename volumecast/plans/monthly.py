@@ -102,3 +102,24 @@ def monthly_backfill_replay(spark: SparkSession, tables_dir: str, settings: Sett
     return (j.groupBy(F.col("origin").alias("run_day"), "series")
              .agg(F.sum("forecast").alias("forecast_total"),
                   F.coalesce(F.sum("_y"), F.lit(0)).cast("long").alias("actual_total")))
+
+
+def prediction_log_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Audit of the prediction log: one row per (model, run) with its rows, exact
+    duplicate rows, series, forecast days and the span it covers, for spotting
+    reruns, double inserts and short horizons."""
+    log = TicketWorkspace(spark, tables_dir, settings).table("forecast_log")
+    per_row = (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    per_series = (per_row.groupBy("model", "run_ts", "series")
+                         .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
+                              F.min(F.to_date("ts")).alias("_first"), F.max(F.to_date("ts")).alias("_last"),
+                              F.countDistinct(F.to_date("ts")).alias("_days"),
+                              F.sum(F.when(F.col("forecast").isNull(), F.col("_copies")).otherwise(0))
+                               .alias("_null_f")))
+    return (per_series.groupBy("model", "run_ts")
+                      .agg(F.sum("_rows").cast("long").alias("rows"),
+                           (F.sum("_rows") - F.sum("_distinct")).cast("long").alias("duplicate_rows"),
+                           F.count(F.lit(1)).alias("series"),
+                           F.min("_first").alias("first_day"), F.max("_last").alias("last_day"),
+                           F.max("_days").cast("long").alias("max_days_per_series"),
+                           F.sum("_null_f").cast("long").alias("null_forecasts")))

@@ -192,8 +192,9 @@ QUEUE_ANOMALY_SCORES = ("WITH " + model_ctes(QUEUE_HOL_OBS, ["series"], True)
 
 # ------------------------------------------------------------------ backtests
 
-def _backtest_metrics(daily: str, start: date | None, end: date, with_h: bool, keys_out: str) -> str:
-    """Brute force: one training slice per fold, predicted over every fold day."""
+def _backtest_cte(daily: str, start: date | None, end: date, with_h: bool) -> str:
+    """``WITH ... bt AS (...)``: brute force, one training slice per fold, predicted
+    over every fold day."""
     folds = [end - timedelta(days=S.horizon * S.backtest_folds - 1) + timedelta(days=S.horizon * i)
              for i in range(S.backtest_folds)]
     origins = " UNION ALL ".join(f"SELECT {_d(o)} AS origin" for o in folds)
@@ -209,8 +210,12 @@ def _backtest_metrics(daily: str, start: date | None, end: date, with_h: bool, k
                  f"JOIN ({origins}) o ON fr.day >= o.origin AND fr.day < o.origin + INTERVAL {S.horizon} DAY "
                  f"LEFT JOIN ({daily}) d ON d.series = fr.series AND d.day = fr.day")
     pred = predict_select(fold_rows, keys, S.score_level, _flag("p.day") if with_h else "0")
-    return ("WITH " + model_ctes(obs, keys, with_h) + f""",
-bt AS ({pred}),
+    return "WITH " + model_ctes(obs, keys, with_h) + f""",
+bt AS ({pred})"""
+
+
+def _backtest_metrics(daily: str, start: date | None, end: date, with_h: bool, keys_out: str) -> str:
+    return _backtest_cte(daily, start, end, with_h) + f""",
 agg AS (
   SELECT series,
          AVG(abs(y - forecast)) AS MAE,
@@ -222,7 +227,7 @@ agg AS (
                   THEN CASE WHEN lower_bound <= y AND y <= upper_bound THEN 1.0 ELSE 0.0 END END) AS COVERAGE
   FROM bt GROUP BY series)
 SELECT {keys_out}, metric, value FROM agg
-UNPIVOT (value FOR metric IN (MAE, RMSE, MAPE, SMAPE, COVERAGE))""")
+UNPIVOT (value FOR metric IN (MAE, RMSE, MAPE, SMAPE, COVERAGE))"""
 
 
 QUEUE_METRICS = _backtest_metrics(QUEUE_DAILY, S.train_start, S.cal_train_end, True, "series")
@@ -352,6 +357,8 @@ def _frames_long() -> str:
 _LOG_BUCKETS = f"('{Q1}', '{Q2}', '{OTHER}')"
 _C = f"TIMESTAMP '{S.merge_cutoff:%Y-%m-%d %H:%M:%S}'"
 
+_CAL_LEVELS = " UNION ALL ".join(f"SELECT {lv} AS level, {_z(lv)!r} AS z" for lv in (0.5, 0.8, 0.9, 0.95, 0.99))
+
 REFERENCE_SQL: dict[str, str] = {
     "build_daily_counts": DAILY,
     "build_queue_daily_counts": QUEUE_DAILY,
@@ -446,6 +453,35 @@ SELECT 'holiday', metric, value FROM ({_backtest_metrics(SINGLE_DAILY, S.train_s
     "queue_forecast_experiment": _timeline(
         _queue_frame(S.train_start, S.cal_train_end, OTHER), _queue_frame(S.test_start, S.grp_test_end, OTHER),
         {"forecast": f"SELECT * FROM ({QUEUE_ON_FRAME}) WHERE series = '{OTHER}'"}),
+    "queue_weekday_profile": f"""
+WITH d AS (
+  SELECT s.series, CAST(g.d AS DATE) AS day, COALESCE(q.y, 0) AS y
+  FROM (VALUES ('{Q1}'), ('{Q2}'), ('{OTHER}')) s(series)
+  CROSS JOIN generate_series({_d(S.working_start)}, {_d(S.working_end)}, INTERVAL 1 DAY) g(d)
+  LEFT JOIN ({QUEUE_DAILY}) q ON q.series = s.series AND q.day = CAST(g.d AS DATE)),
+per AS (SELECT series, isodow(day) - 1 AS weekday, COUNT(*) AS days, SUM(y) AS tickets FROM d GROUP BY 1, 2)
+SELECT series, weekday, days, CAST(tickets AS BIGINT) AS tickets, tickets / days AS avg_tickets,
+       CASE WHEN SUM(tickets) OVER (PARTITION BY series) > 0
+            THEN tickets / SUM(tickets) OVER (PARTITION BY series) ELSE 0 END AS share
+FROM per ORDER BY series, weekday""",
+    "prediction_log_runs": """
+WITH c AS (SELECT series, ts, forecast, lower_bound, upper_bound, run_ts, model, COUNT(*) AS copies
+           FROM forecast_log GROUP BY ALL),
+s AS (SELECT model, run_ts, series, SUM(copies) AS r, COUNT(*) AS dr, MIN(CAST(ts AS DATE)) AS f,
+             MAX(CAST(ts AS DATE)) AS l, COUNT(DISTINCT CAST(ts AS DATE)) AS days,
+             SUM(CASE WHEN forecast IS NULL THEN copies ELSE 0 END) AS nf
+      FROM c GROUP BY 1, 2, 3)
+SELECT model, run_ts, CAST(SUM(r) AS BIGINT) AS rows, CAST(SUM(r) - SUM(dr) AS BIGINT) AS duplicate_rows,
+       COUNT(*) AS series, MIN(f) AS first_day, MAX(l) AS last_day, MAX(days) AS max_days_per_series,
+       CAST(SUM(nf) AS BIGINT) AS null_forecasts
+FROM s GROUP BY 1, 2""",
+    "interval_calibration": _backtest_cte(QUEUE_DAILY, S.train_start, S.cal_train_end, True) + f""",
+lv AS ({_CAL_LEVELS})
+SELECT bt.series, lv.level, COUNT(*) AS days,
+       AVG(CASE WHEN abs(bt.y - bt.forecast) <= lv.z * bt.se THEN 1.0 ELSE 0.0 END) AS coverage,
+       AVG(CASE WHEN abs(bt.y - bt.forecast) <= lv.z * bt.se THEN 1.0 ELSE 0.0 END) - lv.level AS gap
+FROM bt, lv WHERE bt.upper_bound IS NOT NULL
+GROUP BY bt.series, lv.level, lv.z ORDER BY bt.series, lv.level""",
     "latest_run_rows": f"""
 SELECT * FROM forecast_log
 WHERE run_ts = (SELECT MAX(run_ts) FROM forecast_log) AND model = '{S.production_model}'""",

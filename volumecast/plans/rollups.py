@@ -122,3 +122,23 @@ def holiday_day_counts(spark: SparkSession, tables_dir: str, settings: Settings
     parts = [fr.holiday_day_count(frames[n]).select(F.lit(n).alias("frame"), "n")
              for n in ("cal_training", "cal_testing")]
     return parts[0].unionByName(parts[1])
+
+
+def queue_weekday_profile(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Average tickets per weekday and queue bucket over the working period, days
+    without tickets counted as 0: the weekly shape the forecasters learn.
+
+    Columns: series, weekday (0 = Monday), days, tickets, avg_tickets, share of the
+    queue's tickets on that weekday."""
+    s = settings
+    q = TicketWorkspace(spark, tables_dir, s).queue_daily()
+    dense = rollup.dense_daily_series(q, list(s.queue_buckets), s.working_start, s.working_end)
+    per = (dense.groupBy("series", F.weekday("day").alias("weekday"))
+                .agg(F.count(F.lit(1)).alias("days"), F.sum("y").cast("long").alias("tickets")))
+    total = per.groupBy("series").agg(F.sum("tickets").alias("_total"))
+    return (per.join(total, "series")
+               .select("series", "weekday", "days", "tickets",
+                       (F.col("tickets") / F.col("days")).alias("avg_tickets"),
+                       F.when(F.col("_total") > 0, F.col("tickets") / F.col("_total"))
+                        .otherwise(F.lit(0.0)).alias("share"))
+               .orderBy("series", "weekday"))
