@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volumecast.functions.calendar import NAMED_QUEUES, OTHER_QUEUE
@@ -98,3 +98,56 @@ def approx_distinct_by_series_day(tickets: DataFrame, keep: Iterable[str] = NAME
                            day_of(time_col).alias("day"), F.col(id_col).alias("_id"))
                    .groupBy("series", "day")
                    .agg(F.approx_count_distinct("_id", rsd).cast("long").alias("distinct_tickets")))
+
+
+def latest_records(tickets: DataFrame, id_col: str = "ticket_id", order_col: str = "loaded_at") -> DataFrame:
+    """One row per ticket id: its most recently loaded export record.
+
+    A ticket exported again later carries its updated status and times; ties
+    on the load time keep one of the tied rows (they are copies in practice).
+    Partial aggregation merges re-exports before the shuffle."""
+    cols = [c for c in tickets.columns if c != id_col]
+    latest = (tickets.where(F.col(id_col).isNotNull())
+                     .groupBy(id_col)
+                     .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_r")))
+    return latest.select(id_col, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def open_backlog(tickets: DataFrame, start: date, end: date, keep: Iterable[str] = NAMED_QUEUES,
+                 other: str = OTHER_QUEUE) -> DataFrame:
+    """Open tickets per queue bucket at the end of each day of [start, end].
+
+    Uses each ticket's latest record. A ticket is open at the end of day d when
+    it was created on or before d and not closed by the end of d (a close
+    recorded before creation means the ticket was never open). Each ticket
+    adds +1 on its creation day and -1 on its closing day; the backlog is the
+    running sum of those events per queue, so the work is linear in tickets
+    and no ticket is expanded over the days it stays open.
+
+    Columns: series, day, opened, closed, backlog."""
+    rec = latest_records(tickets.select("ticket_id", "ticket_group", "created_time", "closed_time", "loaded_at"))
+    rec = rec.where(F.col("created_time").isNotNull()).select(
+        queue_bucket("ticket_group", keep, other).alias("series"),
+        day_of("created_time").alias("opened_day"),
+        # A close recorded before the creation day counts as closed on creation.
+        F.greatest(day_of("closed_time"), day_of("created_time")).alias("closed_day"))
+    events = (rec.select("series", F.col("opened_day").alias("day"), F.lit(1).alias("o"), F.lit(0).alias("c"))
+                 .unionByName(rec.where(F.col("closed_day").isNotNull())
+                                 .select("series", F.col("closed_day").alias("day"),
+                                         F.lit(0).alias("o"), F.lit(1).alias("c"))))
+    per_day = events.groupBy("series", "day").agg(F.sum("o").alias("opened"), F.sum("c").alias("closed"))
+    # Days before the window fold into one opening balance per series.
+    before = (per_day.where(F.col("day") < F.lit(start)).groupBy("series")
+                     .agg((F.sum("opened") - F.sum("closed")).alias("_carry")))
+    inside = per_day.where(F.col("day").between(F.lit(start), F.lit(end)))
+    series = per_day.select("series").distinct()
+    grid = series.select("series", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    daily = (grid.join(inside, ["series", "day"], "left").join(before, "series", "left")
+                 .select("series", "day",
+                         F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
+                         F.coalesce("closed", F.lit(0)).cast("long").alias("closed"),
+                         F.coalesce("_carry", F.lit(0)).cast("long").alias("_carry")))
+    w = Window.partitionBy("series").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("series", "day", "opened", "closed",
+                        (F.col("_carry") + F.sum(F.col("opened") - F.col("closed")).over(w))
+                        .cast("long").alias("backlog"))

@@ -482,6 +482,20 @@ SELECT bt.series, lv.level, COUNT(*) AS days,
        AVG(CASE WHEN abs(bt.y - bt.forecast) <= lv.z * bt.se THEN 1.0 ELSE 0.0 END) - lv.level AS gap
 FROM bt, lv WHERE bt.upper_bound IS NOT NULL
 GROUP BY bt.series, lv.level, lv.z ORDER BY bt.series, lv.level""",
+    "queue_backlog": f"""
+WITH latest AS (
+  SELECT ticket_id, arg_max(ticket_group, loaded_at) AS ticket_group,
+         arg_max(created_time, loaded_at) AS created_time, arg_max(closed_time, loaded_at) AS closed_time
+  FROM ticket_export WHERE ticket_id IS NOT NULL GROUP BY ticket_id),
+rec AS (SELECT {BUCKET} AS series, CAST(created_time AS DATE) AS od, CAST(closed_time AS DATE) AS cd
+        FROM latest WHERE created_time IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS day FROM generate_series({_d(S.working_start)}, {_d(S.working_end)}, INTERVAL 1 DAY) g(d))
+SELECT s.series, days.day,
+       (SELECT COUNT(*) FROM rec r WHERE r.series = s.series AND r.od = days.day) AS opened,
+       (SELECT COUNT(*) FROM rec r WHERE r.series = s.series AND r.cd = days.day) AS closed,
+       (SELECT COUNT(*) FROM rec r WHERE r.series = s.series AND r.od <= days.day
+          AND (r.cd IS NULL OR r.cd > days.day)) AS backlog
+FROM (SELECT DISTINCT series FROM rec UNION SELECT DISTINCT series FROM rec) s, days""",
     "latest_run_rows": f"""
 SELECT * FROM forecast_log
 WHERE run_ts = (SELECT MAX(run_ts) FROM forecast_log) AND model = '{S.production_model}'""",

@@ -142,3 +142,11 @@ def queue_weekday_profile(spark: SparkSession, tables_dir: str, settings: Settin
                        F.when(F.col("_total") > 0, F.col("tickets") / F.col("_total"))
                         .otherwise(F.lit(0.0)).alias("share"))
                .orderBy("series", "weekday"))
+
+
+def queue_backlog(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Open tickets per queue bucket at the end of each day of the working period,
+    from each ticket's latest export record, with the day's opened and closed counts."""
+    s = settings
+    t = TicketWorkspace(spark, tables_dir, s).tickets()
+    return rollup.open_backlog(t, s.working_start, s.working_end, s.named_queues, s.other_queue)
