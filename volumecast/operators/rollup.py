@@ -130,7 +130,8 @@ def open_backlog(tickets: DataFrame, start: date, end: date, keep: Iterable[str]
         queue_bucket("ticket_group", keep, other).alias("series"),
         day_of("created_time").alias("opened_day"),
         # A close recorded before the creation day counts as closed on creation.
-        F.greatest(day_of("closed_time"), day_of("created_time")).alias("closed_day"))
+        F.when(F.col("closed_time").isNotNull(),
+               F.greatest(day_of("closed_time"), day_of("created_time"))).alias("closed_day"))
     events = (rec.select("series", F.col("opened_day").alias("day"), F.lit(1).alias("o"), F.lit(0).alias("c"))
                  .unionByName(rec.where(F.col("closed_day").isNotNull())
                                  .select("series", F.col("closed_day").alias("day"),
