@@ -12,7 +12,7 @@ count; the day is the date of created_time, and a NULL time is a day of its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,16 +100,30 @@ def approx_distinct_by_series_day(tickets: DataFrame, keep: Iterable[str] = NAME
                    .agg(F.approx_count_distinct("_id", rsd).cast("long").alias("distinct_tickets")))
 
 
-def latest_records(tickets: DataFrame, id_col: str = "ticket_id", order_col: str = "loaded_at") -> DataFrame:
-    """One row per ticket id: its most recently loaded export record.
+_EARLIEST = datetime(1, 1, 1)
 
-    A ticket exported again later carries its updated status and times; ties
-    on the load time keep one of the tied rows (they are copies in practice).
-    Partial aggregation merges re-exports before the shuffle."""
+# Which export record of a ticket is its current one: the latest load, then the
+# latest update, then a closed record over an open one and the latest close,
+# then the latest creation time and the greatest group name. NULLs rank lowest.
+LATEST_RECORD_ORDER = ("loaded_at", "last_update_time", "closed_time", "created_time", "ticket_group")
+
+
+def latest_records(tickets: DataFrame, id_col: str = "ticket_id",
+                   order: Sequence[str] = LATEST_RECORD_ORDER) -> DataFrame:
+    """One row per ticket id: its current export record.
+
+    A ticket exported again later carries its updated status and times. The
+    record is chosen by ``order`` (each column descending, NULL lowest); rows
+    equal in all of them are interchangeable. Partial aggregation merges the
+    re-exports of a ticket before the shuffle."""
+    types = dict(tickets.dtypes)
+    key = F.struct(*[
+        F.coalesce(F.col(c), F.lit("") if types[c] == "string" else F.lit(_EARLIEST).cast(types[c])).alias(c)
+        for c in order])
     cols = [c for c in tickets.columns if c != id_col]
     latest = (tickets.where(F.col(id_col).isNotNull())
                      .groupBy(id_col)
-                     .agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_r")))
+                     .agg(F.max_by(F.struct(*cols), key).alias("_r")))
     return latest.select(id_col, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
@@ -125,7 +139,7 @@ def open_backlog(tickets: DataFrame, start: date, end: date, keep: Iterable[str]
     and no ticket is expanded over the days it stays open.
 
     Columns: series, day, opened, closed, backlog."""
-    rec = latest_records(tickets.select("ticket_id", "ticket_group", "created_time", "closed_time", "loaded_at"))
+    rec = latest_records(tickets.select("ticket_id", *LATEST_RECORD_ORDER))
     rec = rec.where(F.col("created_time").isNotNull()).select(
         queue_bucket("ticket_group", keep, other).alias("series"),
         day_of("created_time").alias("opened_day"),

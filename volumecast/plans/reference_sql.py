@@ -483,10 +483,16 @@ SELECT bt.series, lv.level, COUNT(*) AS days,
 FROM bt, lv WHERE bt.upper_bound IS NOT NULL
 GROUP BY bt.series, lv.level, lv.z ORDER BY bt.series, lv.level""",
     "queue_backlog": f"""
-WITH latest AS (
-  SELECT ticket_id, arg_max(ticket_group, loaded_at) AS ticket_group,
-         arg_max(created_time, loaded_at) AS created_time, arg_max(closed_time, loaded_at) AS closed_time
-  FROM ticket_export WHERE ticket_id IS NOT NULL GROUP BY ticket_id),
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY ticket_id
+           ORDER BY loaded_at DESC,
+                    COALESCE(last_update_time, TIMESTAMP '0001-01-01') DESC,
+                    COALESCE(closed_time, TIMESTAMP '0001-01-01') DESC,
+                    COALESCE(created_time, TIMESTAMP '0001-01-01') DESC,
+                    COALESCE(ticket_group, '') DESC) AS rn
+  FROM ticket_export WHERE ticket_id IS NOT NULL),
+latest AS (SELECT * FROM ranked WHERE rn = 1),
 rec AS (SELECT {BUCKET} AS series, CAST(created_time AS DATE) AS od, CAST(closed_time AS DATE) AS cd
         FROM latest WHERE created_time IS NOT NULL),
 days AS (SELECT CAST(d AS DATE) AS day FROM generate_series({_d(S.working_start)}, {_d(S.working_end)}, INTERVAL 1 DAY) g(d))
