@@ -127,36 +127,35 @@ def latest_records(tickets: DataFrame, id_col: str = "ticket_id",
     return latest.select(id_col, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def open_backlog(tickets: DataFrame, start: date, end: date, keep: Iterable[str] = NAMED_QUEUES,
-                 other: str = OTHER_QUEUE) -> DataFrame:
-    """Open tickets per queue bucket at the end of each day of [start, end].
-
-    Uses each ticket's latest record. A ticket is open at the end of day d when
-    it was created on or before d and not closed by the end of d (a close
-    recorded before creation means the ticket was never open). Each ticket
-    adds +1 on its creation day and -1 on its closing day; the backlog is the
-    running sum of those events per queue, so the work is linear in tickets
-    and no ticket is expanded over the days it stays open.
+def backlog_events(tickets: DataFrame, keep: Iterable[str] = NAMED_QUEUES,
+                   other: str = OTHER_QUEUE) -> DataFrame:
+    """(series, day, opened, closed): tickets created and closed per queue bucket
+    and day, from each ticket's latest record, in one pass over the tickets.
 
-    Columns: series, day, opened, closed, backlog."""
+    A close recorded before the creation day counts as a close on that day, so
+    such a ticket is never open."""
     rec = latest_records(tickets.select("ticket_id", *LATEST_RECORD_ORDER))
-    rec = rec.where(F.col("created_time").isNotNull()).select(
-        queue_bucket("ticket_group", keep, other).alias("series"),
-        day_of("created_time").alias("opened_day"),
-        # A close recorded before the creation day counts as closed on creation.
-        F.when(F.col("closed_time").isNotNull(),
-               F.greatest(day_of("closed_time"), day_of("created_time"))).alias("closed_day"))
-    events = (rec.select("series", F.col("opened_day").alias("day"), F.lit(1).alias("o"), F.lit(0).alias("c"))
-                 .unionByName(rec.where(F.col("closed_day").isNotNull())
-                                 .select("series", F.col("closed_day").alias("day"),
-                                         F.lit(0).alias("o"), F.lit(1).alias("c"))))
-    per_day = events.groupBy("series", "day").agg(F.sum("o").alias("opened"), F.sum("c").alias("closed"))
-    # Days before the window fold into one opening balance per series.
-    before = (per_day.where(F.col("day") < F.lit(start)).groupBy("series")
-                     .agg((F.sum("opened") - F.sum("closed")).alias("_carry")))
-    inside = per_day.where(F.col("day").between(F.lit(start), F.lit(end)))
-    series = per_day.select("series").distinct()
-    grid = series.select("series", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    opened = day_of("created_time")
+    closed = F.when(F.col("closed_time").isNotNull(), F.greatest(day_of("closed_time"), opened))
+    ev = (rec.where(F.col("created_time").isNotNull())
+             .select(queue_bucket("ticket_group", keep, other).alias("series"),
+                     F.explode(F.array(
+                         F.struct(opened.alias("day"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+                         F.struct(closed.alias("day"), F.lit(0).alias("o"), F.lit(1).alias("c")))).alias("e"))
+             .where(F.col("e.day").isNotNull()))
+    return (ev.groupBy("series", F.col("e.day").alias("day"))
+              .agg(F.sum("e.o").cast("long").alias("opened"), F.sum("e.c").cast("long").alias("closed")))
+
+
+def backlog_from_events(events: DataFrame, start: date, end: date) -> DataFrame:
+    """Open tickets per series at the end of each day of [start, end]: the running
+    sum of opened minus closed, with the days before ``start`` folded into one
+    opening balance. Columns: series, day, opened, closed, backlog."""
+    before = (events.where(F.col("day") < F.lit(start)).groupBy("series")
+                    .agg((F.sum("opened") - F.sum("closed")).alias("_carry")))
+    inside = events.where(F.col("day").between(F.lit(start), F.lit(end)))
+    grid = (events.select("series").distinct()
+                  .select("series", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")))
     daily = (grid.join(inside, ["series", "day"], "left").join(before, "series", "left")
                  .select("series", "day",
                          F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
@@ -166,3 +165,19 @@ def open_backlog(tickets: DataFrame, start: date, end: date, keep: Iterable[str]
     return daily.select("series", "day", "opened", "closed",
                         (F.col("_carry") + F.sum(F.col("opened") - F.col("closed")).over(w))
                         .cast("long").alias("backlog"))
+
+
+def open_backlog(tickets: DataFrame, start: date, end: date, keep: Iterable[str] = NAMED_QUEUES,
+                 other: str = OTHER_QUEUE) -> DataFrame:
+    """Open tickets per queue bucket at the end of each day of [start, end].
+
+    Uses each ticket's latest record. A ticket is open at the end of day d when
+    it was created on or before d and not closed by the end of d (a close
+    recorded before creation means the ticket was never open). Each ticket
+    adds +1 on its creation day and -1 on its closing day; the backlog is the
+    running sum of those events per queue, so the work is linear in tickets
+    and no ticket is expanded over the days it stays open. Store the result of
+    ``backlog_events`` first when the tickets are large, so they are scanned once.
+
+    Columns: series, day, opened, closed, backlog."""
+    return backlog_from_events(backlog_events(tickets, keep, other), start, end)

@@ -148,5 +148,7 @@ def queue_backlog(spark: SparkSession, tables_dir: str, settings: Settings = DEF
     """Open tickets per queue bucket at the end of each day of the working period,
     from each ticket's latest export record, with the day's opened and closed counts."""
     s = settings
-    t = TicketWorkspace(spark, tables_dir, s).tickets()
-    return rollup.open_backlog(t, s.working_start, s.working_end, s.named_queues, s.other_queue)
+    ws = TicketWorkspace(spark, tables_dir, s)
+    # The event table is small (queues x days); storing it keeps the ticket scan to one pass.
+    events = ws.save("backlog_events", rollup.backlog_events(ws.tickets(), s.named_queues, s.other_queue))
+    return rollup.backlog_from_events(events, s.working_start, s.working_end)
