@@ -3,7 +3,6 @@ update old days."""
 
 import datetime as dt
 import os
-import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +116,28 @@ def test_loader_keeps_every_row_and_never_loads_twice(spark, scratch):
     reasons = sorted(r.reason for r in loader.quarantine().collect())
     assert reasons == ["missing_created_time", "missing_ticket_id"]
     assert sorted(r.source_file for r in loader.ledger().collect()) == sorted(f"exports/{n}.csv" for n, _, _ in FILES)
+
+
+def test_refresh_from_csv_exports(spark, scratch):
+    # Made-up export files in the CSV layout, 53 positional fields, one header line.
+    src = os.path.join(scratch, "csv")
+    os.makedirs(src)
+
+    def line(tid, group, created):
+        fields = [tid, "subject, with comma", "Open", "", "", "", "", group, created] + [""] * 44
+        return ",".join(f'"{f}"' if "," in f else f for f in fields)
+
+    files = {"a.csv": [line("1", "Customer Service Queue 1", "2023-01-02 09:00:00"),
+                       line("2", "Billing", "2023-01-02 10:00:00")],
+             "b.csv": [line("3", "Customer Service Queue 1", "2023-01-02 11:00:00"),
+                       line("", "Billing", "2023-01-03 08:00:00")]}
+    for i, (name, rows) in enumerate(files.items()):
+        path = os.path.join(src, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(",".join(f"col{k}" for k in range(53)) + "\n" + "\n".join(rows) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    streams.refresh_rollup(spark, src, scratch + "/rollup", scratch + "/progress", fmt="csv",
+                           max_files_per_trigger=1).awaitTermination()
+    got = {(r.series, r.day): r.y for r in streams.read_result(spark, scratch + "/rollup", streams.ROLLUP_SCHEMA).collect()}
+    assert got == {("Customer Service Queue 1", dt.date(2023, 1, 2)): 2, ("Other", dt.date(2023, 1, 2)): 1,
+                   ("Other", dt.date(2023, 1, 3)): 0}

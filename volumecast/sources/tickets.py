@@ -50,6 +50,20 @@ RAW_EXPORT_SCHEMA = T.StructType(
 # Time layout written by the export tool: ISO date and time, optional fraction.
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# How export CSV files are parsed: header skipped, RFC 4180 quoting (doubled
+# quotes, separators and line breaks inside quotes), bad values kept as text.
+EXPORT_CSV_OPTIONS = {
+    "header": True,
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "mode": "PERMISSIVE",
+    "enforceSchema": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_tickets(spark: SparkSession, path: str) -> DataFrame:
     """The stored ticket table (Parquet) with its declared schema, so no inference
@@ -58,7 +72,7 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_ticket_csv(spark: SparkSession, path: str, *, multiline: bool = True,
-                    sep: str = ",", time_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
+                    sep: str = ",") -> DataFrame:
     """Read a folder of export CSV files as 53 positional text fields.
 
     The header line is skipped and ignored. Quoted fields may hold the separator,
@@ -67,18 +81,8 @@ def scan_ticket_csv(spark: SparkSession, path: str, *, multiline: bool = True,
     exports known to be single-line to let Spark split large files.
     The source file of each record is kept in ``source_file``.
     """
-    raw = (spark.read.schema(RAW_EXPORT_SCHEMA)
-           .option("header", True)
-           .option("sep", sep)
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("multiLine", multiline)
-           .option("mode", "PERMISSIVE")
-           .option("enforceSchema", True)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("timestampNTZFormat", time_format)
-           .csv(path))
+    options = {**EXPORT_CSV_OPTIONS, "sep": sep, "multiLine": multiline}
+    raw = spark.read.schema(RAW_EXPORT_SCHEMA).options(**options).csv(path)
     return raw.withColumn("source_file", F.input_file_name())
 
 

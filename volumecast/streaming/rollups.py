@@ -21,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from volumecast.functions.calendar import NAMED_QUEUES, OTHER_QUEUE
 from volumecast.functions.columns import day_of, holiday_flag, midnight_of, queue_bucket
 from volumecast.operators import forecast as fc
-from volumecast.sources.store import save_table
-from volumecast.sources.tickets import TICKET_SCHEMA, scan_ticket_csv, type_tickets
+from volumecast.sources.tickets import EXPORT_CSV_OPTIONS, RAW_EXPORT_SCHEMA, TICKET_SCHEMA, type_tickets
 
 
 def read_export_stream(spark: SparkSession, source: str, *, fmt: str = "parquet",
@@ -38,10 +37,7 @@ def read_export_stream(spark: SparkSession, source: str, *, fmt: str = "parquet"
     if fmt == "parquet":
         return reader.schema(TICKET_SCHEMA).parquet(source)
     if fmt == "csv":
-        from volumecast.sources.tickets import RAW_EXPORT_SCHEMA
-        raw = (reader.schema(RAW_EXPORT_SCHEMA).option("header", True).option("quote", '"')
-               .option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        raw = (reader.schema(RAW_EXPORT_SCHEMA).options(**EXPORT_CSV_OPTIONS)
                .csv(source).withColumn("source_file", F.input_file_name()))
         return type_tickets(raw).withColumn("loaded_at", F.localtimestamp())
     raise ValueError(f"unknown export format {fmt!r}")
