@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, round_to_long
@@ -114,3 +114,19 @@ def run_totals_vs_actual(log: DataFrame, actual: DataFrame, series: Iterable[str
              .agg(F.count(F.lit(1)).alias("n_days"),
                   F.sum("_f").alias("forecast_total"),
                   F.coalesce(F.sum("_y"), F.lit(0)).cast("long").alias("actual_total")))
+
+
+def forecast_revisions(log: DataFrame) -> DataFrame:
+    """How each forecast day changed between consecutive runs of a model.
+
+    Log rows count once per distinct row. For every (model, series, day) forecast
+    by more than one run, each later run gives one row with its forecast, the
+    previous run's forecast and the revision between them. The window holds the
+    runs covering one day, which is bounded by the horizon, not by the log."""
+    rows = log.select("model", "series", "ts", "run_ts", "forecast").distinct()
+    w = Window.partitionBy("model", "series", "ts").orderBy("run_ts")
+    prev = rows.select("*", F.lag("run_ts").over(w).alias("previous_run_ts"),
+                       F.lag("forecast").over(w).alias("previous_forecast"))
+    return (prev.where(F.col("previous_run_ts").isNotNull())
+                .select("model", "series", "ts", "run_ts", "forecast", "previous_run_ts", "previous_forecast",
+                        (F.col("forecast") - F.col("previous_forecast")).alias("revision")))

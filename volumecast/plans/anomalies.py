@@ -37,7 +37,8 @@ def score_queue_days(ws: TicketWorkspace, detector: DataFrame | None = None) ->
     frame = model_frames(ws)["cal_grp_testing"]
     rows = frame.select("series", F.to_date("ts").alias("day"), "y", F.col("is_holiday").alias("h"))
     scored = fc.score_anomalies(detector, rows, KEYS, s.score_level, "y", "h")
-    return ws.save("tickets_cnt_daily_group_anomaly_scores", _scores(scored))
+    # Stored under the detector's name: models and result tables are kept apart.
+    return ws.save(s.model_names["anomaly"], _scores(scored))
 
 
 def fit_anomaly_detector(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

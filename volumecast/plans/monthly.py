@@ -123,3 +123,9 @@ def prediction_log_runs(spark: SparkSession, tables_dir: str, settings: Settings
                            F.min("_first").alias("first_day"), F.max("_last").alias("last_day"),
                            F.max("_days").cast("long").alias("max_days_per_series"),
                            F.sum("_null_f").cast("long").alias("null_forecasts")))
+
+
+def forecast_revision_drift(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Revisions of each forecast day between consecutive logged runs of a model,
+    to judge how stable the monthly forecasts are."""
+    return rp.forecast_revisions(TicketWorkspace(spark, tables_dir, settings).table("forecast_log"))

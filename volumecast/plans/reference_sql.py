@@ -502,6 +502,14 @@ SELECT s.series, days.day,
        (SELECT COUNT(*) FROM rec r WHERE r.series = s.series AND r.od <= days.day
           AND (r.cd IS NULL OR r.cd > days.day)) AS backlog
 FROM (SELECT DISTINCT series FROM rec UNION SELECT DISTINCT series FROM rec) s, days""",
+    "forecast_revision_drift": """
+WITH r AS (SELECT DISTINCT model, series, ts, run_ts, forecast FROM forecast_log)
+SELECT cur.model, cur.series, cur.ts, cur.run_ts, cur.forecast, p.run_ts AS previous_run_ts,
+       p.forecast AS previous_forecast, cur.forecast - p.forecast AS revision
+FROM r cur
+JOIN r p ON p.model = cur.model AND p.series = cur.series AND p.ts = cur.ts
+        AND p.run_ts = (SELECT MAX(q.run_ts) FROM r q WHERE q.model = cur.model AND q.series = cur.series
+                        AND q.ts = cur.ts AND q.run_ts < cur.run_ts)""",
     "latest_run_rows": f"""
 SELECT * FROM forecast_log
 WHERE run_ts = (SELECT MAX(run_ts) FROM forecast_log) AND model = '{S.production_model}'""",
