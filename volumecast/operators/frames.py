@@ -29,6 +29,19 @@ def slice_days(daily: DataFrame, start: date | None, end: date | None) -> DataFr
     return daily.where(cond)
 
 
+def split_train_test(daily: DataFrame, train: tuple[date, date],
+                     test: tuple[date, date]) -> tuple[DataFrame, DataFrame]:
+    """Training and test slices by inclusive date ranges. The ranges may share a
+    boundary day; keep them apart when the split is used to measure accuracy."""
+    return slice_days(daily, *train), slice_days(daily, *test)
+
+
+def history_as_of(daily: DataFrame, as_of: date) -> DataFrame:
+    """All history up to and including ``as_of``. Pass the last complete day:
+    a partly loaded day would look like a drop in volume."""
+    return slice_days(daily, None, as_of)
+
+
 @dataclass(frozen=True)
 class FrameSpec:
     """A named frame: which rollup it cuts, its days and its columns."""
