@@ -15,6 +15,7 @@ T = dt.datetime
 
 @pytest.fixture()
 def tickets(spark):
+    # Ticket rows made up for the test.
     rows = [
         (1, "A", T(2022, 12, 31, 23, 59, 59, 999999)),  # last microsecond of a day
         (2, "A", T(2023, 1, 1, 0, 0, 0)),               # split boundary, exact midnight

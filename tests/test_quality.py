@@ -44,6 +44,7 @@ def test_approx_distinct_within_tolerance(spark, data_root):
 
 
 def test_late_rows_and_duplicates(spark):
+    # Export rows made up for the test.
     rows = [
         (1, "Customer Service Queue 1", T(2023, 1, 5), "f_mar", T(2023, 3, 2)),   # before Feb 1: late
         (1, "Customer Service Queue 1", T(2023, 1, 5), "f_mar", T(2023, 3, 2)),   # repeated row
@@ -61,3 +62,13 @@ def test_late_rows_and_duplicates(spark):
     assert (summary.rows, summary.null_ticket_ids, summary.null_created_times, summary.distinct_ticket_ids) == (5, 1, 1, 3)
     rejects = sorted(r.reason for r in qa.export_rejects(t).collect())
     assert rejects == ["missing_created_time", "missing_ticket_id"]
+
+
+def test_preview_rows_are_whole_day_counts(spark, data_root):
+    from volumecast.plans.rollups import build_daily_counts, daily_counts_preview
+    tables = f"{data_root}/odd"
+    preview = daily_counts_preview(spark, tables).collect()
+    full = {r.day: r.y for r in build_daily_counts(spark, tables).collect()}
+    assert len(preview) == min(10, len(full))
+    assert len({r.day for r in preview}) == len(preview)
+    assert all(full[r.day] == r.y for r in preview)

@@ -14,6 +14,7 @@ LOG = "series string, ts timestamp_ntz, forecast double, lower_bound double, upp
 
 @pytest.fixture()
 def log(spark):
+    # Prediction-log rows made up for the test.
     return spark.createDataFrame([
         ("A", T(2023, 1, 1), 99.0, None, None, T(2023, 1, 1), "m1"),
         ("A", T(2023, 2, 1), 1.25, None, None, T(2023, 2, 1), "m1"),
