@@ -1,0 +1,34 @@
+"""Jobs: one function per job, each taking (spark, tables_dir[, settings]) and
+returning a DataFrame."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+
+def jobs() -> dict[str, Callable]:
+    """Every batch job by name."""
+    from volumecast.plans import anomalies, forecasting, monthly, quality, rollups
+    names = {
+        rollups: ["build_daily_counts", "build_queue_daily_counts", "all_groups_daily_counts",
+                  "daily_counts_preview", "working_mode_daily_counts", "queue_volume", "queue_daily_pivot",
+                  "dense_queue_daily_series", "approx_distinct_tickets_by_queue_day",
+                  "calendar_holiday_flags", "publish_model_frames", "holiday_day_counts",
+                  "queue_weekday_profile", "queue_backlog"],
+        forecasting: ["fit_simple_forecast", "simple_forecast_horizon", "fit_holiday_forecast",
+                      "holiday_forecast_on_frame", "fit_queue_forecast", "queue_forecast_horizon",
+                      "queue_forecast_on_frame", "next_30_day_totals", "all_groups_forecast",
+                      "simple_forecast_experiment", "holiday_forecast_experiment", "queue_forecast_experiment",
+                      "forecast_feature_importance", "top_two_features", "forecast_backtest_metrics",
+                      "series_metrics_lookup", "holiday_feature_gain", "single_series_backtest_metrics",
+                      "single_series_feature_importance", "model_catalog_listing", "interval_calibration"],
+        anomalies: ["fit_anomaly_detector", "queue_anomaly_detection", "other_queue_anomalies",
+                    "anomaly_counts_by_queue", "anomaly_overlay", "anomaly_feature_importance",
+                    "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay"],
+        monthly: ["monthly_retrain", "latest_run_rows", "next_month_totals", "next_month_totals_per_model",
+                  "forecast_log_accuracy", "run_total_vs_actual", "monthly_backfill_replay",
+                  "prediction_log_runs", "forecast_revision_drift"],
+        quality: ["export_rejects", "export_file_summary", "late_arrival_restatements",
+                  "duplicate_ticket_impact", "merge_export_into_rollup"],
+    }
+    return {n: getattr(m, n) for m, ns in names.items() for n in ns}

@@ -13,8 +13,26 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from volumecast.sources.tickets import read_tickets
+from volumecast.sources.store import PREDICTION_LOG_SCHEMA
+from volumecast.sources.tickets import TICKET_SCHEMA
+
+WORK_CALENDAR_SCHEMA = T.StructType([
+    T.StructField("calendar_code", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("is_workday", T.BooleanType()),
+    T.StructField("is_holiday", T.IntegerType()),
+    T.StructField("holiday_name", T.StringType()),
+])
+
+# Declared schemas of the input tables: no inference, and timestamps stay
+# wall-clock values without a time zone whatever the session settings.
+INPUT_SCHEMAS = {
+    "ticket_export": TICKET_SCHEMA,
+    "forecast_log": PREDICTION_LOG_SCHEMA,
+    "work_calendar": WORK_CALENDAR_SCHEMA,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,9 +40,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    if name == "ticket_export":
-        return read_tickets(spark, table_path(tables_dir, name))
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
