@@ -61,31 +61,32 @@ def training_days(daily: DataFrame, keys: Sequence[str], train_end: date,
                   holidays: Sequence[date] | None = None, start: date | None = None) -> DataFrame:
     """Dense training rows: ``keys, day, y, h, t, train_start``.
 
-    ``daily`` holds ``keys, day, y``, at most one row per (keys, day). Each series
-    runs from its first observed day (on or after ``start``) to ``train_end``;
-    missing days get y = 0. ``h`` is the holiday flag of ``holidays`` (0 without
-    a list), also on filled days.
-
-    The grid comes from one small aggregate (first day per series); grid and
-    observed rows then meet in a single aggregate instead of a join.
+    ``daily`` holds ``keys, day, y`` with at most one row per (keys, day), as a
+    rollup does. Each series runs from its first observed day (on or after
+    ``start``) to ``train_end``; missing days get y = 0. ``h`` is the holiday
+    flag of ``holidays`` (0 without a list), also on filled days.
+
+    One window per series, ordered by day, gives each observed day the next
+    observed day; the row then emits itself and the empty days up to the next
+    one (or to ``train_end``). That is a single shuffle by series, and the
+    aggregates that follow group by the series keys first, so Spark needs no
+    further exchange. A series has at most one row per calendar day, so the
+    work per series is bounded by the calendar, not by its ticket volume.
     """
     keys = list(keys)
     cond = F.col("day").isNotNull() & (F.col("day") <= F.lit(train_end))
     if start is not None:
         cond = cond & (F.col("day") >= F.lit(start))
-    obs = daily.where(cond).select(*keys, "day", F.col("y").cast("long").alias("y"))
-    first = obs.groupBy(*keys).agg(F.min("day").alias("train_start"))
-    grid = first.select(*keys, "train_start",
-                        F.explode(F.sequence("train_start", F.lit(train_end))).alias("day"),
-                        F.lit(0).cast("long").alias("y"))
-    # Grid and observed rows meet in one aggregate rather than a join. The
-    # aggregate shuffles explicitly; partitioning inherited through a union of
-    # separately shuffled inputs is not relied on.
-    dense = (grid.unionByName(obs.withColumn("train_start", F.lit(None).cast("date")))
-                 .groupBy(*keys, "day")
-                 .agg(F.sum("y").alias("y"), F.max("train_start").alias("train_start")))
+    w = Window.partitionBy(*keys).orderBy("day")
+    obs = daily.where(cond).select(
+        *keys, "day", F.col("y").cast("long").alias("y"),
+        F.min("day").over(w).alias("train_start"),
+        F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(train_end)).alias("_until"))
+    dense = obs.select(*keys, "y", "train_start",
+                       F.posexplode(F.sequence("day", "_until")).alias("_pos", "day"))
     return dense.select(
-        *keys, "day", "y",
+        *keys, "day",
+        F.when(F.col("_pos") == 0, F.col("y")).otherwise(F.lit(0).cast("long")).alias("y"),
         holiday_flag("day", holidays or ()).alias("h"),
         F.datediff("day", "train_start").alias("t"),
         "train_start")
