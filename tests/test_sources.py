@@ -48,3 +48,30 @@ def test_strict_mode_rejects_bad_values(spark, export_dir):
     typed = type_tickets(scan_ticket_csv(spark, export_dir), strict=True)
     with pytest.raises(Exception):
         typed.collect()
+
+
+def test_strict_mode_does_not_depend_on_ansi(spark, export_dir):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        typed = type_tickets(scan_ticket_csv(spark, export_dir), strict=True)
+        with pytest.raises(Exception, match="unparsable"):
+            typed.collect()
+        lenient = type_tickets(scan_ticket_csv(spark, export_dir))
+        assert lenient.where("ticket_id is null").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_times_keep_wall_clock_across_time_zones(spark, scratch):
+    # A made-up export row at a local time that does not exist on a DST change day.
+    folder = os.path.join(scratch, "dst")
+    os.makedirs(folder)
+    fields = ["1", "s", "Open", "", "", "", "", "Billing", "2023-03-12 02:30:00"] + [""] * 44
+    with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(f"h{i}" for i in range(53)) + "\n" + ",".join(fields) + "\n")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = type_tickets(scan_ticket_csv(spark, folder)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert str(row.created_time) == "2023-03-12 02:30:00"

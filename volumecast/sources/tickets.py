@@ -88,19 +88,27 @@ def scan_ticket_csv(spark: SparkSession, path: str, *, multiline: bool = True,
 
 def type_tickets(raw: DataFrame, *, strict: bool = False,
                  time_format: str = EXPORT_TIME_FORMAT) -> DataFrame:
-    """Name and type the positional fields. Lenient mode (default) turns a value
-    that does not parse into NULL; strict mode raises on it."""
+    """Name and type the positional fields.
+
+    Lenient mode (default) turns a value that does not parse into NULL; strict
+    mode fails the job on it, whatever the session's ANSI setting. Empty fields
+    are NULL in both. Times in the export's ISO layout are read as wall-clock
+    values without a time zone; a custom ``time_format`` is parsed through the
+    session time zone, so use UTC sessions for such exports."""
     out = []
     for i, (name, dtype) in enumerate(EXPORT_FIELDS):
         c = F.col(f"c{i + 1}")
         if isinstance(dtype, T.TimestampNTZType):
-            fmt = F.lit(time_format)
-            typed = (F.to_timestamp_ntz(c, fmt) if strict
-                     else F.try_to_timestamp(c, fmt).cast("timestamp_ntz"))
+            typed = (c.try_cast("timestamp_ntz") if time_format == EXPORT_TIME_FORMAT
+                     else F.try_to_timestamp(c, F.lit(time_format)).cast("timestamp_ntz"))
         elif isinstance(dtype, T.LongType):
-            typed = c.cast("long") if strict else c.try_cast("long")
+            typed = c.try_cast("long")
         else:
-            typed = c
+            out.append(c.alias(name))
+            continue
+        if strict:
+            bad = c.isNotNull() & (F.trim(c) != "") & typed.isNull()
+            typed = F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {name}: "), c))).otherwise(typed)
         out.append(typed.alias(name))
     extra = [F.col(n) for n in raw.columns if not n.startswith("c") or not n[1:].isdigit()]
     return raw.select(*out, *extra)
