@@ -27,6 +27,11 @@ def test_merge_twice_is_a_no_op(spark, data_root, scratch):
               store.merge(t.where(F.col("loaded_at") >= cutoff), "june", scratch + "/r2").collect()}
     assert {k: v[0] for k, v in second.items()} == whole
     assert not any(v[1] for v in second.values())
+    try:
+        store.build(t)
+        raise AssertionError("a second build must be refused")
+    except ValueError:
+        pass
 
 
 def test_approx_distinct_within_tolerance(spark, data_root):

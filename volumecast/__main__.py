@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run a batch job")
     run.add_argument("job")
     run.add_argument("tables_dir")
-    run.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     run.add_argument("--show", type=int, default=50)
     cyc = sub.add_parser("monthly-cycle", help="retrain, forecast, log and total")
     cyc.add_argument("tables_dir")
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         df = jobs()[args.job](spark, args.tables_dir)
         if args.output:
-            df.write.mode("overwrite").parquet(args.output)
+            df.write.mode("errorifexists").parquet(args.output)
         else:
             df.show(args.show, truncate=False)
     elif args.command == "monthly-cycle":

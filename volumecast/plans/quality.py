@@ -10,7 +10,8 @@ from volumecast.functions.columns import day_of, queue_bucket
 from volumecast.operators import quality as qa
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
-from volumecast.sources.store import replace_partitions, save_table
+from volumecast.sources.store import read_stored, save_table
+from volumecast.sources.versioned import VersionedTable, new_version
 
 
 def export_rejects(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,12 +41,12 @@ def duplicate_ticket_impact(spark: SparkSession, tables_dir: str, settings: Sett
 class FileRollup:
     """A per-queue daily rollup kept as per-file contributions.
 
-    Each merge batch stores every export file's counts per (series, day) in a
-    partition of its own, keyed by the batch label and the file. Merging the
-    same batch again replaces those partitions, so it changes nothing; a file
-    whose rows arrive in two batches keeps both parts. The rollup is the sum
-    of all contributions.
-    The stored rollup table is rewritten after each merge.
+    Each merge batch stores every export file's counts per (series, day) under
+    a key of its own, the batch label and the file. Merging the same batch
+    again supersedes those keys, so it changes nothing; a file whose rows
+    arrive in two batches keeps both parts. The rollup is the sum of the
+    current contributions, and a new version of the stored rollup table is
+    written after each merge.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
@@ -66,26 +67,31 @@ class FileRollup:
                                day_of("created_time").alias("day"), "ticket_id")
                        .groupBy("source_file", "series", "day")
                        .agg(F.count("ticket_id").alias("y"))
-                       .withColumn("batch", F.lit(batch))
+                       .withColumn("merge_batch", F.lit(batch))
                        .withColumn("file_key", F.concat(F.lit("f"), F.substring(F.sha2("source_file", 256), 1, 20))))
 
+    def _store(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.contributions_path, ["merge_batch", "file_key"], cluster=True)
+
     def rollup(self) -> DataFrame:
-        c = self.spark.read.parquet(self.contributions_path)
+        c = self._store().read()
         return c.groupBy("series", "day").agg(F.sum("y").cast("long").alias("y"))
 
     def build(self, tickets: DataFrame, batch: str = "initial") -> DataFrame:
-        """Start over from ``tickets``: replace all contributions and the rollup."""
-        save_table(self._contributions(tickets, batch), self.contributions_path,
-                   partition_by=["batch", "file_key"])
+        """Start the store from ``tickets``: their contributions and the first
+        version of the rollup. The store's folder must not hold one yet; later
+        files are added with ``merge``."""
+        if self._store().versions():
+            raise ValueError(f"a rollup store already exists at {self.root}; merge into it")
+        self._store().write(self._contributions(tickets, batch))
         return save_table(self.rollup(), self.rollup_path)
 
     def merge(self, tickets: DataFrame, batch: str, report_path: str) -> DataFrame:
         """Merge the files in ``tickets``; return the merged rollup with a ``changed``
         flag (new pair or different count) and rewrite the stored rollup."""
-        before = self.spark.read.parquet(self.rollup_path).select(
+        before = read_stored(self.spark, self.rollup_path).select(
             "series", "day", F.col("y").alias("_before"))
-        replace_partitions(self._contributions(tickets, batch), self.contributions_path,
-                           ["batch", "file_key"])
+        self._store().write(self._contributions(tickets, batch))
         after = self.rollup()
         cond = after["series"].eqNullSafe(before["series"]) & after["day"].eqNullSafe(before["day"])
         report = (after.join(before, cond, "left")
@@ -103,7 +109,8 @@ def merge_export_into_rollup(spark: SparkSession, tables_dir: str, settings: Set
     ws = TicketWorkspace(spark, tables_dir, s)
     t = ws.tickets()
     cutoff = F.lit(s.merge_cutoff).cast("timestamp_ntz")
-    store = FileRollup(spark, ws.path("merge"), s)
+    # Each run of this job starts its own store, then merges into it.
+    store = FileRollup(spark, ws.path("merge", new_version()), s)
     store.build(t.where(F.col("loaded_at") < cutoff))
     label = f"loaded-from-{s.merge_cutoff:%Y%m%dT%H%M%S}"
     return store.merge(t.where(F.col("loaded_at") >= cutoff), label, ws.path("results", "merge_report"))

@@ -9,7 +9,7 @@ Stored rollups are reused across jobs. Each is stored under a tag of the
 ticket table's file list, so a rollup is rebuilt exactly when files were added,
 removed or rewritten (Spark gives every written file a new name), and jobs
 over an unchanged table read the small rollup instead of rescanning tickets.
-A rollup counts as stored once its write has committed (its _SUCCESS marker).
+A rollup counts as stored once its write has committed; see ``versioned``.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from volumecast.functions.columns import day_of, queue_bucket
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.sources.store import ModelCatalog, save_table
 from volumecast.sources.tables import read_table, workspace
+from volumecast.sources.versioned import VersionedTable
 
 
 class TicketWorkspace:
@@ -63,17 +64,11 @@ class TicketWorkspace:
             self._memo["tag"] = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
         return self._memo["tag"]
 
-    def _committed(self, path: str) -> bool:
-        try:
-            self.spark.read.text(path + "/_SUCCESS")
-            return True
-        except Exception:
-            return False
-
     def _rollup(self, name: str, build) -> DataFrame:
         path = self.path("rollups", f"{name}-{self.source_tag()}")
-        if self.reuse and self._committed(path):
-            return self.spark.read.parquet(path)
+        stored = VersionedTable(self.spark, path).latest() if self.reuse else None
+        if stored is not None:
+            return self.spark.read.parquet(stored)
         return save_table(build(), path)
 
     # ---- rollups

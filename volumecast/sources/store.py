@@ -1,9 +1,9 @@
 """Sinks: stored result tables, the model catalog and the prediction log.
 
-Results are Parquet folders. A stored table is written with overwrite and read
-back, which also cuts the plan's lineage: later steps start from the stored
-files instead of recomputing the scan. Overwrite is not atomic, so one writer
-per folder is assumed, and a plan never overwrites a folder it reads.
+All of them are write-once tables (see ``versioned``): a write adds a version
+and never deletes earlier files, readers see the latest committed version. A
+stored table is read back after writing, which also cuts the plan's lineage:
+later steps start from the stored files instead of recomputing the scan.
 """
 
 from __future__ import annotations
@@ -12,24 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from volumecast.sources.versioned import VersionedTable
 
-def save_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``path`` and return the
+    stored rows."""
+    dest = VersionedTable(df.sparkSession, path).write(df)
+    return df.sparkSession.read.schema(df.schema).parquet(dest)
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` into a partitioned table, replacing only the partitions that
-    ``df`` holds. A retried write of the same partitions leaves one copy."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))
+
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The latest committed version of a table written by ``save_table``."""
+    return VersionedTable(spark, path).read(schema)
 
 
 # ---------------------------------------------------------------- prediction log
@@ -46,6 +41,9 @@ PREDICTION_LOG_SCHEMA = T.StructType([
 LOG_COLUMNS = [f.name for f in PREDICTION_LOG_SCHEMA.fields]
 
 
+LOG_KEYS = ["model_key", "run_key"]
+
+
 def _log_partitions(df: DataFrame) -> DataFrame:
     # Model names can be ~1,000 characters, longer than a path segment may be,
     # so the folder is named by a digest of the name; the name stays a column.
@@ -54,21 +52,22 @@ def _log_partitions(df: DataFrame) -> DataFrame:
 
 
 def write_prediction_log(log: DataFrame, path: str) -> None:
-    """Write log rows, replacing any (model, run) already stored under ``path``."""
-    replace_partitions(_log_partitions(log.select(*LOG_COLUMNS)), path, ["model_key", "run_key"])
+    """Add log rows. A (model, run) written again replaces that run's rows for
+    readers; the other runs stay as they were."""
+    VersionedTable(log.sparkSession, path, LOG_KEYS, cluster=True).write(
+        _log_partitions(log.select(*LOG_COLUMNS)))
 
 
 def init_prediction_log(rows: DataFrame, path: str) -> None:
-    """Start the log at ``path`` over with ``rows`` (for example, the history of
-    a log kept elsewhere), replacing whatever the folder held."""
-    (_log_partitions(rows.select(*LOG_COLUMNS)).write.mode("overwrite")
-        .partitionBy("model_key", "run_key").parquet(path))
+    """Load existing log rows (for example, the history of a log kept elsewhere)
+    into the log at ``path``."""
+    write_prediction_log(rows, path)
 
 
 def append_prediction_log(pred: DataFrame, path: str, model: str, run_ts) -> None:
     """Stamp forecasts with the run time and model name and add them to the log.
 
-    Each (model, run) is its own partition, so a retry with the same ``run_ts``
+    Each (model, run) is its own key, so a retry with the same ``run_ts``
     replaces that run's rows instead of adding them twice."""
     stamped = pred.select(
         "series", "ts", "forecast", "lower_bound", "upper_bound",
@@ -79,10 +78,8 @@ def append_prediction_log(pred: DataFrame, path: str, model: str, run_ts) -> Non
 
 def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
     """The log with its seven columns; the folder layout is not exposed."""
-    return (spark.read.option("basePath", path)
-            .schema(T.StructType(PREDICTION_LOG_SCHEMA.fields + [
-                T.StructField("model_key", T.StringType()), T.StructField("run_key", T.StringType())]))
-            .parquet(path).select(*LOG_COLUMNS))
+    df = VersionedTable(spark, path, LOG_KEYS).read()
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PREDICTION_LOG_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------- model catalog
@@ -90,36 +87,34 @@ def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
 class ModelCatalog:
     """Named, replaceable models stored as Parquet parameter rows.
 
-    Layout: ``<root>/params/name=<name>/`` for the fitted parameters (one row per
-    series), and ``importance`` and ``metrics`` folders beside it for reports
-    stored with the model. Saving under a name replaces that model only.
+    Layout: ``<root>/params`` keyed by model name, with ``importance`` and
+    ``metrics`` tables beside it for reports stored with a model. Saving under
+    a name makes that the model's current version; other names are untouched.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, part: str) -> str:
-        return f"{self.root}/{part}"
+    def _table(self, part: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{part}", ["name"], cluster=True)
 
     def save(self, name: str, kind: str, params: DataFrame) -> DataFrame:
         rows = params.withColumn("kind", F.lit(kind)).withColumn("name", F.lit(name))
-        replace_partitions(rows, self._path("params"), ["name"])
-        return self.load(name)
+        dest = self._table("params").write(rows)
+        return self.spark.read.parquet(dest).drop("name", "kind")
 
     def load(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self._path("params"))
-        return df.where(F.col("name") == name).drop("name", "kind")
+        return self._table("params").read(where={"name": name}).drop("name", "kind")
 
     def save_report(self, name: str, report: str, rows: DataFrame) -> DataFrame:
-        replace_partitions(rows.withColumn("name", F.lit(name)), self._path(report), ["name"])
-        return (self.spark.read.parquet(self._path(report))
-                .where(F.col("name") == name).drop("name"))
+        dest = self._table(report).write(rows.withColumn("name", F.lit(name)))
+        return self.spark.read.parquet(dest).drop("name")
 
     def listing(self) -> DataFrame:
         """One row per saved model: kind, series fitted, training rows after gap
         filling, and the training range over its series."""
-        df = self.spark.read.parquet(self._path("params"))
+        df = self._table("params").read()
         return (df.groupBy("name")
                   .agg(F.first("kind").alias("kind"),
                        F.count(F.lit(1)).alias("n_series"),

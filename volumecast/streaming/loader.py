@@ -3,9 +3,9 @@ ledger of loaded files.
 
 Files are taken by a streaming file source, whose checkpoint records every
 file it has handed out, so a stopped or repeated run never loads a file twice.
-Each micro-batch writes its rows to its own partition of the ticket table
-(``load_batch=<id>``); a batch replayed after a failure replaces that
-partition instead of adding rows. Rows are written as they came: nothing is
+Each micro-batch writes its rows under its own key of the ticket table
+(``load_batch=<id>``, see ``versioned``); a batch replayed after a failure
+supersedes that key instead of adding rows. Rows are written as they came: nothing is
 dropped, trimmed or deduplicated. Rows without a ticket id or creation time
 are also copied to the quarantine with the reason.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from volumecast.operators.quality import export_rejects
-from volumecast.sources.store import replace_partitions
+from volumecast.sources.versioned import VersionedTable
 from volumecast.sources.tickets import EXPORT_COLUMNS, TICKET_SCHEMA
 from volumecast.streaming.rollups import read_export_stream
 
@@ -34,6 +34,9 @@ class ExportLoader:
     def _p(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _t(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, self._p(name), ["load_batch"])
+
     def run(self, source: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None,
             once: bool = True) -> StreamingQuery:
         rows = read_export_stream(self.spark, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
@@ -41,17 +44,16 @@ class ExportLoader:
         rows = rows.select(*[F.col(c).alias(n) for c, n in zip(rows.columns, TICKET_COLUMNS)])
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            b = batch.withColumn("load_batch", F.lit(batch_id))
-            replace_partitions(b, self._p("tickets"), ["load_batch"])
-            stored = self.spark.read.parquet(self._p("tickets")).where(F.col("load_batch") == batch_id)
-            replace_partitions(export_rejects(stored).withColumn("load_batch", F.lit(batch_id)),
-                               self._p("quarantine"), ["load_batch"])
+            key = F.lit(batch_id).alias("load_batch")
+            dest = self._t("tickets").write(batch.select("*", key))
+            stored = self.spark.read.parquet(dest)
+            self._t("quarantine").write(export_rejects(stored).select("*", key))
             ledger = (stored.groupBy("source_file")
                             .agg(F.count(F.lit(1)).alias("rows"),
                                  F.min("loaded_at").alias("loaded_from"),
                                  F.max("loaded_at").alias("loaded_to"))
-                            .withColumn("load_batch", F.lit(batch_id)))
-            replace_partitions(ledger, self._p("ledger"), ["load_batch"])
+                            .select("*", key))
+            self._t("ledger").write(ledger)
 
         writer = (rows.writeStream.outputMode("append").foreachBatch(write)
                   .option("checkpointLocation", self._p("progress")))
@@ -60,13 +62,13 @@ class ExportLoader:
 
     def tickets(self) -> DataFrame:
         """The ticket table as written, in export column order."""
-        return self.spark.read.parquet(self._p("tickets")).select(*TICKET_COLUMNS)
+        return self._t("tickets").read().select(*TICKET_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self._p("quarantine")).drop("load_batch")
+        return self._t("quarantine").read().drop("load_batch")
 
     def ledger(self) -> DataFrame:
-        return self.spark.read.parquet(self._p("ledger"))
+        return self._t("ledger").read()
 
 
 __all__ = ["ExportLoader", "EXPORT_COLUMNS"]

@@ -5,8 +5,9 @@ taken), keeps one aggregate state row per (series, day), and after every
 micro-batch rewrites its full result table. Late rows for old days simply
 update those days' state rows, so no watermark is used: a watermark would drop
 exactly the late tickets the rollup must count, and the state stays bounded by
-series x days. Rewriting the whole result is idempotent, so a batch replayed
-after a failure writes the same table again.
+series x days. Each batch stores a new version of the whole result (see
+``versioned``), so a batch replayed after a failure stores the same table
+again and readers always see a complete one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from volumecast.functions.calendar import NAMED_QUEUES, OTHER_QUEUE
 from volumecast.functions.columns import day_of, holiday_flag, midnight_of, queue_bucket
 from volumecast.operators import forecast as fc
+from volumecast.sources.versioned import VersionedTable
 from volumecast.sources.tickets import EXPORT_CSV_OPTIONS, RAW_EXPORT_SCHEMA, TICKET_SCHEMA, type_tickets
 
 
@@ -68,7 +70,7 @@ def refresh_rollup(spark: SparkSession, source: str, target: str, checkpoint: st
                   .agg(F.count("ticket_id").alias("y")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        VersionedTable(spark, target).write(batch)
 
     return _run(counts, checkpoint, write, once=once)
 
@@ -92,14 +94,14 @@ def score_stream(spark: SparkSession, source: str, detector: DataFrame, target:
             detector, batch.withColumn("h", holiday_flag("day", holidays)), ["series"], level, "y", "h")
         out = scored.select("series", midnight_of("day").alias("ts"), F.col("y").cast("double").alias("y"),
                             "forecast", "lower_bound", "upper_bound", "is_anomaly", "z_score")
-        out.write.mode("overwrite").parquet(target)
+        VersionedTable(spark, target).write(out)
 
     return _run(counts, checkpoint, write, once=once)
 
 
 def read_result(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """The table a streaming job last wrote."""
-    return spark.read.schema(schema).parquet(target)
+    return VersionedTable(spark, target).read(schema)
 
 
 ROLLUP_SCHEMA = "series string, day date, y bigint"
