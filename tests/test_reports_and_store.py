@@ -71,3 +71,15 @@ def test_catalog_replaces_by_name(spark, scratch):
     got = {r.name: (r.kind, r.n_series, r.n_rows) for r in cat.listing().collect()}
     assert got == {"m": ("forecast", 2, 20), "a": ("anomaly", 1, 10)}
     assert cat.load("m").count() == 2
+
+
+def test_small_report_helpers(spark):
+    imp = spark.createDataFrame([("A", 1, "weekday", 0.7), ("A", 2, "trend", 0.2), ("A", 3, "is_holiday", 0.1),
+                                 ("B", 1, "trend", 1.0)], "series string, rank int, feature string, score double")
+    assert [(r.series, r.rank) for r in rp.top_features(imp).collect()] == [("A", 1), ("A", 2), ("B", 1)]
+    assert rp.metrics_for_series(imp, "B").count() == 1
+    frame = spark.createDataFrame([("A", T(2022, 11, 30)), ("A", T(2022, 12, 2)), ("B", T(2022, 12, 3))],
+                                  "series string, ts timestamp_ntz")
+    assert rp.recent_history(frame, dt.date(2022, 12, 1)).count() == 2
+    assert rp.recent_history(frame, dt.date(2022, 12, 1), "A").count() == 1
+    assert [r.ts for r in rp.preview(frame, 2).collect()] == [T(2022, 11, 30), T(2022, 12, 2)]

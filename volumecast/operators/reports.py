@@ -11,6 +11,35 @@ from pyspark.sql import functions as F
 from volumecast.functions.columns import day_of, round_to_long
 
 
+def order_series(df: DataFrame) -> DataFrame:
+    """Final ordering of a series table: by series (when present), then time."""
+    keys = [c for c in ("series", "day", "ts") if c in df.columns]
+    return df.orderBy(*keys)
+
+
+def preview(df: DataFrame, n: int = 10) -> DataFrame:
+    """``n`` rows for a quick look, the first ones in series and time order, so a
+    preview is the same on every run."""
+    return order_series(df).limit(n)
+
+
+def top_features(importance: DataFrame, k: int = 2) -> DataFrame:
+    """The ``k`` highest-ranked features of each series, by series and rank."""
+    keys = [c for c in importance.columns if c not in ("rank", "feature", "score")]
+    return importance.where(F.col("rank") <= k).orderBy(*keys, "rank")
+
+
+def metrics_for_series(metrics: DataFrame, series: str) -> DataFrame:
+    """Evaluation rows of one series."""
+    return metrics.where(F.col("series") == series)
+
+
+def recent_history(frame: DataFrame, after: date, series: str | None = None) -> DataFrame:
+    """Frame rows strictly after ``after``, optionally for one series."""
+    rows = frame.where(F.col("ts") > F.lit(after).cast("timestamp_ntz"))
+    return rows.where(F.col("series") == series) if series is not None else rows
+
+
 def forecast_timeline(train: DataFrame, test: DataFrame, preds: Mapping[str, DataFrame],
                       after: date, start: date, end: date, series: str | None = None) -> DataFrame:
     """Chart rows: recent training days stacked on test days with each model's forecast.
@@ -28,7 +57,7 @@ def forecast_timeline(train: DataFrame, test: DataFrame, preds: Mapping[str, Dat
         train = train.where(F.col("series") == series)
         test = test.where(F.col("series") == series)
         preds = {k: v.where(F.col("series") == series) for k, v in preds.items()}
-    a = train.where(F.col("ts") > F.lit(after).cast("timestamp_ntz")).select(
+    a = recent_history(train, after).select(
         "ts", F.col("y").cast("long").alias("training"),
         F.lit(None).cast("long").alias("testing"),
         *[F.lit(None).cast("double").alias(n) for n in names])
