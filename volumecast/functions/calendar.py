@@ -27,3 +27,12 @@ QUEUE_BUCKETS: tuple[str, ...] = NAMED_QUEUES + (OTHER_QUEUE,)
 
 # Calendar code of the company calendar in a work-calendar table.
 COMPANY_CALENDAR = "US-CORP"
+
+
+def month_starts(first: date, last: date) -> list[date]:
+    """First days of the months from ``first``'s month through ``last``."""
+    out, d = [], date(first.year, first.month, 1)
+    while d <= last:
+        out.append(d)
+        d = date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return out

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volumecast.functions.calendar import month_starts
 from volumecast.functions.columns import holiday_flag, midnight_of
 from volumecast.operators import anomaly as an
 from volumecast.operators import forecast as fc
@@ -102,20 +103,12 @@ def all_groups_anomaly_scan(spark: SparkSession, tables_dir: str, settings: Sett
     return _scores(fc.score_anomalies(model, rows, KEYS, s.score_level, "y", "h"))
 
 
-def _month_starts(first: date, last: date) -> list[date]:
-    out, d = [], date(first.year, first.month, 1)
-    while d <= last:
-        out.append(d)
-        d = date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-    return out
-
-
 def monthly_anomaly_replay(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every month's observed queue-days with a detector refitted on the days
     before that month only. All refits come from one cumulative pass."""
     s = settings
     ws = TicketWorkspace(spark, tables_dir, s)
-    months = _month_starts(s.replay_first_month, s.as_of)
+    months = month_starts(s.replay_first_month, s.as_of)
     q = ws.queue_daily()
     last_train = date.fromordinal(months[-1].toordinal() - 1)
     dense = fc.training_days(q, KEYS, last_train, s.holidays)

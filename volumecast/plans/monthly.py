@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from volumecast.operators import forecast as fc
 from volumecast.operators import reports as rp
-from volumecast.plans.anomalies import _month_starts
+from volumecast.functions.calendar import month_starts
 from volumecast.plans.forecasting import KEYS, fit_queue_all_history
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
@@ -91,7 +91,7 @@ def monthly_backfill_replay(spark: SparkSession, tables_dir: str, settings: Sett
     from one cumulative pass over the training rows."""
     s = settings
     ws = TicketWorkspace(spark, tables_dir, s)
-    runs = _month_starts(s.backfill_first_run, s.as_of)
+    runs = month_starts(s.backfill_first_run, s.as_of)
     q = ws.queue_daily()
     dense = fc.training_days(q, KEYS, date.fromordinal(runs[-1].toordinal() - 1), None)
     models = fc.fit_expanding(dense, KEYS, runs, False)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 from statistics import NormalDist
 
+from volumecast.functions.calendar import month_starts
 from volumecast.plans.settings import DEFAULTS
 
 S = DEFAULTS
@@ -259,27 +260,19 @@ QUEUE_IMPORTANCE = _importance_sql(QUEUE_HOL_OBS, True)
 
 # ------------------------------------------------------------------ replays
 
-def _month_starts(first: date, last: date) -> list[date]:
-    out, d = [], date(first.year, first.month, 1)
-    while d <= last:
-        out.append(d)
-        d = date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-    return out
-
-
 def _expanding_obs(daily: str, origins: list[date]) -> str:
     o = " UNION ALL ".join(f"SELECT {_d(x)} AS origin" for x in origins)
     return (f"SELECT d.series, o.origin, d.day, d.y, CAST(o.origin - INTERVAL 1 DAY AS DATE) AS train_end "
             f"FROM ({daily}) d, ({o}) o WHERE d.day IS NOT NULL AND d.day < o.origin")
 
 
-_REPLAY_MONTHS = _month_starts(S.replay_first_month, S.as_of)
+_REPLAY_MONTHS = month_starts(S.replay_first_month, S.as_of)
 MONTHLY_ANOMALY_REPLAY = ("WITH " + model_ctes(_expanding_obs(QUEUE_DAILY, _REPLAY_MONTHS), ["series", "origin"], True)
                           + score_select(f"SELECT series, day, y, date_trunc('month', day)::DATE AS origin "
                                          f"FROM ({QUEUE_DAILY}) WHERE day BETWEEN {_d(_REPLAY_MONTHS[0])} AND {_d(S.as_of)}",
                                          ["series", "origin"], S.score_level, _flag("p.day")))
 
-_RUNS = _month_starts(S.backfill_first_run, S.as_of)
+_RUNS = month_starts(S.backfill_first_run, S.as_of)
 MONTHLY_BACKFILL_REPLAY = ("WITH " + model_ctes(_expanding_obs(QUEUE_DAILY, _RUNS), ["series", "origin"], False)
                            + f""",
 p AS ({predict_select(_horizon_rows(["series", "origin"], S.horizon), ["series", "origin"], S.horizon_level)})
