@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from volumecast.operators import forecast as fc
@@ -170,3 +171,14 @@ def test_importance_scores_sum_to_one(spark):
     imp = fc.importance(model, ["series"], True).collect()
     assert sum(r.score for r in imp) == pytest.approx(1.0)
     assert sorted(r.rank for r in imp) == [1, 2, 3]
+
+
+def test_rows_after_train_end_never_change_the_fit(spark):
+    daily, hol = noise_free(spark, extra=lambda t: (t * 31) % 7 - 3)
+    end = START + dt.timedelta(days=40)
+    later = spark.createDataFrame([("s", end + dt.timedelta(days=k), 10_000) for k in range(1, 30)],
+                                  "series string, day date, y long")
+    a = fc.fit_daily(daily.where(F.col("day") <= end), ["series"], end, hol).collect()[0]
+    b = fc.fit_daily(daily.unionByName(later), ["series"], end, hol).collect()[0]
+    assert a.weekday_levels == pytest.approx(b.weekday_levels)
+    assert (a.trend, a.holiday, a.sigma, a.n_rows) == pytest.approx((b.trend, b.holiday, b.sigma, b.n_rows))
