@@ -3,6 +3,7 @@
     python -m volumecast run JOB TABLES_DIR [--output PATH] [--show N]
     python -m volumecast monthly-cycle TABLES_DIR --log PATH [--as-of DATE] [--run-ts TIMESTAMP]
     python -m volumecast refresh-rollup SOURCE TARGET PROGRESS [--daily] [--format parquet|csv]
+    python -m volumecast load-exports SOURCE ROOT [--format csv|parquet]
     python -m volumecast list
 """
 
@@ -36,6 +37,10 @@ def main(argv: list[str] | None = None) -> None:
     ref.add_argument("progress")
     ref.add_argument("--daily", action="store_true", help="total per day instead of per queue")
     ref.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    load = sub.add_parser("load-exports", help="load newly arrived export files into the ticket table")
+    load.add_argument("source")
+    load.add_argument("root", help="folder of the ticket table, quarantine, ledger and progress")
+    load.add_argument("--format", default="csv", choices=["parquet", "csv"])
     sub.add_parser("list", help="list the batch jobs")
     args = parser.parse_args(argv)
 
@@ -63,6 +68,9 @@ def main(argv: list[str] | None = None) -> None:
         from volumecast.streaming.rollups import refresh_rollup
         refresh_rollup(spark, args.source, args.target, args.progress,
                        by_queue=not args.daily, fmt=args.format).awaitTermination()
+    elif args.command == "load-exports":
+        from volumecast.streaming.loader import ExportLoader
+        ExportLoader(spark, args.root).run(args.source, fmt=args.format).awaitTermination()
 
 
 if __name__ == "__main__":
