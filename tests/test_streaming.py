@@ -141,3 +141,21 @@ def test_refresh_from_csv_exports(spark, scratch):
     got = {(r.series, r.day): r.y for r in streams.read_result(spark, scratch + "/rollup", streams.ROLLUP_SCHEMA).collect()}
     assert got == {("Customer Service Queue 1", dt.date(2023, 1, 2)): 2, ("Other", dt.date(2023, 1, 2)): 1,
                    ("Other", dt.date(2023, 1, 3)): 0}
+
+
+def test_loader_reads_csv_exports_by_position(spark, scratch):
+    # A made-up CSV export with a header unlike the schema and one row lacking an id.
+    src = os.path.join(scratch, "csv")
+    os.makedirs(src)
+    rows = [["7", "Printer", "Open", "", "", "", "", "Billing", "2023-01-05 10:00:00"] + [""] * 44,
+            ["", "No id", "Open", "", "", "", "", "Billing", "2023-01-05 11:00:00"] + [""] * 44]
+    with open(os.path.join(src, "tickets_2023_01.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(f"Field {i}" for i in range(53)) + "\n" + "\n".join(",".join(r) for r in rows) + "\n")
+    loader = ExportLoader(spark, scratch + "/table")
+    loader.run(src, fmt="csv").awaitTermination()
+    got = loader.tickets().collect()
+    assert sorted((r.ticket_id or 0, r.subject) for r in got) == [(0, "No id"), (7, "Printer")]
+    assert all(r.source_file.endswith("tickets_2023_01.csv") and r.loaded_at is not None for r in got)
+    assert [r.reason for r in loader.quarantine().collect()] == ["missing_ticket_id"]
+    loader.run(src, fmt="csv").awaitTermination()
+    assert loader.tickets().count() == 2
