@@ -320,3 +320,26 @@ def interval_calibration(spark: SparkSession, tables_dir: str, settings: Setting
                     F.avg(F.when(F.col("_err") <= F.col("_l.z") * F.col("_se"), 1.0).otherwise(0.0))
                      .alias("coverage")))
     return out.withColumn("gap", F.col("coverage") - F.col("level")).orderBy("series", "level")
+
+
+def queue_share_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per-queue forecasts for the 30 days after the last complete day beside the
+    forecast of total tickets for the same days.
+
+    Least squares is additive in the target when series share their training
+    days, so the queue forecasts sum to the total forecast exactly then; the
+    ``gap`` shows how far queue histories of different lengths pull them apart.
+    Columns: series, ts, forecast, share (of the day's queue sum), queue_sum,
+    total_forecast, gap (queue_sum - total_forecast)."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    queues = fc.forecast_horizon(fit_queue_all_history(ws), KEYS, s.horizon, s.horizon_level)
+    total = fc.forecast_horizon(fc.fit_daily(ws.single_series(), KEYS, s.as_of, None), KEYS,
+                                s.horizon, s.horizon_level)
+    day_sum = queues.groupBy("ts").agg(F.sum("forecast").alias("queue_sum"))
+    return (queues.join(day_sum, "ts")
+                  .join(total.select("ts", F.col("forecast").alias("total_forecast")), "ts", "left")
+                  .select("series", "ts", "forecast",
+                          F.when(F.col("queue_sum") != 0, F.col("forecast") / F.col("queue_sum")).alias("share"),
+                          "queue_sum", "total_forecast",
+                          (F.col("queue_sum") - F.col("total_forecast")).alias("gap")))

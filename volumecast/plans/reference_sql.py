@@ -308,6 +308,7 @@ def _queue_frame(start: date, end: date, series: str) -> str:
 
 
 SIMPLE_HORIZON = _horizon_query(SIMPLE_OBS, False, S.horizon_level, with_series=False)
+TOTAL_ALL_OBS = _obs(SINGLE_DAILY, None, S.as_of)
 HOLIDAY_ON_FRAME = _frame_pred_query(HOLIDAY_OBS, CAL_FORECASTING_ROWS, with_series=False)
 QUEUE_ON_FRAME = _frame_pred_query(QUEUE_HOL_OBS, GRP_FORECASTING_ROWS, with_series=True)
 QUEUE_HORIZON = _horizon_query(QUEUE_ALL_OBS, False, S.horizon_level)
@@ -503,6 +504,13 @@ FROM r cur
 JOIN r p ON p.model = cur.model AND p.series = cur.series AND p.ts = cur.ts
         AND p.run_ts = (SELECT MAX(q.run_ts) FROM r q WHERE q.model = cur.model AND q.series = cur.series
                         AND q.ts = cur.ts AND q.run_ts < cur.run_ts)""",
+    "queue_share_forecast": f"""
+WITH q AS ({QUEUE_HORIZON}),
+t AS ({_horizon_query(TOTAL_ALL_OBS, False, S.horizon_level, with_series=False)}),
+d AS (SELECT ts, SUM(forecast) AS queue_sum FROM q GROUP BY ts)
+SELECT q.series, q.ts, q.forecast, CASE WHEN d.queue_sum <> 0 THEN q.forecast / d.queue_sum END AS share,
+       d.queue_sum, t.forecast AS total_forecast, d.queue_sum - t.forecast AS gap
+FROM q JOIN d ON d.ts = q.ts LEFT JOIN t ON t.ts = q.ts""",
     "latest_run_rows": f"""
 SELECT * FROM forecast_log
 WHERE run_ts = (SELECT MAX(run_ts) FROM forecast_log) AND model = '{S.production_model}'""",
