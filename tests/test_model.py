@@ -5,6 +5,8 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from volumecast.operators import forecast as fc
 
@@ -182,3 +184,21 @@ def test_rows_after_train_end_never_change_the_fit(spark):
     b = fc.fit_daily(daily.unionByName(later), ["series"], end, hol).collect()[0]
     assert a.weekday_levels == pytest.approx(b.weekday_levels)
     assert (a.trend, a.holiday, a.sigma, a.n_rows) == pytest.approx((b.trend, b.holiday, b.sigma, b.n_rows))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000), days=st.integers(30, 120), gap=st.floats(0.0, 0.5))
+def test_random_series_match_numpy(spark, seed, days, gap):
+    rng = np.random.default_rng(seed)
+    rows = [(START + dt.timedelta(days=t), int(rng.poisson(8 + 0.05 * t)))
+            for t in range(days) if t == 0 or rng.random() >= gap]
+    end = START + dt.timedelta(days=days - 1)
+    hol = sorted({START + dt.timedelta(days=int(k)) for k in rng.integers(0, days, 3)})
+    first, X, beta, sigma = _numpy_fit(rows, end, hol)
+    daily = spark.createDataFrame([("r", d, y) for d, y in rows], "series string, day date, y long")
+    m = fc.fit_daily(daily, ["series"], end, hol).collect()[0]
+    fitted = np.array(m.weekday_levels + [m.trend, m.holiday])
+    # Compare fitted values, which are unique even when a coefficient is not.
+    assert np.allclose(X @ fitted, X @ beta, atol=1e-7)
+    if np.linalg.matrix_rank(X) == X.shape[1]:
+        assert m.sigma == pytest.approx(sigma, rel=1e-7)
