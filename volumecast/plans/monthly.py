@@ -2,8 +2,8 @@
 
 The job retrains the per-queue model on all history, forecasts the next 30
 days, appends them to the prediction log under the run's timestamp and reports
-the totals per queue. Each (model, run) is its own log partition, so a retry
-with the same run timestamp replaces its rows.
+the totals per queue. Each (model, run) is its own key of the write-once log,
+so a retry with the same run timestamp supersedes that run's rows.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volumecast.functions.calendar import month_starts
 from volumecast.operators import forecast as fc
 from volumecast.operators import reports as rp
-from volumecast.functions.calendar import month_starts
 from volumecast.plans.forecasting import KEYS, fit_queue_all_history
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace

@@ -44,7 +44,7 @@ LOG_COLUMNS = [f.name for f in PREDICTION_LOG_SCHEMA.fields]
 LOG_KEYS = ["model_key", "run_key"]
 
 
-def _log_partitions(df: DataFrame) -> DataFrame:
+def _with_log_keys(df: DataFrame) -> DataFrame:
     # Model names can be ~1,000 characters, longer than a path segment may be,
     # so the folder is named by a digest of the name; the name stays a column.
     return (df.withColumn("model_key", F.concat(F.lit("m"), F.substring(F.sha2(F.col("model"), 256), 1, 20)))
@@ -55,7 +55,7 @@ def write_prediction_log(log: DataFrame, path: str) -> None:
     """Add log rows. A (model, run) written again replaces that run's rows for
     readers; the other runs stay as they were."""
     VersionedTable(log.sparkSession, path, LOG_KEYS, cluster=True).write(
-        _log_partitions(log.select(*LOG_COLUMNS)))
+        _with_log_keys(log.select(*LOG_COLUMNS)))
 
 
 def init_prediction_log(rows: DataFrame, path: str) -> None:
