@@ -9,7 +9,7 @@ from volumecast.plans.reference_sql import REFERENCE_SQL
 MODULES = (rollups, forecasting, anomalies, monthly, quality)
 ORDERED = {"working_mode_daily_counts", "queue_daily_pivot", "next_30_day_totals",
            "next_month_totals", "top_two_features", "anomaly_feature_importance",
-           "queue_weekday_profile", "interval_calibration"}
+           "queue_weekday_profile", "interval_calibration", "queue_mix_shift"}
 
 
 def job(name):

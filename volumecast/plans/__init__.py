@@ -14,7 +14,7 @@ def jobs() -> dict[str, Callable]:
                   "daily_counts_preview", "working_mode_daily_counts", "queue_volume", "queue_daily_pivot",
                   "dense_queue_daily_series", "approx_distinct_tickets_by_queue_day",
                   "calendar_holiday_flags", "publish_model_frames", "holiday_day_counts",
-                  "queue_weekday_profile", "queue_backlog"],
+                  "queue_weekday_profile", "queue_backlog", "queue_mix_shift"],
         forecasting: ["fit_simple_forecast", "simple_forecast_horizon", "fit_holiday_forecast",
                       "holiday_forecast_on_frame", "fit_queue_forecast", "queue_forecast_horizon",
                       "queue_forecast_on_frame", "next_30_day_totals", "all_groups_forecast",

@@ -511,6 +511,16 @@ d AS (SELECT ts, SUM(forecast) AS queue_sum FROM q GROUP BY ts)
 SELECT q.series, q.ts, q.forecast, CASE WHEN d.queue_sum <> 0 THEN q.forecast / d.queue_sum END AS share,
        d.queue_sum, t.forecast AS total_forecast, d.queue_sum - t.forecast AS gap
 FROM q JOIN d ON d.ts = q.ts LEFT JOIN t ON t.ts = q.ts""",
+    "queue_mix_shift": f"""
+WITH per AS (SELECT series, CAST(date_trunc('month', day) AS DATE) AS month, SUM(y) AS tickets
+             FROM ({QUEUE_DAILY}) WHERE day IS NOT NULL GROUP BY 1, 2),
+sh AS (SELECT series, month, tickets,
+              CASE WHEN SUM(tickets) OVER (PARTITION BY month) > 0
+                   THEN tickets / SUM(tickets) OVER (PARTITION BY month) END AS share FROM per)
+SELECT a.series, a.month, CAST(a.tickets AS BIGINT) AS tickets, a.share, b.share AS prev_year_share,
+       a.share - b.share AS shift
+FROM sh a LEFT JOIN sh b ON b.series = a.series AND b.month = CAST(a.month - INTERVAL 12 MONTH AS DATE)
+ORDER BY a.series, a.month""",
     "latest_run_rows": f"""
 SELECT * FROM forecast_log
 WHERE run_ts = (SELECT MAX(run_ts) FROM forecast_log) AND model = '{S.production_model}'""",

@@ -152,3 +152,24 @@ def queue_backlog(spark: SparkSession, tables_dir: str, settings: Settings = DEF
     # The event table is small (queues x days); storing it keeps the ticket scan to one pass.
     events = ws.save("backlog_events", rollup.backlog_events(ws.tickets(), s.named_queues, s.other_queue))
     return rollup.backlog_from_events(events, s.working_start, s.working_end)
+
+
+def queue_mix_shift(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each queue bucket's share of the month's tickets against its share in the same
+    month a year earlier: a routing change shows as a shift before it distorts the
+    per-queue models. Works on the stored rollup (queues x months rows).
+
+    Columns: series, month (its first day), tickets, share, prev_year_share, shift."""
+    q = TicketWorkspace(spark, tables_dir, settings).queue_daily().where(F.col("day").isNotNull())
+    per = (q.groupBy("series", F.trunc("day", "month").alias("month"))
+            .agg(F.sum("y").cast("long").alias("tickets")))
+    total = per.groupBy("month").agg(F.sum("tickets").alias("_total"))
+    shares = per.join(total, "month").select(
+        "series", "month", "tickets",
+        F.when(F.col("_total") > 0, F.col("tickets") / F.col("_total")).alias("share"))
+    prev = shares.select("series", F.add_months("month", 12).alias("month"),
+                         F.col("share").alias("prev_year_share"))
+    return (shares.join(prev, ["series", "month"], "left")
+                  .select("series", "month", "tickets", "share", "prev_year_share",
+                          (F.col("share") - F.col("prev_year_share")).alias("shift"))
+                  .orderBy("series", "month"))
