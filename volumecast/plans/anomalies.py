@@ -12,7 +12,7 @@ from volumecast.functions.calendar import month_starts
 from volumecast.functions.columns import holiday_flag, midnight_of
 from volumecast.operators import anomaly as an
 from volumecast.operators import forecast as fc
-from volumecast.plans.forecasting import KEYS, fit_queue_holiday
+from volumecast.plans.forecasting import KEYS, fit_queue_holiday, queue_backtest
 from volumecast.plans.rollups import model_frames
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
@@ -81,7 +81,6 @@ def anomaly_feature_importance(spark: SparkSession, tables_dir: str, settings: S
 
 def anomaly_detector_metrics(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Backtest metrics of the detector for the first named queue."""
-    from volumecast.plans.forecasting import queue_backtest
     ws = TicketWorkspace(spark, tables_dir, settings)
     met = ws.catalog().save_report(settings.model_names["anomaly"], "metrics", queue_backtest(ws))
     return met.where(F.col("series") == settings.named_queues[0])
