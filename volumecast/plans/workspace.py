@@ -6,9 +6,12 @@ per-queue and total rollups are derived from the stored rows, which are
 bounded by groups x days however many tickets there are.
 
 Stored rollups are reused across jobs. Each is stored under a tag of the
-ticket table's file list, so a rollup is rebuilt exactly when files were added,
-removed or rewritten (Spark gives every written file a new name), and jobs
-over an unchanged table read the small rollup instead of rescanning tickets.
+ticket table's files (path, size and modification time), so a rollup is
+rebuilt exactly when files were added, removed or rewritten, and jobs over an
+unchanged table read the small rollup instead of rescanning tickets. The tag
+is computed by a small job over the file inventory (no ticket data is read),
+so its cost follows the number of files, not their contents, and the file list
+never travels to the Python driver.
 A rollup counts as stored once its write has committed; see ``versioned``.
 """
 
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 from volumecast.functions.columns import day_of, queue_bucket
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.sources.store import ModelCatalog, save_table
-from volumecast.sources.tables import read_table, workspace
+from volumecast.sources.tables import read_table, table_path, workspace
 from volumecast.sources.versioned import VersionedTable
 
 
@@ -58,10 +61,17 @@ class TicketWorkspace:
         return self._memo[key]
 
     def source_tag(self) -> str:
-        """Tag of the ticket table's current files (names only; listing, no scan)."""
+        """Tag of the ticket table's current files: their count and an
+        order-independent hash of (path, size, modification time)."""
         if "tag" not in self._memo:
-            files = sorted(self.tickets().inputFiles())
-            self._memo["tag"] = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+            inventory = (self.spark.read.format("binaryFile")
+                         .option("pathGlobFilter", "*.parquet")
+                         .load(table_path(self.tables_dir, "ticket_export"))
+                         .select("path", "length", "modificationTime"))
+            row = inventory.agg(
+                F.count(F.lit(1)).alias("files"),
+                F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest")).first()
+            self._memo["tag"] = f"{row['files']}-{(row['digest'] or 0) & 0xFFFFFFFFFFFF:012x}"
         return self._memo["tag"]
 
     def _rollup(self, name: str, build) -> DataFrame:

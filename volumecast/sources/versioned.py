@@ -7,8 +7,8 @@ version, or, for a keyed table, the latest version of each key (for example
 each model name, or each logged run), so rewriting one key leaves the others
 as they were. A retried write simply adds a newer version.
 
-Finding versions is a listing of file names and a check of the markers (no
-job); old versions stay on storage until an operator's retention policy
+Finding versions is one small job over the file listing plus a check of the
+markers; old versions stay on storage until an operator's retention policy
 removes them.
 """
 
@@ -17,10 +17,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION = "version"
@@ -33,11 +33,6 @@ def new_version() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def _key_dir(file_path: str, version_dir: str) -> str:
-    rel = file_path[len(version_dir):].strip("/")
-    return rel.rsplit("/", 1)[0] if "/" in rel else ""
-
-
 class VersionedTable:
     """A write-once Parquet table at ``path``, optionally keyed by partition columns."""
 
@@ -62,7 +57,8 @@ class VersionedTable:
         writer.parquet(dest)
         return dest
 
-    def _committed(self, version_dir: str) -> bool:
+    def _committed(self, version: str) -> bool:
+        version_dir = f"{self.path}/{VERSION}={version}"
         if version_dir in _CONFIRMED:
             return True
         try:
@@ -72,60 +68,53 @@ class VersionedTable:
         _CONFIRMED.add(version_dir)
         return True
 
-    def _candidates(self) -> list[str]:
-        """Version folders holding files, oldest first (committed or not)."""
+    def _inventory(self) -> list[tuple]:
+        """Distinct (version, key values...) of the stored data files.
+
+        A small job over the file listing: partition values come from folder
+        names and no data is read, so only the distinct pairs reach the driver,
+        however many files the table holds."""
         try:
-            files = (self.spark.read.option("basePath", self.path)
-                     .text(f"{self.path}/{VERSION}=*").inputFiles())
+            inv = (self.spark.read.format("binaryFile")
+                   .option("pathGlobFilter", "*.parquet")
+                   .option("basePath", self.path)
+                   .load(f"{self.path}/{VERSION}=*"))
         except AnalysisException:
             return []
-        marker = f"/{VERSION}="
-        found = set()
-        for f in files:
-            i = f.rfind(marker)
-            end = f.find("/", i + len(marker))
-            found.add(f[:end] if end > 0 else f)
-        return sorted(found, key=lambda p: p.rsplit("/", 1)[-1])
+        cols = [F.col(VERSION).cast("string")] + [F.col(k).cast("string") for k in self.keys]
+        return [tuple(r) for r in inv.select(*cols).distinct().collect()]
 
     def versions(self) -> list[str]:
         """Committed version folders, oldest first."""
-        return [v for v in self._candidates() if self._committed(v)]
+        names = sorted({row[0] for row in self._inventory()})
+        return [f"{self.path}/{VERSION}={v}" for v in names if self._committed(v)]
 
     def latest(self) -> str | None:
-        for v in reversed(self._candidates()):
+        for v in sorted({row[0] for row in self._inventory()}, reverse=True):
             if self._committed(v):
-                return v
+                return f"{self.path}/{VERSION}={v}"
         return None
 
-    def _leaf_dirs(self, where: dict[str, str] | None = None) -> list[str]:
-        versions = self.versions()
-        if not versions:
-            return []
-        newest: dict[str, str] = {}
-        files = self.spark.read.option("basePath", self.path).parquet(*versions).inputFiles()
-        for v in versions:
-            for f in files:
-                if f.startswith(v + "/"):
-                    newest[_key_dir(f, v)] = v
-        out = []
-        for key_dir, v in sorted(newest.items()):
-            values = dict(part.split("=", 1) for part in key_dir.split("/") if "=" in part)
-            if where and any(unquote(values.get(k, "")) != str(val) for k, val in where.items()):
-                continue
-            out.append(f"{v}/{key_dir}" if key_dir else v)
-        return out
-
     def read(self, schema: StructType | str | None = None, where: dict[str, str] | None = None) -> DataFrame:
         """The current rows: the latest version, or the latest version of each key.
-        ``where`` narrows a keyed table to some key values before reading."""
+        ``where`` narrows a keyed table to some key values."""
         if not self.keys:
             path = self.latest()
             if path is None:
                 raise FileNotFoundError(f"no committed version under {self.path}")
             reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
             return reader.parquet(path)
-        leaves = self._leaf_dirs(where)
-        if not leaves:
+        newest: dict[tuple, str] = {}
+        for version, *key in sorted(self._inventory()):
+            if where and any(key[self.keys.index(k)] != str(v) for k, v in where.items()):
+                continue
+            if self._committed(version):
+                newest[tuple(key)] = version
+        if not newest:
             raise FileNotFoundError(f"no committed version under {self.path} for {where or 'any key'}")
-        df = self.spark.read.option("basePath", self.path).parquet(*leaves)
-        return df.drop(VERSION)
+        chosen = sorted({"\u0001".join((v, *k)) for k, v in newest.items()})
+        versions = sorted({f"{self.path}/{VERSION}={v}" for v in newest.values()})
+        df = self.spark.read.option("basePath", self.path).parquet(*versions)
+        # A filter on partition columns only: Spark prunes the folders it reads.
+        tag = F.concat_ws("\u0001", F.col(VERSION).cast("string"), *[F.col(k).cast("string") for k in self.keys])
+        return df.where(tag.isin(chosen)).drop(VERSION)
