@@ -77,3 +77,27 @@ def test_preview_rows_are_whole_day_counts(spark, data_root):
     assert len(preview) == min(10, len(full))
     assert len({r.day for r in preview}) == len(preview)
     assert all(full[r.day] == r.y for r in preview)
+
+
+def test_stored_rollup_follows_new_ticket_files(spark, data_root, scratch):
+    from volumecast.plans.workspace import TicketWorkspace
+    from volumecast.sources.tickets import TICKET_SCHEMA
+    tables = scratch + "/tables"
+    base = read_table(spark, f"{data_root}/sf0.001", "ticket_export")
+    base.write.parquet(f"{tables}/ticket_export.parquet")
+    first = TicketWorkspace(spark, tables)
+    before = {r.day: r.y for r in first.daily().collect()}
+    tag = first.source_tag()
+    assert {r.day: r.y for r in TicketWorkspace(spark, tables).daily().collect()} == before
+    # A made-up late file with one more ticket for an existing day.
+    day = sorted(d for d in before if d is not None)[0]
+    extra = spark.createDataFrame([(99, "Billing", T(day.year, day.month, day.day, 12), "late.csv", T(2024, 1, 1))],
+                                  "ticket_id long, ticket_group string, created_time timestamp_ntz, "
+                                  "source_file string, loaded_at timestamp_ntz")
+    cols = [F.col(f.name) if f.name in extra.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in TICKET_SCHEMA.fields]
+    extra.select(*cols).write.mode("append").parquet(f"{tables}/ticket_export.parquet")
+    second = TicketWorkspace(spark, tables)
+    assert second.source_tag() != tag
+    after = {r.day: r.y for r in second.daily().collect()}
+    assert after[day] == before[day] + 1
