@@ -102,14 +102,15 @@ class ModelCatalog:
     def save(self, name: str, kind: str, params: DataFrame) -> DataFrame:
         rows = params.withColumn("kind", F.lit(kind)).withColumn("name", F.lit(name))
         dest = self._table("params").write(rows)
-        return self.spark.read.parquet(dest).drop("name", "kind")
+        return self.spark.read.schema(rows.schema).parquet(dest).drop("name", "kind")
 
     def load(self, name: str) -> DataFrame:
         return self._table("params").read(where={"name": name}).drop("name", "kind")
 
     def save_report(self, name: str, report: str, rows: DataFrame) -> DataFrame:
-        dest = self._table(report).write(rows.withColumn("name", F.lit(name)))
-        return self.spark.read.parquet(dest).drop("name")
+        named = rows.withColumn("name", F.lit(name))
+        dest = self._table(report).write(named)
+        return self.spark.read.schema(named.schema).parquet(dest).drop("name")
 
     def listing(self) -> DataFrame:
         """One row per saved model: kind, series fitted, training rows after gap
