@@ -282,15 +282,24 @@ def single_series_feature_importance(spark: SparkSession, tables_dir: str,
 
 
 def model_catalog_listing(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the training jobs, then list the saved models with kind, series and range."""
-    ws = TicketWorkspace(spark, tables_dir, settings)
-    fit_single(ws, False)
-    fit_single(ws, True)
-    fit_queue_holiday(ws)
-    fit_queue_holiday(ws, "anomaly", "anomaly")
-    fit_queue_all_history(ws, save=True)
-    names = list(settings.model_names.values())
-    return ws.catalog().listing().where(F.col("name").isin(names))
+    """Run the training jobs, then list the saved models with kind, series and range.
+    The five fits are saved together in one write."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    single, queue = ws.single_series(), ws.queue_daily()
+    plain = fc.fit_daily(single, KEYS, s.train_end, None, start=s.train_start)
+    holiday = fc.fit_daily(single, KEYS, s.cal_train_end, s.holidays, start=s.train_start)
+    queue_holiday = fc.fit_daily(queue, KEYS, s.cal_train_end, s.holidays, start=s.train_start)
+    monthly = fc.fit_daily(queue, KEYS, s.as_of, None)
+    names = s.model_names
+    ws.catalog().save_many({
+        names["simple"]: ("forecast", plain),
+        names["holiday"]: ("forecast", holiday),
+        names["queue_holiday"]: ("forecast", queue_holiday),
+        names["queue"]: ("forecast", monthly),
+        names["anomaly"]: ("anomaly", queue_holiday),
+    })
+    return ws.catalog().listing().where(F.col("name").isin(list(names.values())))
 
 
 CALIBRATION_LEVELS = (0.5, 0.8, 0.9, 0.95, 0.99)

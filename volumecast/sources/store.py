@@ -104,6 +104,16 @@ class ModelCatalog:
         dest = self._table("params").write(rows)
         return self.spark.read.schema(rows.schema).parquet(dest).drop("name", "kind")
 
+    def save_many(self, models: dict[str, tuple[str, DataFrame]]) -> None:
+        """Save several models (name -> (kind, params)) in one write; each name
+        gets its new version, other names are untouched."""
+        parts = [p.withColumn("kind", F.lit(kind)).withColumn("name", F.lit(name))
+                 for name, (kind, p) in models.items()]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        self._table("params").write(rows)
+
     def load(self, name: str) -> DataFrame:
         return self._table("params").read(where={"name": name}).drop("name", "kind")
 
