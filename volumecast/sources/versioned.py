@@ -7,7 +7,8 @@ version, or, for a keyed table, the latest version of each key (for example
 each model name, or each logged run), so rewriting one key leaves the others
 as they were. A retried write simply adds a newer version.
 
-Finding versions is one small job over the file listing plus a check of the
+Finding versions is a listing of the table's files (or, for tables that can
+hold very many files, one small job over that listing) plus a check of the
 markers; old versions stay on storage until an operator's retention policy
 removes them.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +39,13 @@ class VersionedTable:
     """A write-once Parquet table at ``path``, optionally keyed by partition columns."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (),
-                 cluster: bool = False):
+                 cluster: bool = False, large: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        # Tables that can hold very many files (loaded tickets) find their
+        # versions with a small job; the others list their files directly.
+        self.large = large
         # Gather each key's rows into one task before writing: one file per key
         # instead of one per task and key. Only for tables whose rows per key
         # are few (a model, a logged run, a file's daily counts).
@@ -69,9 +74,28 @@ class VersionedTable:
         return True
 
     def _inventory(self) -> list[tuple]:
-        """Distinct (version, key values...) of the stored data files.
+        """Distinct (version, key values...) of the stored data files, as text."""
+        return self._inventory_by_job() if self.large else self._inventory_by_listing()
 
-        A small job over the file listing: partition values come from folder
+    def _inventory_by_listing(self) -> list[tuple]:
+        try:
+            files = (self.spark.read.option("basePath", self.path)
+                     .text(f"{self.path}/{VERSION}=*").inputFiles())
+        except AnalysisException:
+            return []
+        marker = f"/{VERSION}="
+        out = set()
+        for f in files:
+            if not f.endswith(".parquet"):
+                continue
+            parts = f[f.rfind(marker) + 1:].split("/")[:-1]
+            values = dict(part.split("=", 1) for part in parts if "=" in part)
+            # File URIs encode the folder names, which Spark escapes in turn.
+            out.add((values[VERSION], *[unquote(unquote(values.get(k, ""))) for k in self.keys]))
+        return sorted(out)
+
+    def _inventory_by_job(self) -> list[tuple]:
+        """A small job over the file listing: partition values come from folder
         names and no data is read, so only the distinct pairs reach the driver,
         however many files the table holds."""
         try:
@@ -82,7 +106,7 @@ class VersionedTable:
         except AnalysisException:
             return []
         cols = [F.col(VERSION).cast("string")] + [F.col(k).cast("string") for k in self.keys]
-        return [tuple(r) for r in inv.select(*cols).distinct().collect()]
+        return sorted(tuple(r) for r in inv.select(*cols).distinct().collect())
 
     def versions(self) -> list[str]:
         """Committed version folders, oldest first."""

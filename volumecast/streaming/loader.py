@@ -35,7 +35,7 @@ class ExportLoader:
         return f"{self.root}/{name}"
 
     def _t(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self._p(name), ["load_batch"])
+        return VersionedTable(self.spark, self._p(name), ["load_batch"], large=True)
 
     def run(self, source: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None,
             once: bool = True) -> StreamingQuery:
