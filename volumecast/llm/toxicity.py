@@ -20,7 +20,7 @@ from volumecast.llm.words import NOT_ALPHANUMERIC, lower_ascii, split_words, tex
 MAX_LABELLED = 20_000
 #: Terms are stems of at least this many letters, held by this share of the toxic documents,
 #: in so many toxic documents for each clean one; the most frequent are taken.
-MIN_LETTERS, MAX_LETTERS, MIN_SHARE, MIN_RATIO, MAX_TERMS = 4, 12, 0.02, 30, 200
+MIN_LETTERS, MAX_LETTERS, MIN_SHARE, MIN_RATIO, MAX_TERMS = 4, 12, 0.01, 5, 200
 #: Shorter terms must be spelled as they are.
 MIN_FUZZY_LETTERS = 6
 #: Bytes on each side of a term in which quotation marks are looked for.
