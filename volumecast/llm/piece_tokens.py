@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from volumecast.llm.words import BYTE_VALUES, Fingerprints, text_slices
+from volumecast.llm.words import BYTE_VALUES, Fingerprints, ragged, text_slices
 
 MARKER, SPACE = "▁", 0x20
 MODEL_FILE = "piece_bpe_32k.model"
@@ -100,12 +100,6 @@ def load_pieces(path: str) -> Pieces:
                         [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
 
 
-def ragged(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """start[0], start[0] + 1, ... for size[0] values, then the same from start[1] on, ..."""
-    first = np.cumsum(size) - size
-    return np.arange(size.sum()) + np.repeat(start - first, size)
-
-
 def _matches(model: Pieces, data: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, piece, score) of all pieces in `data`, of which none may pass end[start]."""
     start, node, found = np.arange(len(data)), np.zeros(len(data), np.int32), []
