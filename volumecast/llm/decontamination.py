@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volumecast.llm.storage import choose_rows
+
 #: Word offsets that each seed looks at.
 MASKS = ((0, 1, 3, 6, 7, 9), (0, 2, 3, 4, 7, 10))
 SPAN = 1 + max(map(max, MASKS))
@@ -58,9 +60,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min(F.col("first") + F.col("shift")).alias("start")))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a benchmark passage, with all columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return choose_rows(spark, docs, find_leaks(docs, benchmark).select("doc_id"), "left_anti")
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volumecast.llm.storage import shared_folder
+from volumecast.llm.storage import choose_rows, cut_lineage, shared_folder
 
 
 def text_digest(text: str = "text") -> Column:
@@ -62,10 +62,13 @@ def mark_copies(docs: DataFrame, index: DataFrame) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One row for each text, the one with the largest doc_id, with all its columns. Rows
     repeated under one doc_id count as copies too; an empty text is a text like any other."""
-    keep = index_documents(spark, docs).select("keep_id", F.col("digest").alias("_digest"))
-    return (docs.withColumn("_digest", text_digest()).join(keep, "_digest")
-            .where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-            .dropDuplicates(["_digest"]).select(*docs.columns))
+    kept = index_documents(spark, docs).select(F.col("keep_id").alias("doc_id"), F.col("digest").alias("_digest"))
+    docs = choose_rows(spark, docs.withColumn("_digest", text_digest()), kept)
+    repeated = cut_lineage(spark, docs.groupBy("_digest").count().where("count > 1").select("_digest"))
+    if not repeated.isEmpty():
+        docs = choose_rows(spark, docs, repeated, "left_anti").union(
+            choose_rows(spark, docs, repeated).dropDuplicates(["_digest"]))
+    return docs.drop("_digest")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volumecast.llm.components import connected_components
-from volumecast.llm.storage import cut_lineage
+from volumecast.llm.storage import choose_rows, cut_lineage
 from volumecast.llm.words import Fingerprints, lower_ascii, mix, ragged, split_words, text_slices
 
-NGRAM, PERCENT = 4, 85
-#: Up to this many ids are sent to all executors to pick their documents; more are joined by
-#: a shuffle.
-MAX_BROADCAST_IDS = 1_000_000
+NGRAM, PERCENT = 5, 80
 
 
 def ngram_sets(data: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +91,6 @@ def _sizes(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long")
 
 
-def _pick(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these distinct ids."""
-    small = ids.count() <= MAX_BROADCAST_IDS
-    return docs.select("doc_id", "text").join(ids.hint("broadcast" if small else "merge"), "doc_id", "left_semi")
-
-
 def shared_blocks(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """(key, doc, pivot): each block that several documents share, with a smaller document
     for all but the smallest. Documents read together are matched there and then, and only
@@ -135,7 +126,7 @@ def _with_pivot(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return doc, key, np.repeat(doc[first], np.diff(np.append(first, len(key))))
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
+def linked_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches):
@@ -143,8 +134,8 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> Dat
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(first.astype(np.int32), grams.view(np.int64))],
                                              names=["id", "grams"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    grams = _pick(docs, ids).mapInArrow(sets, "id long, grams array<long>")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    grams = choose_rows(spark, docs.select("doc_id", "text"), ids).mapInArrow(sets, "id long, grams array<long>")
     both = (pairs.join(grams.select(F.col("id").alias("b"), F.col("grams").alias("other")), "b")
             .join(grams.select(F.col("id").alias("a"), "grams"), "a"))
     overlap = F.size(F.array_intersect("grams", "other"))
@@ -178,18 +169,24 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
     sizes = cut_lineage(spark, _sizes(docs, n))
     same = ["n_shingles", "a", "b"]
     first = cut_lineage(spark, sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
-    reps = docs.transform(_pick, first.where("first is not null").select(F.col("first").alias("doc_id")))
+    reps = choose_rows(spark, docs.select("doc_id", "text"), first.where("first is not null").select(F.col("first").alias("doc_id")))
     blocks = cut_lineage(spark, shared_blocks(reps, n, percent))
     pairs = cut_lineage(spark, blocks.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
-    links = cut_lineage(spark, linked_pairs(docs, pairs, n, percent))
+    links = cut_lineage(spark, linked_pairs(spark, docs, pairs, n, percent))
     components = connected_components(spark, links)
     rest = cut_lineage(spark, unsettled_pairs(blocks, pairs, components))
     if not rest.isEmpty():
-        components = connected_components(spark, links.union(linked_pairs(docs, rest, n, percent)))
+        components = connected_components(spark, links.union(linked_pairs(spark, docs, rest, n, percent)))
     return (sizes.join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
+def drop_similar(spark: SparkSession, docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
+    """The first document of each component, with all columns."""
+    later = similar_documents(spark, docs, n, percent).where("doc_id != component_id").select("doc_id")
+    return choose_rows(spark, docs, later, "left_anti")
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Components of near copies among all documents."""
-    return similar_documents(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Components of near copies among all documents: 85 % of four-word shingles shared."""
+    return similar_documents(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), n=4, percent=85)

@@ -5,6 +5,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Up to this many keys are sent to all executors to choose rows by them; more are joined by
+#: a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,3 +25,13 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     path = shared_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def choose_rows(spark: SparkSession, docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of `docs` that have one of the keys ("left_semi"), or none ("left_anti").
+    Null keys are like any other value."""
+    keys = cut_lineage(spark, keys.distinct())
+    small = keys.count() <= MAX_BROADCAST_KEYS
+    keys = keys.select(*(F.col(c).alias(f"_key_{c}") for c in keys.columns))
+    same = [F.col(c.removeprefix("_key_")).eqNullSafe(F.col(c)) for c in keys.columns]
+    return docs.join(keys.hint("broadcast" if small else "merge"), same, how)
