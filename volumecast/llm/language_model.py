@@ -52,7 +52,7 @@ class Model(NamedTuple):
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): hash and count of each word of `docs`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, at in text_slices(batches, size=8 << 20):
+        for _, data, at in text_slices(batches, size=2 << 20):
             words, counts = np.unique(split_words(lower_ascii(data), at).hash, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 

@@ -23,6 +23,10 @@ from volumecast.llm.storage import choose_rows, cut_lineage
 from volumecast.llm.words import Fingerprints, lower_ascii, mix, ragged, split_words, text_slices
 
 NGRAM, PERCENT = 5, 80
+#: Groups of columns whose counts of n-grams are kept for each document.
+GROUPS = 256
+#: Pairs that a task holds at once: places, and places with their counts.
+PAIRS_AT_ONCE, COUNTS_AT_ONCE = 1 << 18, 1 << 14
 
 
 def ngram_sets(data: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +83,20 @@ def block_keys(grams: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndar
 
 
 def _sizes(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, number of n-grams and two sums that tell sets apart."""
+    """doc_id, number of n-grams, two sums that tell sets apart, and the number of n-grams in
+    each group of columns (up to 255)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches):
             grams, first = ngram_sets(data, at, n)
             sums = (np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])[first]).view(np.int64)
                     for x in (grams, mix(grams ^ np.uint64(55))))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), *map(pa.array, sums)],
-                                             names=["doc_id", "n_shingles", "a", "b"])
+            cell = GROUPS * np.repeat(np.arange(len(first) - 1), np.diff(first)) + (grams % np.uint64(GROUPS)).astype(np.int64)
+            counts = np.minimum(np.bincount(cell, minlength=GROUPS * (len(first) - 1)), 255).astype(np.uint8)
+            counts = pa.FixedSizeBinaryArray.from_buffers(pa.binary(GROUPS), len(first) - 1, [None, pa.py_buffer(counts)])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), *map(pa.array, sums),
+                                              counts.cast(pa.binary())], names=["doc_id", "n_shingles", "a", "b", "counts"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, counts binary")
 
 
 def shared_blocks(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -126,6 +134,30 @@ def _with_pivot(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return doc, key, np.repeat(doc[first], np.diff(np.append(first, len(key))))
 
 
+def most_shared(n: np.ndarray, other_n: np.ndarray, counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
+    """The most n-grams that sets can share: they differ in at least as many as their counts
+    in all groups of columns do."""
+    return (n + other_n - np.abs(counts.astype(np.int16) - other_counts).sum(-1)) // 2
+
+
+def _counts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS)
+
+
+def possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, other_n = (batch.column(c).to_numpy() for c in ("n", "other_n"))
+            most = most_shared(n, other_n, _counts(batch.column("counts")), _counts(batch.column("other_counts")))
+            yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (n + other_n - most)))
+
+    sizes = sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "counts")
+    low, high = F.least("n", "other_n"), F.greatest("n", "other_n")
+    return (pairs.join(sizes.toDF("b", "other_n", "other_counts"), "b").join(sizes, "a").where(low * 100 >= high * percent)
+            .select("a", "b", "n", "other_n", "counts", "other_counts").mapInArrow(run, "a long, b long"))
+
+
 def linked_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,20 +175,50 @@ def linked_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, n: int,
             .where(F.col("overlap") * 100 >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b"))
 
 
-def unsettled_pairs(blocks: DataFrame, done: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a block, lie in different components and were not compared:
-    each document outside the block's most common component, with those of other ones."""
+def unsettled_pairs(blocks: DataFrame, sizes: DataFrame, components: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs (a, b) that share a block, lie in different components and can link: each
+    document outside the block's largest component is held against those of other ones, and
+    only pairs within the bounds leave the task; with `closest`, one for each document and
+    block at most."""
     members = (blocks.select("key", "doc").union(blocks.select("key", F.col("pivot").alias("doc"))).distinct()
                .join(components.select(F.col("node").alias("doc"), "component"), "doc", "left")
                .withColumn("component", F.coalesce("component", "doc")))
     mixed = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
              .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
              .where("parts > 1 and n > 2").select("key", "main"))
-    members = members.join(mixed, "key")
-    others = members.where("component != main").select("key", F.col("doc").alias("x"), F.col("component").alias("of"))
-    return (others.join(members, "key").where("component != of")
-            .select(F.greatest("x", "doc").alias("a"), F.least("x", "doc").alias("b")).distinct()
-            .join(done, ["a", "b"], "left_anti"))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if batch.num_rows]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows).sort_by("key")
+        key, doc, component, main, n = (table[c].to_numpy() for c in ("key", "doc", "component", "main", "n"))
+        counts = _counts(table["counts"])
+        del table, rows
+        first = np.searchsorted(key, key)
+        size = np.searchsorted(key, key, "right") - first
+        outside = np.flatnonzero(component != main)
+        load = np.cumsum(size[outside])
+        while len(outside):
+            take = max(1, int(np.searchsorted(load, load[0] - size[outside[0]] + PAIRS_AT_ONCE)))
+            x = np.repeat(outside[:take], size[outside[:take]])
+            y = ragged(first[outside[:take]], size[outside[:take]])
+            outside, load = outside[take:], load[take:]
+            fit = ((component[x] != component[y]) & ((component[y] == main[y]) | (x < y))
+                   & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])))
+            x, y = x[fit], y[fit]
+            most = np.concatenate([np.zeros(0, np.int64), *(most_shared(n[i], n[j], counts[i], counts[j]) for i, j in (
+                (x[at:at + COUNTS_AT_ONCE], y[at:at + COUNTS_AT_ONCE]) for at in range(0, len(x), COUNTS_AT_ONCE)))])
+            fit = np.flatnonzero(100 * most >= percent * (n[x] + n[y] - most))
+            if closest and len(fit):
+                fit = fit[np.lexsort((-most[fit], x[fit]))]
+                fit = fit[np.concatenate([[True], x[fit][1:] != x[fit][:-1]])]
+            pairs = np.unique(np.stack([np.maximum(doc[x[fit]], doc[y[fit]]), np.minimum(doc[x[fit]], doc[y[fit]])]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    sizes = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "counts")
+    return (members.join(mixed, "key").join(sizes, "doc").select("key", "doc", "component", "main", "n", "counts")
+            .repartition("key").mapInArrow(match, "a long, b long").distinct())
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -168,16 +230,21 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
     component without id."""
     sizes = cut_lineage(spark, _sizes(docs, n))
     same = ["n_shingles", "a", "b"]
-    first = cut_lineage(spark, sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
+    first = cut_lineage(spark, sizes.drop("counts").where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     reps = choose_rows(spark, docs.select("doc_id", "text"), first.where("first is not null").select(F.col("first").alias("doc_id")))
     blocks = cut_lineage(spark, shared_blocks(reps, n, percent))
-    pairs = cut_lineage(spark, blocks.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())
+    sets = sizes.join(first, F.col("doc_id") == F.col("first"), "left_semi")
+    pairs = blocks.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = cut_lineage(spark, possible_pairs(pairs, sets, percent))
     links = cut_lineage(spark, linked_pairs(spark, docs, pairs, n, percent))
     components = connected_components(spark, links)
-    rest = cut_lineage(spark, unsettled_pairs(blocks, pairs, components))
-    if not rest.isEmpty():
-        components = connected_components(spark, links.union(linked_pairs(spark, docs, rest, n, percent)))
-    return (sizes.join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
+    for closest in (True, False):
+        rest = cut_lineage(spark, unsettled_pairs(blocks, sets, components, percent, closest))
+        if rest.isEmpty():
+            break
+        links = links.union(cut_lineage(spark, linked_pairs(spark, docs, rest, n, percent)))
+        components = connected_components(spark, links)
+    return (sizes.drop("counts").join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 

@@ -24,7 +24,7 @@ MARKER, SPACE = "▁", 0x20
 MODEL_FILE = "piece_bpe_32k.model"
 #: How far the log score of a character outside the vocabulary lies below the lowest piece.
 UNKNOWN_PENALTY = 10.0
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SCHEMA = "doc_id long, n_tokens long, tokens array<int>, round_trip boolean"
 
 
