@@ -148,7 +148,8 @@ def queue_forecast_horizon(spark: SparkSession, tables_dir: str, settings: Setti
 
 def next_30_day_totals(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many tickets each queue will get in the 30 days after the last complete day."""
-    pred = queue_forecast_horizon(spark, tables_dir, settings)
+    ws = TicketWorkspace(spark, tables_dir, settings, store=False)
+    pred = fc.forecast_horizon(fit_queue_all_history(ws), KEYS, settings.horizon, settings.horizon_level)
     return (pred.groupBy("series")
                 .agg(round_to_long(F.sum("forecast")).alias("next_month_tickets"))
                 .orderBy("series"))

@@ -25,7 +25,7 @@ from volumecast.sources.store import append_prediction_log, read_prediction_log
 def monthly_retrain(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh the per-queue rollup, refit on all history up to ``as_of`` and replace
     the stored monthly model."""
-    ws = TicketWorkspace(spark, tables_dir, settings)
+    ws = TicketWorkspace(spark, tables_dir, settings, reuse=False)
     model = fit_queue_all_history(ws, save=True)
     return model.select(*KEYS, *fc.MODEL_COLUMNS)
 

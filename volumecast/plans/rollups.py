@@ -14,12 +14,12 @@ from volumecast.plans.workspace import TicketWorkspace
 
 def build_daily_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the daily ticket-count rollup that the single-series views read."""
-    return TicketWorkspace(spark, tables_dir, settings).daily()
+    return TicketWorkspace(spark, tables_dir, settings, reuse=False).daily()
 
 
 def build_queue_daily_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store daily ticket counts per queue bucket (the named queues and Other)."""
-    return TicketWorkspace(spark, tables_dir, settings).queue_daily()
+    return TicketWorkspace(spark, tables_dir, settings, reuse=False).queue_daily()
 
 
 def all_groups_daily_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

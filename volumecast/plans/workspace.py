@@ -29,11 +29,17 @@ from volumecast.sources.tables import read_table, table_path, workspace
 from volumecast.sources.versioned import VersionedTable
 
 
+#: Part of a stored rollup's name; raise it when tickets are counted differently.
+COUNTING_RULES = 2
+
+
 class TicketWorkspace:
     def __init__(self, spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
-                 reuse: bool = True):
+                 reuse: bool = True, store: bool = True):
+        """``reuse`` takes stored rollups of the same ticket files, ``store`` keeps new ones."""
         self.spark = spark
         self.reuse = reuse
+        self.store = store
         self.tables_dir = tables_dir
         self.settings = settings
         self.root = workspace(spark, tables_dir)
@@ -65,21 +71,20 @@ class TicketWorkspace:
         order-independent hash of (path, size, modification time)."""
         if "tag" not in self._memo:
             inventory = (self.spark.read.format("binaryFile")
-                         .option("pathGlobFilter", "*.parquet")
                          .load(table_path(self.tables_dir, "ticket_export"))
                          .select("path", "length", "modificationTime"))
             row = inventory.agg(
                 F.count(F.lit(1)).alias("files"),
                 F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest")).first()
-            self._memo["tag"] = f"{row['files']}-{(row['digest'] or 0) & 0xFFFFFFFFFFFF:012x}"
+            self._memo["tag"] = f"{row['files']}-{(row['digest'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
         return self._memo["tag"]
 
     def _rollup(self, name: str, build) -> DataFrame:
-        path = self.path("rollups", f"{name}-{self.source_tag()}")
+        path = self.path("rollups", f"{name}-{COUNTING_RULES}-{self.source_tag()}")
         stored = VersionedTable(self.spark, path).latest() if self.reuse else None
         if stored is not None:
             return self.spark.read.parquet(stored)
-        return save_table(build(), path)
+        return save_table(build(), path) if self.store else build()
 
     # ---- rollups
 

@@ -39,10 +39,12 @@ class VersionedTable:
     """A write-once Parquet table at ``path``, optionally keyed by partition columns."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (),
-                 cluster: bool = False, large: bool = False):
+                 cluster: bool = False, large: bool = False, key_type: str = "string"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        # Declared, since Spark would read a folder name like 007 as the number 7.
+        self.key_type = key_type
         # Tables that can hold very many files (loaded tickets) find their
         # versions with a small job; the others list their files directly.
         self.large = large
@@ -103,10 +105,11 @@ class VersionedTable:
                    .option("pathGlobFilter", "*.parquet")
                    .option("basePath", self.path)
                    .load(f"{self.path}/{VERSION}=*"))
-        except AnalysisException:
+            cols = [F.col(c).cast("string") for c in (VERSION, *self.keys)]
+            inv = inv.select(*cols).distinct()
+        except AnalysisException:  # no table yet, or one without data files
             return []
-        cols = [F.col(VERSION).cast("string")] + [F.col(k).cast("string") for k in self.keys]
-        return sorted(tuple(r) for r in inv.select(*cols).distinct().collect())
+        return sorted(tuple(r) for r in inv.collect())
 
     def versions(self) -> list[str]:
         """Committed version folders, oldest first."""
@@ -134,11 +137,16 @@ class VersionedTable:
                 continue
             if self._committed(version):
                 newest[tuple(key)] = version
+        if not newest and schema is not None:
+            return self.spark.createDataFrame([], schema)
         if not newest:
             raise FileNotFoundError(f"no committed version under {self.path} for {where or 'any key'}")
         chosen = sorted({"\u0001".join((v, *k)) for k, v in newest.items()})
         versions = sorted({f"{self.path}/{VERSION}={v}" for v in newest.values()})
-        df = self.spark.read.option("basePath", self.path).parquet(*versions)
+        reader = self.spark.read.option("basePath", self.path)
+        stored = reader.parquet(*versions).schema
+        declared = ", ".join(f"`{f.name}` {self.key_type if f.name in self.keys else f.dataType.simpleString()}" for f in stored)
+        df = reader.schema(declared).parquet(*versions)
         # A filter on partition columns only: Spark prunes the folders it reads.
         tag = F.concat_ws("\u0001", F.col(VERSION).cast("string"), *[F.col(k).cast("string") for k in self.keys])
         return df.where(tag.isin(chosen)).drop(VERSION)

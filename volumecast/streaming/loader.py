@@ -35,7 +35,7 @@ class ExportLoader:
         return f"{self.root}/{name}"
 
     def _t(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self._p(name), ["load_batch"], large=True)
+        return VersionedTable(self.spark, self._p(name), ["load_batch"], large=True, key_type="long")
 
     def run(self, source: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None,
             once: bool = True) -> StreamingQuery:
@@ -46,7 +46,8 @@ class ExportLoader:
         def write(batch: DataFrame, batch_id: int) -> None:
             key = F.lit(batch_id).alias("load_batch")
             dest = self._t("tickets").write(batch.select("*", key))
-            stored = self.spark.read.parquet(dest)
+            # With its schema, as an export with only a header leaves no data files.
+            stored = self.spark.read.schema(batch.schema).parquet(dest)
             self._t("quarantine").write(export_rejects(stored).select("*", key))
             ledger = (stored.groupBy("source_file")
                             .agg(F.count(F.lit(1)).alias("rows"),
@@ -65,7 +66,9 @@ class ExportLoader:
         return self._t("tickets").read().select(*TICKET_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._t("quarantine").read().drop("load_batch")
+        """Rejected rows; none if every export was clean."""
+        rejects = export_rejects(self.spark.createDataFrame([], TICKET_SCHEMA))
+        return self._t("quarantine").read(rejects.schema).drop("load_batch")
 
     def ledger(self) -> DataFrame:
         return self._t("ledger").read()
