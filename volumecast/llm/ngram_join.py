@@ -24,7 +24,7 @@ from volumecast.llm.words import Fingerprints, lower_ascii, mix, ragged, split_w
 
 NGRAM, PERCENT = 5, 80
 #: Groups of columns whose counts of n-grams are kept for each document.
-GROUPS = 256
+GROUPS, COARSE_GROUPS = 256, 64
 #: Pairs that a task holds at once: places, and places with their counts.
 PAIRS_AT_ONCE, COUNTS_AT_ONCE = 1 << 18, 1 << 14
 
@@ -84,19 +84,22 @@ def block_keys(grams: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndar
 
 def _sizes(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, number of n-grams, two sums that tell sets apart, and the number of n-grams in
-    each group of columns (up to 255)."""
+    each group of columns (up to 255), for narrow groups and for coarse ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches):
             grams, first = ngram_sets(data, at, n)
             sums = (np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])[first]).view(np.int64)
                     for x in (grams, mix(grams ^ np.uint64(55))))
             cell = GROUPS * np.repeat(np.arange(len(first) - 1), np.diff(first)) + (grams % np.uint64(GROUPS)).astype(np.int64)
-            counts = np.minimum(np.bincount(cell, minlength=GROUPS * (len(first) - 1)), 255).astype(np.uint8)
-            counts = pa.FixedSizeBinaryArray.from_buffers(pa.binary(GROUPS), len(first) - 1, [None, pa.py_buffer(counts)])
+            counts = np.bincount(cell, minlength=GROUPS * (len(first) - 1))
+            coarse = counts.reshape(-1, GROUPS // COARSE_GROUPS).sum(1)
+            counts, coarse = (pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(width), len(first) - 1, [None, pa.py_buffer(np.minimum(x, 255).astype(np.uint8))]).cast(pa.binary())
+                for x, width in ((counts, GROUPS), (coarse, COARSE_GROUPS)))
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), *map(pa.array, sums),
-                                              counts.cast(pa.binary())], names=["doc_id", "n_shingles", "a", "b", "counts"])
+                                              counts, coarse], names=["doc_id", "n_shingles", "a", "b", "counts", "coarse"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, counts binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, counts binary, coarse binary")
 
 
 def shared_blocks(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -140,8 +143,8 @@ def most_shared(n: np.ndarray, other_n: np.ndarray, counts: np.ndarray, other_co
     return (n + other_n - np.abs(counts.astype(np.int16) - other_counts).sum(-1)) // 2
 
 
-def _counts(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS)
+def _counts(column: pa.Array, groups: int = GROUPS) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, groups)
 
 
 def possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -193,7 +196,7 @@ def unsettled_pairs(blocks: DataFrame, sizes: DataFrame, components: DataFrame,
             return
         table = pa.Table.from_batches(rows).sort_by("key")
         key, doc, component, main, n = (table[c].to_numpy() for c in ("key", "doc", "component", "main", "n"))
-        counts = _counts(table["counts"])
+        counts = _counts(table["coarse"], COARSE_GROUPS)
         del table, rows
         first = np.searchsorted(key, key)
         size = np.searchsorted(key, key, "right") - first
@@ -216,8 +219,8 @@ def unsettled_pairs(blocks: DataFrame, sizes: DataFrame, components: DataFrame,
             pairs = np.unique(np.stack([np.maximum(doc[x[fit]], doc[y[fit]]), np.minimum(doc[x[fit]], doc[y[fit]])]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    sizes = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "counts")
-    return (members.join(mixed, "key").join(sizes, "doc").select("key", "doc", "component", "main", "n", "counts")
+    sizes = sizes.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "coarse")
+    return (members.join(mixed, "key").join(sizes, "doc").select("key", "doc", "component", "main", "n", "coarse")
             .repartition("key").mapInArrow(match, "a long, b long").distinct())
 
 
@@ -230,7 +233,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
     component without id."""
     sizes = cut_lineage(spark, _sizes(docs, n))
     same = ["n_shingles", "a", "b"]
-    first = cut_lineage(spark, sizes.drop("counts").where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
+    first = cut_lineage(spark, sizes.drop("counts", "coarse").where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     reps = choose_rows(spark, docs.select("doc_id", "text"), first.where("first is not null").select(F.col("first").alias("doc_id")))
     blocks = cut_lineage(spark, shared_blocks(reps, n, percent))
     sets = sizes.join(first, F.col("doc_id") == F.col("first"), "left_semi")
@@ -239,12 +242,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
     links = cut_lineage(spark, linked_pairs(spark, docs, pairs, n, percent))
     components = connected_components(spark, links)
     for closest in (True, False):
-        rest = cut_lineage(spark, unsettled_pairs(blocks, sets, components, percent, closest))
+        rest = cut_lineage(spark, possible_pairs(unsettled_pairs(blocks, sets, components, percent, closest), sets, percent))
         if rest.isEmpty():
             break
         links = links.union(cut_lineage(spark, linked_pairs(spark, docs, rest, n, percent)))
         components = connected_components(spark, links)
-    return (sizes.drop("counts").join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
+    return (sizes.drop("counts", "coarse").join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
