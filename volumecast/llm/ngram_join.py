@@ -23,10 +23,10 @@ from volumecast.llm.storage import choose_rows, cut_lineage
 from volumecast.llm.words import Fingerprints, lower_ascii, mix, ragged, split_words, text_slices
 
 NGRAM, PERCENT = 5, 80
-#: Groups of columns whose counts of n-grams are kept for each document.
-GROUPS, COARSE_GROUPS = 256, 64
-#: Pairs that a task holds at once: places, and places with their counts.
-PAIRS_AT_ONCE, COUNTS_AT_ONCE = 1 << 18, 1 << 14
+#: Bits of the parity that goes with each member of a block; a whole document has as many or more.
+COARSE_BITS = 512
+#: Pairs that a task holds at once.
+PAIRS_AT_ONCE = 1 << 18
 
 
 def ngram_sets(data: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,24 +82,38 @@ def block_keys(grams: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndar
     return np.concatenate(texts), np.concatenate(keys).view(np.int64)
 
 
+def parities(grams: np.ndarray, at: np.ndarray, bits: np.ndarray) -> pa.Array:
+    """Whether the number of n-grams is odd, for each of `bits` groups of columns of a text;
+    `bits` are powers of two. An n-gram that only one of two sets has changes one bit, so
+    the sets differ in at least as many n-grams as their parities do in bits."""
+    size, begin = np.diff(at), np.cumsum(bits) - bits
+    cell = np.repeat(begin, size) + (grams & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=bits.sum()) & 1).astype(bool)
+    ends = (np.append(begin, bits.sum()) // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(odd, bitorder="little"))])
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two parities differ; the longer one is folded to the length of the other."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)))).sum())
+
+
 def _sizes(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, number of n-grams, two sums that tell sets apart, and the number of n-grams in
-    each group of columns (up to 255), for narrow groups and for coarse ones."""
+    """doc_id, number of n-grams, two sums that tell sets apart, and the parities of the set:
+    one with a bit or more for each n-gram, and a coarse one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches):
             grams, first = ngram_sets(data, at, n)
             sums = (np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])[first]).view(np.int64)
                     for x in (grams, mix(grams ^ np.uint64(55))))
-            cell = GROUPS * np.repeat(np.arange(len(first) - 1), np.diff(first)) + (grams % np.uint64(GROUPS)).astype(np.int64)
-            counts = np.bincount(cell, minlength=GROUPS * (len(first) - 1))
-            coarse = counts.reshape(-1, GROUPS // COARSE_GROUPS).sum(1)
-            counts, coarse = (pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(width), len(first) - 1, [None, pa.py_buffer(np.minimum(x, 255).astype(np.uint8))]).cast(pa.binary())
-                for x, width in ((counts, GROUPS), (coarse, COARSE_GROUPS)))
+            coarse = np.full(len(first) - 1, COARSE_BITS)
+            fine = 1 << np.ceil(np.log2(np.maximum(np.diff(first), COARSE_BITS))).astype(np.int64)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), *map(pa.array, sums),
-                                              counts, coarse], names=["doc_id", "n_shingles", "a", "b", "counts", "coarse"])
+                                              parities(grams, first, fine), parities(grams, first, coarse)],
+                                             names=["doc_id", "n_shingles", "a", "b", "parity", "coarse"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, counts binary, coarse binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, a long, b long, parity binary, coarse binary")
 
 
 def shared_blocks(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -137,28 +151,27 @@ def _with_pivot(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return doc, key, np.repeat(doc[first], np.diff(np.append(first, len(key))))
 
 
-def most_shared(n: np.ndarray, other_n: np.ndarray, counts: np.ndarray, other_counts: np.ndarray) -> np.ndarray:
-    """The most n-grams that sets can share: they differ in at least as many as their counts
-    in all groups of columns do."""
-    return (n + other_n - np.abs(counts.astype(np.int16) - other_counts).sum(-1)) // 2
-
-
-def _counts(column: pa.Array, groups: int = GROUPS) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, groups)
+def can_link(n: np.ndarray, other_n: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes that differ in at least `differ` n-grams can be similar enough."""
+    most = (n + other_n - differ) // 2
+    return 100 * most >= percent * (n + other_n - most)
 
 
 def possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that can link."""
+    """The pairs (a, b) that can link by their sizes and parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, other_n = (batch.column(c).to_numpy() for c in ("n", "other_n"))
-            most = most_shared(n, other_n, _counts(batch.column("counts")), _counts(batch.column("other_counts")))
-            yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (n + other_n - most)))
+            differ = np.array([differing_bits(x.as_py(), y.as_py()) for x, y in
+                               zip(batch.column("parity"), batch.column("other_parity"), strict=True)], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(can_link(n, other_n, differ, percent)))
 
-    sizes = sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "counts")
+    sets = sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), "parity")
+    numbers = sets.select("a", "n")
     low, high = F.least("n", "other_n"), F.greatest("n", "other_n")
-    return (pairs.join(sizes.toDF("b", "other_n", "other_counts"), "b").join(sizes, "a").where(low * 100 >= high * percent)
-            .select("a", "b", "n", "other_n", "counts", "other_counts").mapInArrow(run, "a long, b long"))
+    near = pairs.join(numbers.toDF("b", "other_n"), "b").join(numbers, "a").where(low * 100 >= high * percent)
+    return (near.join(sets.select(F.col("a").alias("b"), F.col("parity").alias("other_parity")), "b").join(sets.drop("n"), "a")
+            .select("a", "b", "n", "other_n", "parity", "other_parity").mapInArrow(run, "a long, b long"))
 
 
 def linked_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -196,7 +209,7 @@ def unsettled_pairs(blocks: DataFrame, sizes: DataFrame, components: DataFrame,
             return
         table = pa.Table.from_batches(rows).sort_by("key")
         key, doc, component, main, n = (table[c].to_numpy() for c in ("key", "doc", "component", "main", "n"))
-        counts = _counts(table["coarse"], COARSE_GROUPS)
+        parity = np.frombuffer(b"".join(table["coarse"].to_pylist()), np.uint64).reshape(-1, COARSE_BITS // 64)
         del table, rows
         first = np.searchsorted(key, key)
         size = np.searchsorted(key, key, "right") - first
@@ -210,11 +223,10 @@ def unsettled_pairs(blocks: DataFrame, sizes: DataFrame, components: DataFrame,
             fit = ((component[x] != component[y]) & ((component[y] == main[y]) | (x < y))
                    & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])))
             x, y = x[fit], y[fit]
-            most = np.concatenate([np.zeros(0, np.int64), *(most_shared(n[i], n[j], counts[i], counts[j]) for i, j in (
-                (x[at:at + COUNTS_AT_ONCE], y[at:at + COUNTS_AT_ONCE]) for at in range(0, len(x), COUNTS_AT_ONCE)))])
-            fit = np.flatnonzero(100 * most >= percent * (n[x] + n[y] - most))
+            differ = np.bitwise_count(parity[x] ^ parity[y]).sum(1, dtype=np.int64)
+            fit = np.flatnonzero(can_link(n[x], n[y], differ, percent))
             if closest and len(fit):
-                fit = fit[np.lexsort((-most[fit], x[fit]))]
+                fit = fit[np.lexsort((differ[fit] - n[x[fit]] - n[y[fit]], x[fit]))]
                 fit = fit[np.concatenate([[True], x[fit][1:] != x[fit][:-1]])]
             pairs = np.unique(np.stack([np.maximum(doc[x[fit]], doc[y[fit]]), np.minimum(doc[x[fit]], doc[y[fit]])]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -233,7 +245,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
     component without id."""
     sizes = cut_lineage(spark, _sizes(docs, n))
     same = ["n_shingles", "a", "b"]
-    first = cut_lineage(spark, sizes.drop("counts", "coarse").where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
+    first = cut_lineage(spark, sizes.drop("parity", "coarse").where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")))
     reps = choose_rows(spark, docs.select("doc_id", "text"), first.where("first is not null").select(F.col("first").alias("doc_id")))
     blocks = cut_lineage(spark, shared_blocks(reps, n, percent))
     sets = sizes.join(first, F.col("doc_id") == F.col("first"), "left_semi")
@@ -247,7 +259,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
             break
         links = links.union(cut_lineage(spark, linked_pairs(spark, docs, rest, n, percent)))
         components = connected_components(spark, links)
-    return (sizes.drop("counts", "coarse").join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
+    return (sizes.drop("parity", "coarse").join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
