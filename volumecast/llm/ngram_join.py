@@ -57,8 +57,9 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def block_keys(grams: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, key) for the blocks of each text. Blocks with a single n-gram or none are left
-    out where the spare blocks make up for them."""
+    """(text, key) for the blocks of each text. The smallest blocks, first of all those without
+    n-grams, are left out as far as the spare blocks make up for them. Of two linked texts,
+    the one that leaves out more still has a shared block left, and the other has it too."""
     sizes, differ, spare = size_classes(percent)
     n = np.diff(at)
     own = np.searchsorted(sizes, n)
@@ -73,9 +74,12 @@ def block_keys(grams: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndar
         cell = begin[row] + (mix(grams[place] ^ np.uint64(77)) % blocks[row].astype(np.uint64)).astype(np.int64)
         total = np.zeros(blocks.sum(), np.uint64)
         np.add.at(total, cell, mix(grams[place] ^ np.uint64(99)))
-        small = np.bincount(cell, minlength=len(total)) < 2
+        held = np.bincount(cell, minlength=len(total))
         row = np.repeat(np.arange(len(use)), blocks)
-        keep = ~small | (np.bincount(row, small, len(use)) > spare[level[use]])[row]
+        least = np.zeros(len(use), np.int64)
+        for size in (1, 2, 3):
+            least[np.bincount(row, held < size, len(use)) <= spare[level[use]]] = size
+        keep = held >= least[row]
         name = (level[use][row].astype(np.uint64) << np.uint64(48)) + (np.arange(len(total)) - begin[row]).astype(np.uint64)
         texts.append(use[row[keep]])
         keys.append(mix(total + mix(name))[keep])
@@ -195,13 +199,14 @@ def unsettled_pairs(blocks: DataFrame, sizes: DataFrame, components: DataFrame,
     """Pairs (a, b) that share a block, lie in different components and can link: each
     document outside the block's largest component is held against those of other ones, and
     only pairs within the bounds leave the task; with `closest`, one for each document and
-    block at most."""
+    block at most. Of blocks with the same documents, one is enough."""
     members = (blocks.select("key", "doc").union(blocks.select("key", F.col("pivot").alias("doc"))).distinct()
                .join(components.select(F.col("node").alias("doc"), "component"), "doc", "left")
                .withColumn("component", F.coalesce("component", "doc")))
-    mixed = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-             .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"))
-             .where("parts > 1 and n > 2").select("key", "main"))
+    mixed = (members.groupBy("key", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc")).alias("docs")).groupBy("key")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("n"),
+                  F.bit_xor("docs").alias("docs"))
+             .where("parts > 1 and n > 2").groupBy("docs", "n").agg(F.min(F.struct("key", "main")).alias("block")).select("block.*"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [batch for batch in batches if batch.num_rows]
