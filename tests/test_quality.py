@@ -13,25 +13,39 @@ from volumecast.sources.tables import read_table
 T = dt.datetime
 
 
-def test_merge_twice_is_a_no_op(spark, data_root, scratch):
+def counts(rows):
+    return {(r.series, r.day): r.y for r in rows.collect()}
+
+
+def test_merging_the_same_rows_later_changes_nothing(spark, data_root, scratch):
     t = read_table(spark, f"{data_root}/odd", "ticket_export")
-    cutoff = F.lit(T(2023, 6, 1)).cast("timestamp_ntz")
+    before = t.where(F.col("loaded_at") < F.lit(T(2023, 6, 1)).cast("timestamp_ntz"))
+    store = FileRollup(spark, scratch + "/merge")
+    built = counts(store.build(before))
+    first = store.merge(t, T(2023, 6, 1), scratch + "/r1")
+    whole = counts(rollup.daily_counts_by_series(t))
+    assert counts(first) == whole
+    assert {(r.series, r.day) for r in first.collect() if r.changed} == {k for k, y in whole.items() if built.get(k) != y}
+    for since, report in ((T(2023, 6, 1), "/r2"), (T(2020, 1, 1), "/r3")):  # the same files, then all files
+        again = store.merge(t, since, scratch + report)
+        assert counts(again) == whole
+        assert not again.where("changed").count()
+    assert counts(store.build(before)) == built  # a build starts afresh
+
+
+def test_file_arriving_in_two_parts_counts_once(spark, scratch):
+    # Made-up tickets: one file loaded on two days, and another file.
+    rows = [(1, "Billing", T(2023, 5, 1, 9), "may.csv", T(2023, 6, 1)), (2, "Billing", T(2023, 5, 1, 10), "may.csv", T(2023, 6, 2)),
+            (3, None, None, "april.csv", T(2023, 5, 1)), (None, "Billing", T(2023, 5, 3), "may.csv", T(2023, 6, 2))]
+    t = spark.createDataFrame(rows, "ticket_id long, ticket_group string, created_time timestamp_ntz, "
+                                    "source_file string, loaded_at timestamp_ntz")
     store = FileRollup(spark, scratch + "/merge")
-    store.build(t.where(F.col("loaded_at") < cutoff))
-    first = {(r.series, r.day): (r.y, r.changed) for r in
-             store.merge(t.where(F.col("loaded_at") >= cutoff), "june", scratch + "/r1").collect()}
-    whole = {(r.series, r.day): r.y for r in rollup.daily_counts_by_series(t).collect()}
-    assert {k: v[0] for k, v in first.items()} == whole
-    assert any(v[1] for v in first.values()) and not all(v[1] for v in first.values())
-    second = {(r.series, r.day): (r.y, r.changed) for r in
-              store.merge(t.where(F.col("loaded_at") >= cutoff), "june", scratch + "/r2").collect()}
-    assert {k: v[0] for k, v in second.items()} == whole
-    assert not any(v[1] for v in second.values())
-    try:
-        store.build(t)
-        raise AssertionError("a second build must be refused")
-    except ValueError:
-        pass
+    store.build(t.where("loaded_at < timestamp_ntz'2023-06-01'"))
+    part = store.merge(t.where("loaded_at < timestamp_ntz'2023-06-02'"), T(2023, 6, 1), scratch + "/r1")
+    assert counts(part) == {("Other", None): 1, ("Other", dt.date(2023, 5, 1)): 1}
+    full = store.merge(t, T(2023, 6, 2), scratch + "/r2")
+    assert counts(full) == {("Other", None): 1, ("Other", dt.date(2023, 5, 1)): 2, ("Other", dt.date(2023, 5, 3)): 0}
+    assert {r.day for r in full.where("changed").collect()} == {dt.date(2023, 5, 1), dt.date(2023, 5, 3)}
 
 
 def test_approx_distinct_within_tolerance(spark, data_root):

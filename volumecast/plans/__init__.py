@@ -22,7 +22,7 @@ def jobs() -> dict[str, Callable]:
                       "forecast_feature_importance", "top_two_features", "forecast_backtest_metrics",
                       "series_metrics_lookup", "holiday_feature_gain", "single_series_backtest_metrics",
                       "single_series_feature_importance", "model_catalog_listing", "interval_calibration",
-                      "queue_share_forecast"],
+                      "queue_share_forecast", "agent_load_forecast"],
         anomalies: ["fit_anomaly_detector", "queue_anomaly_detection", "other_queue_anomalies",
                     "anomaly_counts_by_queue", "anomaly_overlay", "anomaly_feature_importance",
                     "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay"],

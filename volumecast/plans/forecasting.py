@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volumecast.functions.columns import midnight_of, round_to_long
+from volumecast.functions.columns import day_of, midnight_of, queue_bucket, round_to_long
 from volumecast.operators import forecast as fc
 from volumecast.operators.reports import forecast_timeline
 from volumecast.plans.rollups import model_frames
@@ -353,3 +353,15 @@ def queue_share_forecast(spark: SparkSession, tables_dir: str, settings: Setting
                           F.when(F.col("queue_sum") != 0, F.col("forecast") / F.col("queue_sum")).alias("share"),
                           "queue_sum", "total_forecast",
                           (F.col("queue_sum") - F.col("total_forecast")).alias("gap")))
+
+
+def agent_load_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Forecast of daily tickets for each queue and assigned agent, to plan staffing below
+    the queue level. Unassigned tickets count as an agent of their own (NULL)."""
+    s = settings
+    keys = ["queue", "agent"]
+    daily = (TicketWorkspace(spark, tables_dir, s).tickets()
+             .select(queue_bucket("ticket_group", s.named_queues, s.other_queue).alias("queue"), "agent",
+                     day_of("created_time").alias("day"), "ticket_id")
+             .groupBy(*keys, "day").agg(F.count("ticket_id").alias("y")))
+    return fc.forecast_horizon(fc.fit_daily(daily, keys, s.as_of), keys, s.horizon, s.horizon_level)

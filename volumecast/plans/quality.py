@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, queue_bucket
@@ -38,60 +39,64 @@ def duplicate_ticket_impact(spark: SparkSession, tables_dir: str, settings: Sett
 
 # ------------------------------------------------------------------ rollup merge
 
+ROLLUP_SCHEMA = "series string, day date, y bigint"
+FILE_COUNTS_SCHEMA = "source_file string, series string, day date, y bigint, revision string"
+
 class FileRollup:
-    """A per-queue daily rollup kept as per-file contributions.
-
-    Each merge batch stores every export file's counts per (series, day) under
-    a key of its own, the batch label and the file. Merging the same batch
-    again supersedes those keys, so it changes nothing; a file whose rows
-    arrive in two batches keeps both parts. The rollup is the sum of the
-    current contributions, and a new version of the stored rollup table is
-    written after each merge.
+    """A per-queue daily rollup kept as the counts of each export file.
+
+    A merge takes the files that brought new rows, counts all of their rows loaded so
+    far and stores these counts as the files' newest revision. Only the newest revision
+    of a file counts, so merging the same rows again, at any time, changes nothing, and a
+    file that arrives in parts is counted once. The stored rollup is written from the
+    counts; tickets of other files are not counted again.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
         self.spark, self.root, self.settings = spark, root.rstrip("/"), settings
-
-    @property
-    def contributions_path(self) -> str:
-        return f"{self.root}/contributions"
+        self._base = VersionedTable(spark, f"{self.root}/base")
+        self._merged = VersionedTable(spark, f"{self.root}/merged")
 
     @property
     def rollup_path(self) -> str:
         return f"{self.root}/rollup"
 
-    def _contributions(self, tickets: DataFrame, batch: str) -> DataFrame:
+    def _counts(self, tickets: DataFrame) -> DataFrame:
         s = self.settings
         return (tickets.select("source_file",
                                queue_bucket("ticket_group", s.named_queues, s.other_queue).alias("series"),
                                day_of("created_time").alias("day"), "ticket_id")
                        .groupBy("source_file", "series", "day")
                        .agg(F.count("ticket_id").alias("y"))
-                       .withColumn("merge_batch", F.lit(batch))
-                       .withColumn("file_key", F.concat(F.lit("f"), F.substring(F.sha2("source_file", 256), 1, 20))))
-
-    def _store(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.contributions_path, ["merge_batch", "file_key"], cluster=True)
+                       .withColumn("revision", F.lit(new_version())))
 
     def rollup(self) -> DataFrame:
-        c = self._store().read()
-        return c.groupBy("series", "day").agg(F.sum("y").cast("long").alias("y"))
-
-    def build(self, tickets: DataFrame, batch: str = "initial") -> DataFrame:
-        """Start the store from ``tickets``: their contributions and the first
-        version of the rollup. The store's folder must not hold one yet; later
-        files are added with ``merge``."""
-        if self._store().versions():
-            raise ValueError(f"a rollup store already exists at {self.root}; merge into it")
-        self._store().write(self._contributions(tickets, batch))
+        """Counts per queue and day, from the newest revision of each file since the last build."""
+        base = self._base.latest()
+        if base is None:
+            raise FileNotFoundError(f"no rollup was built at {self.root}")
+        built = base.rsplit("=", 1)[1]
+        later = [v for v in self._merged.versions() if v.rsplit("=", 1)[1] > built]
+        counts = self.spark.read.schema(FILE_COUNTS_SCHEMA).parquet(base, *later)
+        newest = F.max("revision").over(Window.partitionBy("source_file"))
+        return (counts.withColumn("newest", newest).where("revision = newest")
+                .groupBy("series", "day").agg(F.sum("y").cast("long").alias("y")))
+
+    def build(self, tickets: DataFrame) -> DataFrame:
+        """Start the rollup afresh from ``tickets``; earlier merges no longer count."""
+        self._base.write(self._counts(tickets))
         return save_table(self.rollup(), self.rollup_path)
 
-    def merge(self, tickets: DataFrame, batch: str, report_path: str) -> DataFrame:
-        """Merge the files in ``tickets``; return the merged rollup with a ``changed``
-        flag (new pair or different count) and rewrite the stored rollup."""
-        before = read_stored(self.spark, self.rollup_path).select(
+    def merge(self, tickets: DataFrame, since: datetime, report_path: str) -> DataFrame:
+        """Merge the files with rows loaded at ``since`` or later. ``tickets`` holds all
+        rows of these files, earlier ones too. Returns the merged rollup with a ``changed``
+        flag (new pair or different count) and updates the stored rollup."""
+        before = read_stored(self.spark, self.rollup_path, ROLLUP_SCHEMA).select(
             "series", "day", F.col("y").alias("_before"))
-        self._store().write(self._contributions(tickets, batch))
+        new = (tickets.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+               .select(F.col("source_file").alias("_file")).distinct())
+        self._merged.write(self._counts(
+            tickets.join(new, F.col("source_file").eqNullSafe(F.col("_file")), "left_semi")))
         after = self.rollup()
         cond = after["series"].eqNullSafe(before["series"]) & after["day"].eqNullSafe(before["day"])
         report = (after.join(before, cond, "left")
@@ -103,14 +108,11 @@ class FileRollup:
 
 
 def merge_export_into_rollup(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the per-queue rollup from files loaded before the cutoff, merge the files
+    """Build the per-queue rollup from rows loaded before the cutoff, merge the files
     loaded since, and report which queue-days changed."""
     s = settings
     ws = TicketWorkspace(spark, tables_dir, s)
     t = ws.tickets()
-    cutoff = F.lit(s.merge_cutoff).cast("timestamp_ntz")
-    # Each run of this job starts its own store, then merges into it.
-    store = FileRollup(spark, ws.path("merge", new_version()), s)
-    store.build(t.where(F.col("loaded_at") < cutoff))
-    label = f"loaded-from-{s.merge_cutoff:%Y%m%dT%H%M%S}"
-    return store.merge(t.where(F.col("loaded_at") >= cutoff), label, ws.path("results", "merge_report"))
+    store = FileRollup(spark, ws.path("merge", "queue_daily"), s)
+    store.build(t.where(F.col("loaded_at") < F.lit(s.merge_cutoff).cast("timestamp_ntz")))
+    return store.merge(t, s.merge_cutoff, ws.path("results", "merge_report"))

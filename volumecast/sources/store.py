@@ -122,6 +122,10 @@ class ModelCatalog:
         dest = self._table(report).write(named)
         return self.spark.read.schema(named.schema).parquet(dest).drop("name")
 
+    def report(self, name: str, report: str) -> DataFrame:
+        """The rows last stored with ``save_report`` for this model."""
+        return self._table(report).read(where={"name": name}).drop("name")
+
     def listing(self) -> DataFrame:
         """One row per saved model: kind, series fitted, training rows after gap
         filling, and the training range over its series."""

@@ -9,8 +9,8 @@ as they were. A retried write simply adds a newer version.
 
 Finding versions is a listing of the table's files (or, for tables that can
 hold very many files, one small job over that listing) plus a check of the
-markers; old versions stay on storage until an operator's retention policy
-removes them.
+markers. Old versions stay on storage: in a keyed table one can hold the only copy
+of a key, so none may be deleted by age.
 """
 
 from __future__ import annotations
