@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from volumecast.plans import forecasting, rollups
+from volumecast.plans import forecasting, monthly, rollups
 from volumecast.sources.store import ModelCatalog
 from volumecast.sources.tables import read_table
 
@@ -59,3 +59,24 @@ def test_agent_forecast_is_least_squares(spark, data_root):
         assert got[key][end + dt.timedelta(days=1)] == pytest.approx((at @ beta, at @ beta - half, at @ beta + half), abs=1e-6)
         checked += 1
     assert checked > 10
+
+
+def test_saved_reports_equal_the_jobs_own(spark, data_root):
+    tables, names = f"{data_root}/sf0.001", monthly.DEFAULTS.model_names
+    monthly.saved_reports_lookup(spark, tables)
+    rows = monthly.saved_reports_lookup(spark, tables).collect()
+    got = {(r.name, r.report, r.series, r.item): r.value for r in rows}
+    assert len(got) == len(rows)  # storing again replaces
+    want: dict = {}
+    for r in forecasting.single_series_feature_importance(spark, tables).collect():
+        want[names[r.model], "importance", None, r.feature] = r.score
+    for r in forecasting.single_series_backtest_metrics(spark, tables).collect():
+        want[names[r.model], "metrics", None, r.metric] = r.value
+    for name in (names["queue_holiday"], names["anomaly"]):
+        for r in forecasting.forecast_feature_importance(spark, tables).collect():
+            want[name, "importance", r.series, r.feature] = r.score
+        for r in forecasting.forecast_backtest_metrics(spark, tables).collect():
+            want[name, "metrics", r.series, r.metric] = r.value
+    for r in forecasting.next_30_day_totals(spark, tables).collect():
+        want[names["queue"], "totals", r.series, "next_month_tickets"] = r.next_month_tickets
+    assert got == pytest.approx(want)

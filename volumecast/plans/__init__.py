@@ -28,7 +28,7 @@ def jobs() -> dict[str, Callable]:
                     "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay"],
         monthly: ["monthly_retrain", "latest_run_rows", "next_month_totals", "next_month_totals_per_model",
                   "forecast_log_accuracy", "run_total_vs_actual", "monthly_backfill_replay",
-                  "prediction_log_runs", "forecast_revision_drift"],
+                  "prediction_log_runs", "forecast_revision_drift", "saved_reports_lookup"],
         quality: ["export_rejects", "export_file_summary", "late_arrival_restatements",
                   "duplicate_ticket_impact", "merge_export_into_rollup"],
     }

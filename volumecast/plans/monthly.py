@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from volumecast.functions.calendar import month_starts
 from volumecast.operators import forecast as fc
 from volumecast.operators import reports as rp
-from volumecast.plans.forecasting import KEYS, fit_queue_all_history
+from volumecast.plans.forecasting import KEYS, fit_queue_all_history, fit_queue_holiday, fit_single, report_model
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
 from volumecast.sources.store import append_prediction_log, read_prediction_log
@@ -47,11 +47,40 @@ def extract_predictions(spark: SparkSession, model: DataFrame, log_path: str, ru
 
 
 def run_monthly_cycle(ws: TicketWorkspace, log_path: str, run_ts: datetime | None = None) -> DataFrame:
-    """Retrain, forecast, log and total: the scheduled run. Safe to retry."""
+    """Retrain, forecast, log and total: the scheduled run. Safe to retry. The totals are
+    stored with the model, for whatever sends the report."""
     s = ws.settings
     model = fit_queue_all_history(ws, save=True)
-    return extract_predictions(ws.spark, model, log_path, run_ts or s.run_ts, s.production_model,
-                               s, scope="model")
+    totals = extract_predictions(ws.spark, model, log_path, run_ts or s.run_ts, s.production_model,
+                                 s, scope="model")
+    return ws.catalog().save_report(s.model_names["queue"], "totals", totals).orderBy("series")
+
+
+def stored_reports(ws: TicketWorkspace) -> DataFrame:
+    """All reports stored with models, one row per (name, report, series, item). Reads
+    neither tickets nor models; the single-series models have no series."""
+    cat = ws.catalog()
+    series = F.when(F.col("series") != ws.settings.single_series, F.col("series")).alias("series")
+    importance = cat.reports("importance").select(
+        "name", F.lit("importance").alias("report"), series, F.col("feature").alias("item"), F.col("score").alias("value"))
+    metrics = cat.reports("metrics").select("name", F.lit("metrics").alias("report"), series, F.col("metric").alias("item"), "value")
+    totals = cat.reports("totals").select(
+        "name", F.lit("totals").alias("report"), "series", F.lit("next_month_tickets").alias("item"),
+        F.col("next_month_tickets").cast("double").alias("value"))
+    return importance.unionByName(metrics).unionByName(totals)
+
+
+def saved_reports_lookup(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the training and monthly jobs, then read back what they stored with each model:
+    feature importance, accuracy metrics and next month's totals."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    for name, with_holiday, end in (("simple", False, s.train_end), ("holiday", True, s.cal_train_end)):
+        report_model(ws, s.model_names[name], *fit_single(ws, with_holiday), end, with_holiday)
+    for name, kind in (("queue_holiday", "forecast"), ("anomaly", "anomaly")):
+        report_model(ws, s.model_names[name], *fit_queue_holiday(ws, name, kind), s.cal_train_end, True)
+    run_monthly_cycle(ws, ws.path("prediction_log"))
+    return stored_reports(ws)
 
 
 def latest_run_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -122,6 +122,10 @@ class ModelCatalog:
         dest = self._table(report).write(named)
         return self.spark.read.schema(named.schema).parquet(dest).drop("name")
 
+    def reports(self, report: str) -> DataFrame:
+        """The rows last stored for each model, with its ``name``."""
+        return self._table(report).read()
+
     def report(self, name: str, report: str) -> DataFrame:
         """The rows last stored with ``save_report`` for this model."""
         return self._table(report).read(where={"name": name}).drop("name")
