@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from volumecast.plans import forecasting, monthly, rollups
+from volumecast.plans.workspace import TicketWorkspace
 from volumecast.sources.store import ModelCatalog
 from volumecast.sources.tables import read_table
 
@@ -19,7 +20,7 @@ def test_frames_are_read_in_another_session(spark, data_root):
     later.conf.set("spark.volumecast.workspace", spark.conf.get("spark.volumecast.workspace"))
     assert len(rows) == 10
     for name, n in rows.items():
-        assert rollups.published_frame(later, tables, name).count() == n
+        assert TicketWorkspace(later, tables).saved(f"frames/{name}").count() == n
 
 
 def test_report_is_read_back_by_model_name(spark, scratch):

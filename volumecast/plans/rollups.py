@@ -10,7 +10,6 @@ from volumecast.operators import frames as fr
 from volumecast.operators import rollup
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
-from volumecast.sources.store import read_stored
 
 
 def build_daily_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,7 +107,7 @@ def model_frames(ws: TicketWorkspace) -> dict[str, DataFrame]:
 
 
 def publish_model_frames(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store each frame under its name for later jobs (see ``published_frame``) and return
+    """Store each frame under its name for later jobs (see ``TicketWorkspace.saved``) and return
     all ten in one long table (frame, series, ts, y, is_holiday)."""
     ws = TicketWorkspace(spark, tables_dir, settings)
     for name, df in model_frames(ws).items():
@@ -116,11 +115,6 @@ def publish_model_frames(spark: SparkSession, tables_dir: str, settings: Setting
     return fr.frames_long(ws.daily(), ws.queue_daily(), frame_specs(settings), settings.holidays)
 
 
-def published_frame(spark: SparkSession, tables_dir: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The frame that ``publish_model_frames`` last stored under ``name``, in any session."""
-    return read_stored(spark, TicketWorkspace(spark, tables_dir, settings).path("results", "frames", name))
-
-
 def holiday_day_counts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Holiday days in the holiday training and testing frames, as a check of the flag."""
     ws = TicketWorkspace(spark, tables_dir, settings)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, queue_bucket
 from volumecast.plans.settings import DEFAULTS, Settings
-from volumecast.sources.store import ModelCatalog, save_table
+from volumecast.sources.store import ModelCatalog, read_stored, save_table
 from volumecast.sources.tables import read_table, table_path, workspace
 from volumecast.sources.versioned import VersionedTable
 
@@ -58,6 +58,11 @@ class TicketWorkspace:
         """Replace the stored result table ``name`` and return its stored rows."""
         return save_table(df, self.path("results", name))
 
+    def saved(self, name: str) -> DataFrame:
+        """The result table last stored under ``name``, by this or an earlier session;
+        model frames are named ``frames/<frame>``."""
+        return read_stored(self.spark, self.path("results", name))
+
     def catalog(self) -> ModelCatalog:
         return ModelCatalog(self.spark, self.path("models"))
 
