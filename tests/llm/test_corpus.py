@@ -1,6 +1,7 @@
 """The corpus operators against brute-force versions, on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -136,6 +137,19 @@ def test_benchmark_passages_are_found_with_a_replaced_word(spark, empty):
     assert decontamination.find_leaks(empty, benchmark).isEmpty()
 
 
+def test_benchmark_passages_are_found_wherever_words_are_replaced(spark):
+    """Made-up items of 15 words with any two replaced, and of 16 with any four, also where
+    the document begins or ends with the passage."""
+    for size, replaced in ((15, 2), (16, 4)):
+        item = [f"q{i}" for i in range(size)]
+        cases = list(itertools.combinations(range(size), replaced))
+        rows = [(k, " ".join(["before"] * (k % 3) + ["x" if i in case else w for i, w in enumerate(item)] + ["after"] * (k % 2)))
+                for k, case in enumerate(cases)]
+        benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+        found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+        assert {(r.doc_id, r.n_words) for r in found} == {(k, size - replaced) for k in range(len(cases))}
+
+
 def test_licences_are_named_and_quoted(spark):
     rows = [(1, "Foo. Released under the MIT License."), (2, "the Apache license, and the mit-license"), (3, None), (4, "the the license mit")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

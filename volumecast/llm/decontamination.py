@@ -2,18 +2,19 @@
 
 Spaced seeds hash a few words at fixed offsets and ignore those between, so that a replaced
 word spoils only the seeds that look at it. Documents and benchmark items meet on equal
-hashes. All hits that align a document with an item in the same way are then put together:
-every word that one of their seeds looked at is known to agree."""
+hashes. Each hit aligns a document with an item; all words of the item are then compared with
+those of the document at that alignment."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volumecast.llm.storage import choose_rows
+from volumecast.llm.storage import choose_rows, cut_lineage
 
-#: Word offsets that each seed looks at.
-MASKS = ((0, 1, 3, 6, 7, 9), (0, 2, 3, 4, 7, 10))
+#: Word offsets that each seed looks at. In a passage of 11 to 18 words, one seed at least
+#: stays whole however words are replaced, as long as enough of them agree.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 2, 3, 8), (0, 4, 7, 9, 10), (0, 1, 2, 3, 4))
 SPAN = 1 + max(map(max, MASKS))
 #: A passage has this many agreeing words, or this share of a shorter item, and its words
 #: agree in this share from the first to the last.
@@ -30,33 +31,48 @@ def text_words(text: str) -> Column:
 
 
 def seeds(texts: DataFrame, key: str) -> DataFrame:
-    """(key, size, place, mask, seed): the hash of the words that a mask looks at, for each
-    place in the array `words` where the mask fits."""
-    hashes = [F.xxhash64(F.lit(number), *(F.get("words", F.col("place") + offset) for offset in mask))
-              for number, mask in enumerate(MASKS)]
-    return (texts.where(F.size("words") >= SPAN)
-            .select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - SPAN)).alias("place"))
-            .select(key, F.size("words").alias("size"), "place", F.posexplode(F.array(*hashes)).alias("mask", "seed")))
+    """(key, size, place, seed): the hash of the words that a mask looks at, for each place in
+    the array `words` where the mask fits."""
+    offsets = F.array(*(F.array(*map(F.lit, mask)) for mask in MASKS))
+    looked_at = [F.get("words", F.col("place") + F.get("offsets", F.lit(i))) for i in range(len(MASKS[0]))]
+    return (texts.select(key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
+            .select(key, "words", "place", F.posexplode(offsets).alias("mask", "offsets"))
+            .where(F.col("place") + F.get("offsets", F.lit(len(MASKS[0]) - 1)) < F.size("words"))
+            .select(key, F.size("words").alias("size"), "place", F.xxhash64("mask", *looked_at).alias("seed")))
+
+
+def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, size, shift, same) for each way to lay an item of `size` words over a
+    document, `shift` words from its start, so that a seed agrees: the places in the item of
+    all words that agree."""
+    spark = docs.sparkSession
+    items = (benchmark.select("item_id", text_words("text").alias("words")).where(F.size("words") >= SPAN)
+             .withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"]))
+    item_seeds = seeds(items, "item").withColumnRenamed("place", "item_place")
+    size = "broadcast" if item_seeds.count() <= MAX_BROADCAST_SEEDS else "merge"
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), text_words("text").alias("words"))
+    hits = cut_lineage(spark, seeds(texts, "doc").drop("size").join(item_seeds.hint(size), "seed")
+                       .select("doc", "item", "size", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    passages = (choose_rows(spark, texts, hits.select("doc")).join(hits, "doc")
+                .select("doc_id", "item", "size", "shift",
+                        F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("size")).alias("passage")))
+    # A passage that begins before the document lacks its first words.
+    place_in_passage = F.least("shift", F.lit(0))
+    same = F.filter(F.sequence(F.lit(0), F.col("size") - 1),
+                    lambda i: F.get("passage", i + place_in_passage) == F.get("words", i))
+    return passages.join(items.hint(size), "item").select("doc_id", "item_id", "size", "shift", same.alias("same"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_words, start) for each document and benchmark item that share a
     passage: the number of agreeing words and the place of the first in the document.
 
-    Texts and items with fewer words than a seed spans match nothing."""
-    items = benchmark.select("item_id", text_words("text").alias("words")).dropDuplicates(["item_id", "words"])
-    items = seeds(items, "item_id").select("seed", "item_id", "mask", "size", F.col("place").alias("item_place"))
-    items = items.hint("broadcast" if items.count() <= MAX_BROADCAST_SEEDS else "merge")
-    docs = seeds(docs.select("doc_id", text_words("text").alias("words")), "doc_id").select("doc_id", "place", "seed")
-    offsets = F.get(F.array(*(F.array(*map(F.lit, mask)) for mask in MASKS)), "mask")
-    aligned = (docs.join(items, "seed")
-               .select("doc_id", "item_id", "size", (F.col("place") - F.col("item_place")).alias("shift"), "item_place",
-                       F.explode(offsets).alias("offset"))
-               .groupBy("doc_id", "item_id", "size", "shift")
-               .agg(F.count_distinct(F.col("item_place") + F.col("offset")).alias("n_words"),
-                    F.min("item_place").alias("first"), F.max(F.col("item_place") + F.col("offset")).alias("last")))
-    return (aligned.where((F.col("n_words") >= F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE)))
-                          & (F.col("n_words") >= MIN_SHARE * (F.col("last") - F.col("first") + 1)))
+    Items with fewer words than a seed spans match nothing."""
+    first, last = F.array_min("same"), F.array_max("same")
+    found = alignments(docs, benchmark).select("doc_id", "item_id", "size", "shift", F.size("same").alias("n_words"),
+                                               first.alias("first"), last.alias("last"))
+    return (found.where((F.col("n_words") >= F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE)))
+                        & (F.col("n_words") >= MIN_SHARE * (F.col("last") - F.col("first") + 1)))
             .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min(F.col("first") + F.col("shift")).alias("start")))
 
 
