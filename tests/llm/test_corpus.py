@@ -150,6 +150,17 @@ def test_benchmark_passages_are_found_wherever_words_are_replaced(spark):
         assert {(r.doc_id, r.n_words) for r in found} == {(k, size - replaced) for k in range(len(cases))}
 
 
+def test_benchmark_passages_are_found_whatever_lies_between(spark):
+    """Made-up passages: two copied stretches far apart, one with other words that agree
+    around it, and words that agree too rarely."""
+    item = [f"q{i}" for i in range(60)]
+    keep = [{*range(20), *range(40, 60)}, {0, 3, *range(20, 34), 50}, {*range(0, 60, 2), 1, 3, 5}]
+    rows = [(k, " ".join(["before", *(w if i in places else "x" for i, w in enumerate(item))])) for k, places in enumerate(keep)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.n_words, r.start) for r in found} == {(0, 20, 1), (1, 14, 21)}
+
+
 def test_licences_are_named_and_quoted(spark):
     rows = [(1, "Foo. Released under the MIT License."), (2, "the Apache license, and the mit-license"), (3, None), (4, "the the license mit")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

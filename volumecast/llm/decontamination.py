@@ -17,7 +17,7 @@ from volumecast.llm.storage import choose_rows, cut_lineage
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 2, 3, 8), (0, 4, 7, 9, 10), (0, 1, 2, 3, 4))
 SPAN = 1 + max(map(max, MASKS))
 #: A passage has this many agreeing words, or this share of a shorter item, and its words
-#: agree in this share from the first to the last.
+#: agree in this share from the first to the last. Words around it do not count against it.
 MIN_WORDS, MIN_SHARE = 13, 0.75
 #: Benchmarks of up to this many seeds are sent to all executors, larger ones are joined by
 #: a shuffle.
@@ -63,17 +63,34 @@ def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return passages.join(items.hint(size), "item").select("doc_id", "item_id", "size", "shift", same.alias("same"))
 
 
+def longest_passage(same: str, least: Column) -> Column:
+    """(n_words, before) of the stretch with the most agreeing words, of those with at least
+    `least` that are dense enough: their number, and the place of the first, negated. Null
+    where there is none."""
+    numbers = F.sequence(F.lit(0), F.size(same) - 1)
+
+    def passage(first: Column) -> Column:
+        def dense(last: Column) -> Column:
+            n_words = last - first + 1
+            return (n_words >= least) & (n_words >= MIN_SHARE * (F.get(same, last) - F.get(same, first) + 1))
+
+        return F.struct((F.array_max(F.filter(numbers, dense)) - first + 1).alias("n_words"), (-F.get(same, first)).alias("before"))
+
+    # The longest stretch never begins right after another word that agrees.
+    begins = F.filter(numbers, lambda k: (k == 0) | (F.get(same, k - 1) < F.get(same, k) - 1))
+    return F.array_max(F.filter(F.transform(begins, passage), lambda p: p["n_words"].isNotNull()))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_words, start) for each document and benchmark item that share a
     passage: the number of agreeing words and the place of the first in the document.
 
     Items with fewer words than a seed spans match nothing."""
-    first, last = F.array_min("same"), F.array_max("same")
-    found = alignments(docs, benchmark).select("doc_id", "item_id", "size", "shift", F.size("same").alias("n_words"),
-                                               first.alias("first"), last.alias("last"))
-    return (found.where((F.col("n_words") >= F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE)))
-                        & (F.col("n_words") >= MIN_SHARE * (F.col("last") - F.col("first") + 1)))
-            .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.min(F.col("first") + F.col("shift")).alias("start")))
+    least = F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE))
+    return (alignments(docs, benchmark).where(F.size("same") >= least)
+            .select("doc_id", "item_id", "shift", longest_passage("same", least).alias("passage")).where("passage is not null")
+            .groupBy("doc_id", "item_id")
+            .agg(F.max("passage.n_words").alias("n_words"), F.min(F.col("shift") - F.col("passage.before")).alias("start")))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
