@@ -161,6 +161,14 @@ def test_benchmark_passages_are_found_whatever_lies_between(spark):
     assert {(r.doc_id, r.n_words, r.start) for r in found} == {(0, 20, 1), (1, 14, 21)}
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    """Made-up questions of four and ten words."""
+    rows = [(1, "so who wrote this book then"), (2, "who wrote that book"), (3, "A b c d e f g h i j"), (4, "a b c d e f g h i"), (5, "")]
+    benchmark = spark.createDataFrame([(7, "Who wrote this book"), (8, "a b c d e f g h i j"), (9, " ")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.n_words, r.start) for r in found} == {(1, 7, 4, 1), (3, 8, 10, 0)}
+
+
 def test_licences_are_named_and_quoted(spark):
     rows = [(1, "Foo. Released under the MIT License."), (2, "the Apache license, and the mit-license"), (3, None), (4, "the the license mit")]
     found = {r.doc_id: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

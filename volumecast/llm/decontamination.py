@@ -3,7 +3,7 @@
 Spaced seeds hash a few words at fixed offsets and ignore those between, so that a replaced
 word spoils only the seeds that look at it. Documents and benchmark items meet on equal
 hashes. Each hit aligns a document with an item; all words of the item are then compared with
-those of the document at that alignment."""
+those of the document at that alignment. Items too short for a seed are found as a whole."""
 
 from __future__ import annotations
 
@@ -41,17 +41,30 @@ def seeds(texts: DataFrame, key: str) -> DataFrame:
             .select(key, F.size("words").alias("size"), "place", F.xxhash64("mask", *looked_at).alias("seed")))
 
 
+def windows(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
+    """(key, place, seed): the hash of all words of each stretch of these sizes."""
+    return (texts.select(key, "words", F.explode(F.array(*map(F.lit, sizes))).alias("size")).where(F.size("words") >= F.col("size"))
+            .select(key, "words", "size", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("place"))
+            .select(key, "place", F.xxhash64("size", F.slice("words", F.col("place") + 1, F.col("size"))).alias("seed")))
+
+
 def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, size, shift, same) for each way to lay an item of `size` words over a
-    document, `shift` words from its start, so that a seed agrees: the places in the item of
-    all words that agree."""
+    document, `shift` words from its start, so that a seed agrees, or all words of an item
+    too short for one: the places in the item of all words that agree."""
     spark = docs.sparkSession
-    items = (benchmark.select("item_id", text_words("text").alias("words")).where(F.size("words") >= SPAN)
+    items = (benchmark.select("item_id", text_words("text").alias("words")).where("words != array('')")
              .withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"]))
-    item_seeds = seeds(items, "item").withColumnRenamed("place", "item_place")
+    short = items.where(F.size("words") < SPAN).select("item", F.size("words").alias("size"), F.lit(0).alias("place"), "words")
+    item_seeds = (seeds(items.where(F.size("words") >= SPAN), "item")
+                  .union(short.withColumn("words", F.xxhash64("size", "words"))).withColumnRenamed("place", "item_place"))
     size = "broadcast" if item_seeds.count() <= MAX_BROADCAST_SEEDS else "merge"
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), text_words("text").alias("words"))
-    hits = cut_lineage(spark, seeds(texts, "doc").drop("size").join(item_seeds.hint(size), "seed")
+    doc_seeds = seeds(texts, "doc").drop("size")
+    sizes = [row.size for row in short.select("size").distinct().collect()]
+    if sizes:
+        doc_seeds = doc_seeds.union(windows(texts, "doc", sizes))
+    hits = cut_lineage(spark, doc_seeds.join(item_seeds.hint(size), "seed")
                        .select("doc", "item", "size", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     passages = (choose_rows(spark, texts, hits.select("doc")).join(hits, "doc")
                 .select("doc_id", "item", "size", "shift",
@@ -85,8 +98,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_words, start) for each document and benchmark item that share a
     passage: the number of agreeing words and the place of the first in the document.
 
-    Items with fewer words than a seed spans match nothing."""
-    least = F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE))
+    Of items with fewer words than a seed spans, all words must agree. Blank ones match nothing."""
+    least = F.when(F.col("size") < SPAN, F.col("size")).otherwise(F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE)))
     return (alignments(docs, benchmark).where(F.size("same") >= least)
             .select("doc_id", "item_id", "shift", longest_passage("same", least).alias("passage")).where("passage is not null")
             .groupBy("doc_id", "item_id")
