@@ -218,7 +218,16 @@ def test_toxic_terms_match_with_one_edit():
             state = table[state, byte_class[byte]]
         return accepts[state]
 
-    assert [kind(w) for w in ("horrid", "horridly", "hxrrid", "horid", "horrrid", "bad", "bed", "xorrid", "hxrxid")] == [1, 1, 2, 2, 2, 1, 0, 0, 0]
+    assert [kind(w) for w in ("horrid", "horridly", "hxrrid", "horid", "horrrid", "bad", "bed", "xorrid", "hxrxid")] == [1, 1, 2, 2, 2, 1, 0, 2, 0]
+
+
+def test_misspelled_short_terms_make_a_text_toxic(spark):
+    """Made-up texts: abuse with one edit in each term, and ordinary words close to terms."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    model = toxicity.train(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet"))
+    rows = [(1, "You idi0t, you morron."), (2, "What klowns, and what drash."), (3, "The oron and the summer."), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()} == {3, 4}
 
 
 def test_toxicity_without_labels(spark, docs, empty):

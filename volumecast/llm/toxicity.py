@@ -6,7 +6,7 @@ texts side by side. Terms between quotation marks count apart from direct abuse.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volumecast.llm.words import NOT_ALPHANUMERIC, lower_ascii, split_words, text_slices
+from volumecast.llm.words import NOT_ALPHANUMERIC, Words, hash_words, lower_ascii, split_words, text_bytes, text_slices
 
 #: Labelled documents to learn from at most (the first by a hash of their id).
 MAX_LABELLED = 20_000
 #: Terms are stems of at least this many letters, held by this share of the toxic documents,
 #: in so many toxic documents for each clean one; the most frequent are taken.
 MIN_LETTERS, MAX_LETTERS, MIN_SHARE, MIN_RATIO, MAX_TERMS = 4, 12, 0.01, 5, 200
-#: Shorter terms must be spelled as they are.
-MIN_FUZZY_LETTERS = 6
+#: Shorter terms, when misspelled, must be the whole word, or its plural.
+MIN_STEM_LETTERS = 6
+#: Words this close to a term are ordinary ones if so many clean labelled documents hold them.
+MIN_CLEAN = 2
 #: Bytes on each side of a term in which quotation marks are looked for.
 CONTEXT = 40
 QUOTES = np.frombuffer("\"“”„«»".encode(), np.uint8)
@@ -38,15 +40,18 @@ class Model(NamedTuple):
     #: By state: 0, EXACT or FUZZY.
     accepts: np.ndarray
     weights: np.ndarray
+    #: Sorted hashes of ordinary words that are one edit away from a term.
+    ordinary: np.ndarray
 
 
-def build_automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def build_automaton(terms: list[str], as_spelled: Collection[str] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Table, byte classes and accepting states of the automaton that finds the words that
-    begin with a term, or with a term one edit away. The first byte must be right."""
+    begin with a term, or with a term one edit away unless it is in `as_spelled`."""
     children: list[dict[int, int]] = [{}]
-    ends, fuzzy = [False], [True]
-    for term in sorted(terms):
-        node = 0
+    ends, fuzzy, stems = [False], [True], set()
+    plurals = {f"{term}s": term for term in terms if len(term) < MIN_STEM_LETTERS}
+    for term in sorted({*terms, *plurals}):
+        node, spelled = 0, plurals.get(term, term)
         for byte in term.encode():
             if byte not in children[node]:
                 children[node][byte] = len(children)
@@ -54,11 +59,13 @@ def build_automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
                 ends.append(False)
                 fuzzy.append(False)
             node = children[node][byte]
-            fuzzy[node] |= len(term) >= MIN_FUZZY_LETTERS
+            fuzzy[node] |= len(spelled) >= MIN_LETTERS and spelled not in as_spelled
         ends[node] = True
+        if len(term) >= MIN_STEM_LETTERS and term not in plurals:
+            stems.add(node)
 
     def closed(places: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
-        skipped = {(to, 1) for node, edits in places if node and not edits for to in children[node].values() if fuzzy[to]}
+        skipped = {(to, 1) for node, edits in places if not edits for to in children[node].values() if fuzzy[to]}
         found = places | skipped
         return frozenset((n, e) for n, e in found if not (e and (n, 0) in found))
 
@@ -75,11 +82,11 @@ def build_automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
                 continue
             to = {(children[n][byte], e) for n, e in state if byte in children[n] and (not e or fuzzy[children[n][byte]])}
             for n, e in state:
-                if n and not e:
+                if not e:
                     to |= {(n, 1)} if fuzzy[n] else set()
                     to |= {(child, 1) for child in children[n].values() if fuzzy[child]}
             if kind == FUZZY:
-                to |= {(n, 1) for n, _ in state if ends[n]}
+                to |= {(n, 1) for n, _ in state if n in stems and fuzzy[n]}
             new = closed(to)
             if new and new not in numbers:
                 numbers[new] = len(numbers) + 1
@@ -90,11 +97,8 @@ def build_automaton(terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.array(table, np.int32), byte_class, np.array(accepts, np.int8)
 
 
-def _features(model: Model, data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """By text: whether it has exact and misspelled terms outside quotation marks, and such
-    terms inside them, each as 0, 1 or 2 (several)."""
-    data = lower_ascii(data)
-    words = split_words(data, at, NOT_ALPHANUMERIC)
+def _match(model: Model, data: np.ndarray, words: Words) -> np.ndarray:
+    """By word: 0, EXACT or FUZZY."""
     state = np.ones(len(words.start), np.int32)
     alive, place = np.arange(len(state)), words.start.copy()
     while len(alive):
@@ -103,6 +107,17 @@ def _features(model: Model, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         on = (state[alive] > 0) & (place < words.end[alive]) & (model.accepts[state[alive]] != EXACT)
         alive, place = alive[on], place[on]
     kind = model.accepts[state]
+    fuzzy = np.flatnonzero(kind == FUZZY)
+    kind[fuzzy[np.isin(words.hash[fuzzy], model.ordinary)]] = 0
+    return kind
+
+
+def _features(model: Model, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """By text: whether it has exact and misspelled terms outside quotation marks, and such
+    terms inside them, each as 0, 1 or 2 (several)."""
+    data = lower_ascii(data)
+    words = split_words(data, at, NOT_ALPHANUMERIC)
+    kind = _match(model, data, words)
     hits = np.flatnonzero(kind)
     text = np.searchsorted(words.first, hits, "right") - 1
     marks = np.concatenate([[0], np.cumsum(np.isin(data, QUOTES[:1]) | (np.isin(data, QUOTES[1:]) & (data < 0xC0) & (data > 0x98)))])
@@ -118,11 +133,39 @@ def _scores(model: Model, data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-(model.weights[0] + _features(model, data, at) @ model.weights[1:])))
 
 
-def _terms(labelled: DataFrame) -> list[str]:
-    """Stems that set toxic documents apart, none of which begins with another."""
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """(word, toxic, n): how many toxic documents and how many in all hold each word."""
+    words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
+    return (labelled.select("toxic", F.explode(words).alias("word")).where("word != ''")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
+
+
+def _lexicon(labelled: DataFrame) -> Model:
+    """A model without weights. Words one edit away from a term that several clean documents
+    hold are ordinary. Terms with too many other such words must be spelled as they are."""
+    terms = _terms(labelled)
+    model = Model(*build_automaton(list(terms)), np.zeros(5), np.zeros(0, np.uint64))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, at in text_slices(batches, "word"):
+            yield rows.filter(pa.array(_features(model, data, at)[:, 1] > 0))
+
+    clean = F.col("n") - F.col("toxic")
+    words = (_word_counts(labelled).where((clean > 0) & (F.col("toxic") < MIN_RATIO * clean))
+             .select("word", clean.alias("clean")).mapInArrow(near, "word string, clean long").collect())
+    data, at = text_bytes(pa.array([row.word for row in words if row.clean < MIN_CLEAN], pa.string()))
+    as_spelled = {term for term, toxic in terms.items()
+                  if MIN_RATIO * _features(Model(*build_automaton([term]), *model[3:]), data, at)[:, 1].sum() > toxic}
+    table, byte_class, accepts = build_automaton(list(terms), as_spelled)
+    ordinary = np.sort(hash_words([row.word for row in words if row.clean >= MIN_CLEAN]))
+    return Model(table, byte_class, accepts, np.zeros(5), ordinary)
+
+
+def _terms(labelled: DataFrame) -> dict[str, int]:
+    """Stems that set toxic documents apart, none of which begins with another, and how often
+    toxic documents hold them."""
     toxic = F.sum("toxic")
-    words = (labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
-             .where(F.length("word") >= MIN_LETTERS).groupBy("word").agg(toxic.alias("toxic"), F.count("*").alias("n")))
+    words = _word_counts(labelled).where(F.length("word") >= MIN_LETTERS)
     n_toxic = labelled.agg(toxic).first()[0] or 0
     stems = (words.select("toxic", "n", F.explode(F.sequence(F.lit(MIN_LETTERS), F.least(F.length("word"), F.lit(MAX_LETTERS)))).alias("k"), "word")
              .groupBy(F.expr("substring(word, 1, k)").alias("stem")).agg(toxic.alias("toxic"), F.sum("n").alias("n"))
@@ -135,18 +178,20 @@ def _terms(labelled: DataFrame) -> list[str]:
         best = max(longer, key=lambda s: (len(s), s))
         if not any(best.startswith(t) or t.startswith(best) for t in terms):
             terms.append(best)
-    return terms[:MAX_TERMS]
+    return {term: counts[term] for term in terms[:MAX_TERMS]}
 
 
 def _fit(rows: list[tuple[list[int], int, int]]) -> np.ndarray:
-    """Logistic weights, by Newton's method, for (features, toxic documents, documents)."""
-    x = np.array([[1, *features] for features, _, _ in rows], float).reshape(-1, 5)
+    """Logistic weights, by Newton's method, for (features, toxic documents, documents). A
+    misspelled term weighs as much as another: labelled documents may hold too few to tell."""
+    tied = np.array([[1, 0, 0], [0, 1, 0], [0, 1, 0], [0, 0, 1], [0, 0, 1]], float)
+    x = np.array([[1, *features] for features, _, _ in rows], float).reshape(-1, 5) @ tied
     toxic, n = (np.array([r[i] for r in rows], float) for i in (1, 2))
-    weights, ridge = np.zeros(5), np.diag([1e-3, 0.1, 0.1, 0.1, 0.1])
+    weights, ridge = np.zeros(3), np.diag([1e-3, 0.1, 0.1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         weights += np.linalg.solve((x.T * (n * p * (1 - p))) @ x + ridge, x.T @ (toxic - n * p) - ridge @ weights)
-    return weights
+    return tied @ weights
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
@@ -156,8 +201,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
-    automaton = build_automaton(_terms(labelled))
-    plain = Model(*automaton, np.zeros(5))
+    plain = _lexicon(labelled)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches):
@@ -166,7 +210,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     table = (labelled.mapInArrow(count, "features array<int>, toxic int").groupBy("features")
              .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).orderBy("features").collect())
-    return Model(*automaton, _fit([(r.features, r.toxic, r.n) for r in table] or [([0] * 4, 0, 1)]))
+    return plain._replace(weights=_fit([(r.features, r.toxic, r.n) for r in table] or [([0] * 4, 0, 1)]))
 
 
 #: The third of the documents that is kept for judging the scores.
