@@ -28,6 +28,8 @@ from volumecast.llm.words import BYTE_VALUES, Fingerprints, mix, ragged, text_sl
 SLICE_BYTES = 4 << 20
 #: Up to this many distinct pairs (16 bytes each) are sent to all executors; more are joined.
 MAX_BROADCAST_PAIRS = 4_000_000
+#: So many stretches of text are encoded at once.
+JOINED = 500
 #: First bytes of UTF-8 characters that may be white space (the ASCII ones, and U+0085 to U+3000).
 MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -48,9 +50,18 @@ class Encoder:
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes([int(name[3:-1], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
                              for i, name in enumerate(names)]
+        self.first_sizes, self.second_sizes = (np.array([len(b) for b in t], np.int64) for t in (self.first_bytes, self.second_bytes))
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("the pieces must not reach across a space")
 
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Tokens of both kinds for each text, with a space before it; None where a tokenizer
+        does not give the text back byte by byte."""
+        first = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        second = self.second.encode(texts, num_threads=1)
+        return [(a, b) if b"".join(map(self.first_bytes.__getitem__, a)) == (" " + t).encode() == b"".join(map(self.second_bytes.__getitem__, b)) else None
+                for a, b, t in zip(first, second, texts)]
+
 
 def _byte_letters() -> list[str]:
     """The letter that a byte-level vocabulary writes for each byte: itself if it can be
@@ -65,9 +76,10 @@ def load_encoder(byte_level: str, pieces: bytes) -> Encoder:
     return Encoder(byte_level, pieces)
 
 
-def split_texts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of the stretches between single spaces. No token of either tokenizer
-    reaches across such a space, so that each stretch can be encoded by itself."""
+def split_texts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of the stretches between single spaces, and whether white space may be at
+    their ends. No token of either tokenizer reaches across a space between two other
+    characters, so that each stretch can be encoded by itself."""
     lead = np.maximum.accumulate(np.where((data & 0xC0) != 0x80, np.arange(len(data)), 0))
     solid = ~MAYBE_SPACE[data[lead]]
     cut = np.flatnonzero((data[1:-1] == 0x20) & solid[:-2] & solid[2:]) + 1
@@ -75,7 +87,14 @@ def split_texts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     edge[at] = True
     cut = cut[~edge[cut] & ~edge[cut + 1]]
     filled = np.diff(at) > 0
-    return np.sort(np.concatenate([at[:-1][filled], cut + 1])), np.sort(np.concatenate([at[1:][filled], cut]))
+    start, end = np.sort(np.concatenate([at[:-1][filled], cut + 1])), np.sort(np.concatenate([at[1:][filled], cut]))
+    return start, end, ~(solid[start] & solid[end - 1])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
 def sum_by(keys: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
@@ -114,26 +133,29 @@ class Alignment(NamedTuple):
 def align(encoder: Encoder, data: np.ndarray, at: np.ndarray) -> Alignment:
     """Align all texts of a slice. A text that a tokenizer does not give back byte by byte
     has no tokens. Each distinct stretch is encoded once."""
-    start, end = split_texts(data, at)
+    start, end, loose = split_texts(data, at)
     _, sample, stretch = np.unique(Fingerprints(BYTE_VALUES[data]).spans(start, end), return_index=True, return_inverse=True)
+    # Many stretches are encoded as one text, but for those with white space at their ends.
+    order = np.argsort(loose[sample], kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    sample, stretch, tight = sample[order], place[stretch], len(order) - int(loose[sample].sum())
     raw = data.tobytes()
-    stretches = [raw[a:b] for a, b in zip(start[sample].tolist(), end[sample].tolist())]
-    texts = [s.decode() for s in stretches]
-    first = [e.ids for e in encoder.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-    second = encoder.second.encode(texts, num_threads=1)
-    same = np.array([b"".join(map(encoder.first_bytes.__getitem__, a)) == b" " + s == b"".join(map(encoder.second_bytes.__getitem__, b))
-                     for a, b, s in zip(first, second, stretches)], bool)
+    stretches = [raw[a:b].decode() for a, b in zip(start[sample].tolist(), end[sample].tolist())]
+    edge = [*range(0, tight, JOINED), *range(tight, len(order) + 1)]
+    tokens, same = [], np.ones(len(order), bool)
+    for i, j, found in zip(edge, edge[1:], encoder.encode([" ".join(stretches[i:j]) for i, j in zip(edge, edge[1:])])):
+        alone = [found] if found else encoder.encode(stretches[i:j])
+        tokens += [t for t in alone if t]
+        if not found:
+            same[i:j] = [t is not None for t in alone]
     text = np.searchsorted(at, start, "right") - 1
     whole = np.ones(len(at) - 1, bool)
     whole[text[~same[stretch]]] = False
-
-    def flat(tokens: list[list[int]], sizes: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens = [t if s else [] for t, s in zip(tokens, same.tolist())]
-        ids = np.fromiter(chain.from_iterable(tokens), np.int64)
-        return ids, np.cumsum(np.fromiter(map(len, sizes), np.int64)[ids]), np.fromiter(map(len, tokens), np.int64)
-
-    ids_a, end_a, n_a = flat(first, encoder.first_bytes)
-    ids_b, end_b, n_b = flat(second, encoder.second_bytes)
+    ids_a, ids_b = (np.fromiter(chain.from_iterable(t[side] for t in tokens), np.int64) for side in (0, 1))
+    end_a, end_b = np.cumsum(encoder.first_sizes[ids_a]), np.cumsum(encoder.second_sizes[ids_b])
+    until = np.cumsum(np.where(same, (end - start)[sample] + 1, 0))
+    n_a, n_b = (np.diff(np.searchsorted(ends, until, "right"), prepend=0) for ends in (end_a, end_b))
     cuts = np.intersect1d(end_a, end_b, assume_unique=True)
     a, b = Tokens(ids_a, np.searchsorted(cuts, end_a), n_a), Tokens(ids_b, np.searchsorted(cuts, end_b), n_b)
     group_a, id_a, times_a = a.counted(len(encoder.first_bytes))
@@ -151,10 +173,10 @@ def pairs_of_texts(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a slice, and how many of its texts link each."""
     pairs, code = np.unique(found.pair, return_inverse=True)
     n = len(found.groups)
-    once = np.unique(found.text * n + found.stretch)
+    once = distinct(found.text * n + found.stretch)
     size = np.bincount(found.link_stretch, minlength=n)
     here = ragged((np.cumsum(size) - size)[once % n], size[once % n])
-    linked = np.unique(np.repeat(once // n, size[once % n]) * len(pairs) + code[here]) if len(pairs) else np.zeros(0, np.int64)
+    linked = distinct(np.repeat(once // n, size[once % n]) * len(pairs) + code[here])
     texts = np.bincount(linked % max(1, len(pairs)), minlength=len(pairs))
     return pairs[texts > 0], texts[texts > 0]
 
@@ -226,16 +248,21 @@ def count_pairs(partial: DataFrame, n_first: int, n_second: int) -> Counts:
     return Counts(index, documents, most)
 
 
-def group_texts(found: Alignment) -> list[str]:
-    """The groups of each distinct stretch, as `a1,a2|b1;a3|b2`."""
-    sides = []
-    for tokens in (found.first, found.second):
-        ids = list(map(str, tokens.ids.tolist()))
-        edge = np.searchsorted(tokens.group, np.arange(found.groups.sum() + 1)).tolist()
-        sides.append([",".join(ids[i:j]) for i, j in zip(edge, edge[1:])])
-    groups = [f"{a}|{b}" for a, b in zip(*sides)]
-    edge = np.concatenate([[0], np.cumsum(found.groups)]).tolist()
-    return [";".join(groups[i:j]) for i, j in zip(edge, edge[1:])]
+def group_texts(found: Alignment) -> list[bytes]:
+    """The groups of each distinct stretch, as `a1,a2|b1;a3|b2;`."""
+    ids = np.concatenate([found.first.ids, found.second.ids])
+    side = np.concatenate([2 * found.first.group, 2 * found.second.group + 1])
+    order = np.argsort(side, kind="stable")
+    ids, side = ids[order], side[order]
+    numbers = [b"%d," % i for i in range(int(ids.max(initial=0)) + 1)]
+    size = np.fromiter(map(len, numbers), np.int64)
+    text = np.frombuffer(b"".join(numbers), np.uint8)[ragged((np.cumsum(size) - size)[ids], size[ids])]
+    ends = np.cumsum(size[ids])
+    last = np.flatnonzero(np.diff(side, append=-1))
+    text[ends[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
+    until = np.concatenate([[0], ends])[np.cumsum(found.first.per_stretch + found.second.per_stretch)].tolist()
+    raw = text.tobytes()
+    return [raw[i:j] for i, j in zip([0, *until], until)]
 
 
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
@@ -275,7 +302,7 @@ def align_documents(spark: SparkSession, docs: DataFrame, byte_level: str, piece
                              sum_by(found.link_stretch, found.links * held, n)]
             per_text = [pa.array(sum_by(found.text, m[found.stretch], len(at) - 1)) for m in measures]
             names, edge = group_texts(found), np.searchsorted(found.text, np.arange(len(at)))
-            digests = [hashlib.sha256(";".join(map(names.__getitem__, found.stretch[i:j].tolist())).encode()).hexdigest() if i < j else ""
+            digests = [hashlib.sha256(b"".join(map(names.__getitem__, found.stretch[i:j].tolist()))[:-1]).hexdigest() if i < j else ""
                        for i, j in zip(edge.tolist(), edge[1:].tolist())]
             if not small:
                 size = np.bincount(found.link_stretch, minlength=n)
