@@ -3,10 +3,10 @@
 import pytest
 
 from compare import diff_rows, duckdb_result, rows_of_pandas, rows_of_spark
-from volumecast.plans import anomalies, forecasting, monthly, quality, rollups
+from volumecast.plans import anomalies, exports, forecasting, monthly, quality, rollups
 from volumecast.plans.reference_sql import REFERENCE_SQL
 
-MODULES = (rollups, forecasting, anomalies, monthly, quality)
+MODULES = (rollups, forecasting, anomalies, monthly, quality, exports)
 ORDERED = {"working_mode_daily_counts", "queue_daily_pivot", "next_30_day_totals",
            "next_month_totals", "top_two_features", "anomaly_feature_importance",
            "queue_weekday_profile", "interval_calibration", "queue_mix_shift"}

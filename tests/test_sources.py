@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from volumecast.plans.exports import import_csv_exports
+from volumecast.plans.workspace import TicketWorkspace
 from volumecast.sources.tickets import EXPORT_COLUMNS, scan_ticket_csv, type_tickets
 
 
@@ -41,6 +43,7 @@ def test_positional_scan(spark, export_dir):
     assert rows["long row"].ticket_id == 13 and rows["long row"].contact_id2 is None
     lenient = rows["bad id"]
     assert lenient.ticket_id is None and lenient.created_time is None
+    assert {r.bad_ticket_id for r in rows.values()} == {None, "not-a-number"}
     assert all(r.source_file.endswith("tickets_2023_01.csv") for r in rows.values())
 
 
@@ -75,3 +78,12 @@ def test_times_keep_wall_clock_across_time_zones(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(row.created_time) == "2023-03-12 02:30:00"
+
+
+def test_import_quarantines_bad_ids_with_their_text(spark, export_dir, scratch):
+    with open(os.path.join(export_dir, "header_only.csv"), "w", encoding="utf-8") as f:
+        f.write(_row([f"h{i}" for i in range(53)]) + "\n")
+    ws = TicketWorkspace(spark, scratch)
+    assert import_csv_exports(ws, export_dir).count() == 4
+    rejects = ws.saved("csv_import_quarantine").collect()
+    assert [(r.bad_ticket_id, r.reason) for r in rejects] == [("not-a-number", "unparseable_ticket_id")]

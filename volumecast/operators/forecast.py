@@ -191,23 +191,22 @@ def fit_expanding(dense: DataFrame, keys: Sequence[str], origins: Sequence[date]
     Returns one model per (keys, origin) with ``train_end = origin - 1``. Rows
     are tagged with the period between consecutive origins, statistics are
     aggregated per period and summed cumulatively over periods, so the cost is
-    one pass over the rows whatever the number of origins. Consecutive origins
-    must be at least 7 days apart, so that every period after a series' first
-    holds all weekdays.
+    one pass over the rows whatever the number of origins. A weekday that a
+    short period lacks keeps its sums of the periods before.
     """
     keys = list(keys)
     cuts = sorted(set(origins))
-    if any((b - a).days < WEEKDAYS for a, b in zip(cuts, cuts[1:])):
-        raise ValueError("forecast origins must be at least 7 days apart")
     period = sum((F.col("day") >= F.lit(cut)).cast("int") for cut in cuts)
     tagged = dense.where(F.col("day") < F.lit(cuts[-1])).withColumn("period", period)
     stats = weekday_stats(tagged, keys + ["period"])
-    w = (Window.partitionBy(*keys, "w").orderBy("period")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_period = Window.partitionBy(*keys, "w").orderBy("period")
+    w = by_period.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = stats.select(
-        *keys, "w", "period",
+        *keys, "w", F.col("period").alias("_from"),
+        (F.lead("period", 1, len(cuts)).over(by_period) - 1).alias("_until"),
         *[F.sum(c).over(w).alias(c) for c in _STATS],
         F.min("train_start").over(w).alias("train_start"))
+    cum = cum.withColumn("period", F.explode(F.sequence("_from", "_until"))).drop("_from", "_until")
     cum = cum.withColumn("origin", F.element_at(F.array(*[F.lit(c) for c in cuts]), F.col("period") + 1))
     return solve(cum.drop("period"), keys + ["origin"], F.date_sub("origin", 1), with_holiday)
 

@@ -19,12 +19,16 @@ from volumecast.functions.columns import day_of, queue_bucket
 
 def export_rejects(tickets: DataFrame) -> DataFrame:
     """Rows that cannot be counted (no ticket_id) or dated (no created_time), with
-    the reason. Repeated rows stay repeated."""
+    the reason. Repeated rows stay repeated. Records read from CSV also carry the
+    text of an id that does not parse (``bad_ticket_id``), which is a reason of its own."""
+    bad_id = [F.col("bad_ticket_id")] if "bad_ticket_id" in tickets.columns else []
     reason = (F.when(F.col("ticket_id").isNull(), F.lit("missing_ticket_id"))
                .otherwise(F.lit("missing_created_time")))
+    for text in bad_id:
+        reason = F.when(text.isNotNull(), F.lit("unparseable_ticket_id")).otherwise(reason)
     return (tickets.where(F.col("ticket_id").isNull() | F.col("created_time").isNull())
                    .select("ticket_id", "ticket_group", "created_time", "source_file",
-                           "loaded_at", reason.alias("reason")))
+                           "loaded_at", *bad_id, reason.alias("reason")))
 
 
 def export_file_summary(tickets: DataFrame) -> DataFrame:

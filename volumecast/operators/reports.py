@@ -159,3 +159,25 @@ def forecast_revisions(log: DataFrame) -> DataFrame:
     return (prev.where(F.col("previous_run_ts").isNotNull())
                 .select("model", "series", "ts", "run_ts", "forecast", "previous_run_ts", "previous_forecast",
                         (F.col("forecast") - F.col("previous_forecast")).alias("revision")))
+
+
+def compare_replayed(runs: DataFrame, actual: DataFrame, last_day: date) -> DataFrame:
+    """Logged against replayed forecasts per (run_ts, series).
+
+    ``runs``: run_ts, series, day, both forecasts (``logged``, ``replayed``) and the logged
+    bounds (``_low``, ``_high``). Only days with both forecasts count. Errors are taken against
+    ``actual`` (series, day, y; absent days are 0) up to ``last_day``; figures over no rows
+    are NULL."""
+    both = F.col("logged").isNotNull() & F.col("replayed").isNotNull()
+    known = both & (F.col("day") <= F.lit(last_day))
+    y = F.coalesce("y", F.lit(0))
+    inside = F.when(F.col("replayed").between(F.col("_low"), F.col("_high")), 1.0).otherwise(0.0)
+    return (runs.join(actual.select("series", "day", "y"), ["series", "day"], "left")
+                .groupBy("run_ts", "series")
+                .agg(F.count(F.when(both, 1)).alias("n_days"),
+                     F.sum(F.when(both, F.col("logged"))).alias("logged_total"),
+                     F.sum(F.when(both, F.col("replayed"))).alias("replayed_total"),
+                     F.avg(F.when(both, F.abs(F.col("logged") - F.col("replayed")))).alias("mean_abs_diff"),
+                     F.avg(F.when(both & F.col("_low").isNotNull() & F.col("_high").isNotNull(), inside)).alias("inside_bounds"),
+                     F.avg(F.when(known, F.abs(F.col("logged") - y))).alias("logged_mae"),
+                     F.avg(F.when(known, F.abs(F.col("replayed") - y))).alias("replayed_mae")))

@@ -8,13 +8,13 @@ from collections.abc import Callable
 
 def jobs() -> dict[str, Callable]:
     """Every batch job by name."""
-    from volumecast.plans import anomalies, forecasting, monthly, quality, rollups
+    from volumecast.plans import anomalies, exports, forecasting, monthly, quality, rollups
     names = {
         rollups: ["build_daily_counts", "build_queue_daily_counts", "all_groups_daily_counts",
                   "daily_counts_preview", "working_mode_daily_counts", "queue_volume", "queue_daily_pivot",
                   "dense_queue_daily_series", "approx_distinct_tickets_by_queue_day",
                   "calendar_holiday_flags", "publish_model_frames", "holiday_day_counts",
-                  "queue_weekday_profile", "queue_backlog", "queue_mix_shift"],
+                  "queue_weekday_profile", "queue_backlog", "queue_mix_shift", "working_period_detection"],
         forecasting: ["fit_simple_forecast", "simple_forecast_horizon", "fit_holiday_forecast",
                       "holiday_forecast_on_frame", "fit_queue_forecast", "queue_forecast_horizon",
                       "queue_forecast_on_frame", "next_30_day_totals", "all_groups_forecast",
@@ -22,13 +22,15 @@ def jobs() -> dict[str, Callable]:
                       "forecast_feature_importance", "top_two_features", "forecast_backtest_metrics",
                       "series_metrics_lookup", "holiday_feature_gain", "single_series_backtest_metrics",
                       "single_series_feature_importance", "model_catalog_listing", "interval_calibration",
-                      "queue_share_forecast", "agent_load_forecast"],
+                      "queue_share_forecast", "agent_load_forecast", "best_method_forecast"],
         anomalies: ["fit_anomaly_detector", "queue_anomaly_detection", "other_queue_anomalies",
                     "anomaly_counts_by_queue", "anomaly_overlay", "anomaly_feature_importance",
-                    "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay"],
+                    "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay", "anomaly_day_drivers"],
         monthly: ["monthly_retrain", "latest_run_rows", "next_month_totals", "next_month_totals_per_model",
                   "forecast_log_accuracy", "run_total_vs_actual", "monthly_backfill_replay",
-                  "prediction_log_runs", "forecast_revision_drift", "saved_reports_lookup"],
+                  "prediction_log_runs", "forecast_revision_drift", "saved_reports_lookup",
+                  "logged_forecast_parity"],
+        exports: ["ticket_version_history"],
         quality: ["export_rejects", "export_file_summary", "late_arrival_restatements",
                   "duplicate_ticket_impact", "merge_export_into_rollup"],
     }

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volumecast.functions.calendar import month_starts
-from volumecast.functions.columns import holiday_flag, midnight_of
+from volumecast.functions.columns import day_of, holiday_flag, midnight_of, queue_bucket
 from volumecast.operators import anomaly as an
 from volumecast.operators import forecast as fc
+from volumecast.operators.drivers import day_drivers
 from volumecast.plans.forecasting import KEYS, fit_queue_holiday, queue_backtest
 from volumecast.plans.rollups import model_frames
 from volumecast.plans.settings import DEFAULTS, Settings
@@ -86,6 +87,22 @@ def anomaly_detector_metrics(spark: SparkSession, tables_dir: str, settings: Set
     return met.where(F.col("series") == settings.named_queues[0])
 
 
+#: Ticket fields that may explain an anomalous day.
+DRIVER_DIMENSIONS = ("ticket_group", "source", "type", "product", "category", "contact_id")
+
+
+def anomaly_day_drivers(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What made each flagged queue-day unusual: per ticket field, the five values whose counts
+    differ most from the same weekday of the eight weeks before."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    flagged = score_queue_days(ws).where("is_anomaly").select("series", F.to_date("ts").alias("day"))
+    tickets = (ws.tickets().where(F.col("ticket_id").isNotNull())
+                 .select(queue_bucket("ticket_group", s.named_queues, s.other_queue).alias("series"),
+                         day_of("created_time").alias("day"), *DRIVER_DIMENSIONS))
+    return day_drivers(tickets, flagged, DRIVER_DIMENSIONS)
+
+
 def all_groups_anomaly_scan(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag anomalous test days for every raw ticket group at once, days without
     tickets included (scored as 0)."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, midnight_of, queue_bucket, round_to_long
 from volumecast.operators import forecast as fc
+from volumecast.operators.methods import forecast_by_best_method
 from volumecast.operators.reports import forecast_timeline
 from volumecast.plans.rollups import model_frames
 from volumecast.plans.settings import DEFAULTS, Settings
@@ -165,6 +166,16 @@ def all_groups_forecast(spark: SparkSession, tables_dir: str, settings: Settings
     return fc.forecast_horizon(model, KEYS, s.horizon, s.horizon_level)
 
 
+def best_method_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Next 30 days for every raw ticket group, each by the method that did best in a backtest
+    of its last 90 days."""
+    s = settings
+    g = TicketWorkspace(spark, tables_dir, s).group_daily()
+    daily = g.where(F.col("ticket_group").isNotNull()).select(
+        F.col("ticket_group").alias("series"), "day", "y")
+    return forecast_by_best_method(daily, KEYS, s.as_of, s.backtest_folds, s.horizon)
+
+
 # ------------------------------------------------------------------ experiments
 
 def simple_forecast_experiment(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,7 @@ so a retry with the same run timestamp supersedes that run's rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +133,28 @@ def monthly_backfill_replay(spark: SparkSession, tables_dir: str, settings: Sett
                   F.coalesce(F.sum("_y"), F.lit(0)).cast("long").alias("actual_total")))
 
 
+def logged_forecast_parity(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay the production model's logged runs with the library's model and compare both
+    forecasts with each other and with the actual tickets, per run and queue.
+
+    Every run is refitted on the days before its own date, manual reruns included; all
+    refits come from one pass over the training rows."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    log = (ws.table("forecast_log")
+             .where((F.col("model") == s.production_model) & F.col("series").isin(list(s.queue_buckets))).distinct()
+             .select("run_ts", "series", F.to_date("ts").alias("day"), F.to_date("run_ts").alias("origin"),
+                     F.col("forecast").alias("logged"), F.col("lower_bound").alias("_low"), F.col("upper_bound").alias("_high")))
+    # One date per logged run.
+    origins = [r.origin for r in log.select("origin").distinct().collect()]
+    q = ws.queue_daily()
+    dense = fc.training_days(q, KEYS, max(origins, default=s.as_of) - timedelta(days=1))
+    models = fc.fit_expanding(dense, KEYS, origins or [s.as_of], False)
+    replayed = (fc.predict(models, log, KEYS + ["origin"]).withColumnRenamed("forecast", "replayed")
+                  .drop("lower_bound", "upper_bound"))
+    return rp.compare_replayed(replayed, q, s.as_of)
+
+
 def prediction_log_runs(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Audit of the prediction log: one row per (model, run) with its rows, exact
     duplicate rows, series, forecast days and the span it covers, for spotting

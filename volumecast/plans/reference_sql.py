@@ -348,6 +348,90 @@ def _frames_long() -> str:
     return " UNION ALL ".join(f)
 
 
+# ------------------------------------------------------------------ phases, history, method choice
+
+WORKING_PHASES = f"""
+WITH q AS ({QUEUE_DAILY}),
+b AS (SELECT MIN({DAY}) AS lo, MAX({DAY}) AS hi FROM ticket_export),
+wk AS (SELECT CAST(g.d AS DATE) AS monday, row_number() OVER (ORDER BY g.d) AS k
+       FROM b, LATERAL generate_series(CAST(lo AS TIMESTAMP), hi - INTERVAL 6 DAY, INTERVAL 1 DAY) AS g(d) WHERE isodow(g.d) = 1),
+s AS (SELECT DISTINCT series FROM q UNION ALL SELECT 'All'),
+t AS (SELECT s.series, wk.k, wk.monday, COALESCE(SUM(q.y), 0) AS total
+      FROM s CROSS JOIN wk LEFT JOIN q ON (q.series = s.series OR s.series = 'All') AND q.day BETWEEN wk.monday AND wk.monday + 6
+      GROUP BY ALL),
+p AS (SELECT a.series, a.k AS first_k, b.k AS last_k, var_pop(t.total) * COUNT(*) AS cost
+      FROM t a JOIN t b ON b.series = a.series AND b.k >= a.k + 12 JOIN t ON t.series = a.series AND t.k BETWEEN a.k AND b.k
+      GROUP BY ALL),
+c AS (SELECT x.series, y.first_k AS k2, z.first_k AS k3, x.cost + y.cost + z.cost AS cost
+      FROM p x JOIN p y ON y.series = x.series AND y.first_k = x.last_k + 1 JOIN p z ON z.series = x.series AND z.first_k = y.last_k + 1
+      WHERE x.first_k = 1 AND z.last_k = (SELECT MAX(k) FROM wk)),
+w AS (SELECT c.* FROM c JOIN (SELECT series, MIN(cost) AS least FROM c GROUP BY 1) USING (series) WHERE cost <= least + 1e-6
+      QUALIFY row_number() OVER (PARTITION BY series ORDER BY k2, k3) = 1)
+SELECT t.series, CAST(1 + (t.k >= w.k2)::INT + (t.k >= w.k3)::INT AS INT) AS phase, MIN(t.monday) AS first_day,
+       CAST(MAX(t.monday) + 6 AS DATE) AS last_day, COUNT(*) AS weeks, AVG(t.total) AS weekly_mean
+FROM t JOIN w USING (series) GROUP BY 1, 2"""
+
+TICKET_VERSIONS = """
+WITH one AS (
+  SELECT ticket_id, loaded_at, status, priority, ticket_group, agent FROM ticket_export WHERE ticket_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticket_id, loaded_at ORDER BY last_update_time DESC NULLS LAST, status DESC NULLS LAST,
+                             priority DESC NULLS LAST, ticket_group DESC NULLS LAST, agent DESC NULLS LAST) = 1),
+v AS (
+  SELECT * FROM one WINDOW t AS (PARTITION BY ticket_id ORDER BY loaded_at)
+  QUALIFY row_number() OVER t = 1 OR status IS DISTINCT FROM lag(status) OVER t OR priority IS DISTINCT FROM lag(priority) OVER t
+       OR ticket_group IS DISTINCT FROM lag(ticket_group) OVER t OR agent IS DISTINCT FROM lag(agent) OVER t)
+SELECT ticket_id, status, priority, ticket_group, agent, loaded_at AS valid_from, lead(loaded_at) OVER t AS valid_to,
+       lead(loaded_at) OVER t IS NULL AS is_current
+FROM v WINDOW t AS (PARTITION BY ticket_id ORDER BY loaded_at)"""
+
+_DIMENSIONS = ("ticket_group", "source", "type", "product", "category", "contact_id")
+ANOMALY_DRIVERS = f"""
+WITH flagged AS (SELECT series, CAST(ts AS DATE) AS day FROM ({QUEUE_ANOMALY_SCORES}) WHERE is_anomaly),
+n AS ({" UNION ALL ".join(f"""
+  SELECT f.series, f.day, '{d}' AS dimension, t.{d} AS value, COUNT(*) FILTER (t.day = f.day) AS y,
+         COUNT(*) FILTER (t.day < f.day) / 8.0 AS usual
+  FROM flagged f JOIN (SELECT *, {BUCKET} AS series, {DAY} AS day FROM ticket_export WHERE ticket_id IS NOT NULL) t
+    ON t.series = f.series AND t.day BETWEEN f.day - 56 AND f.day AND date_diff('day', t.day, f.day) % 7 = 0
+  GROUP BY ALL""" for d in _DIMENSIONS)})
+SELECT series, day, dimension, CAST(row_number() OVER (PARTITION BY series, day, dimension
+         ORDER BY abs(y - usual) DESC, value NULLS FIRST) AS INT) AS rank, value, y, CAST(usual AS DOUBLE) AS usual, CAST(y - usual AS DOUBLE) AS excess
+FROM n QUALIFY rank <= 5"""
+
+_GROUPS = f"SELECT ticket_group AS series, day, y FROM ({GROUP_DAILY}) WHERE ticket_group IS NOT NULL AND day <= {_d(S.as_of)}"
+_AFTER = _d(S.as_of + timedelta(days=1))
+BEST_METHODS = f"""
+WITH d AS ({_GROUPS}), f AS (SELECT series, MIN(day) AS start FROM d GROUP BY 1),
+r AS (SELECT series, origin, day, y, forecast AS linear FROM ({_backtest_cte(_GROUPS, None, S.as_of, False)} SELECT * FROM bt)
+      UNION ALL
+      SELECT series, {_AFTER}, CAST(ts AS DATE), NULL, forecast FROM ({_horizon_query(GROUP_ALL_OBS, False, S.horizon_level)})),
+c AS (SELECT r.*, k, r.day - CAST(7 * (date_diff('day', r.origin, r.day) // 7 + k) AS INT) AS past FROM r, range(1, 9) AS g(k)),
+b AS (SELECT c.series, c.origin, c.day, any_value(c.y) AS y, any_value(c.linear) AS linear,
+             MAX(CASE WHEN k = 1 AND past >= start THEN COALESCE(d.y, 0) END) AS last_week,
+             AVG(CASE WHEN past >= start THEN COALESCE(d.y, 0) END) AS eight_weeks
+      FROM c JOIN f USING (series) LEFT JOIN d ON d.series = c.series AND d.day = c.past GROUP BY 1, 2, 3),
+m AS ({" UNION ALL ".join(f"SELECT series, {i} AS place, '{m}' AS method, sqrt(AVG(({m} - y) * ({m} - y))) AS rmse "
+                          f"FROM b WHERE origin < {_AFTER} GROUP BY 1 HAVING COUNT({m}) = {S.horizon * S.backtest_folds}"
+                          for i, m in enumerate(("linear", "last_week", "eight_weeks")))}),
+w AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY series ORDER BY round(rmse, 6), place) = 1)
+SELECT b.series, CAST(b.day AS TIMESTAMP) AS ts, COALESCE(w.method, 'linear') AS method, w.rmse,
+       CASE w.method WHEN 'last_week' THEN last_week WHEN 'eight_weeks' THEN eight_weeks ELSE linear END AS forecast
+FROM b LEFT JOIN w USING (series) WHERE b.origin = {_AFTER}"""
+
+_LOGGED = (f"SELECT DISTINCT run_ts, series, CAST(ts AS DATE) AS day, CAST(run_ts AS DATE) AS origin, forecast AS logged, "
+           f"lower_bound AS low, upper_bound AS high, ts FROM forecast_log WHERE model = '{S.production_model}' AND series IN ('{Q1}', '{Q2}', '{OTHER}')")
+LOGGED_PARITY = ("WITH " + model_ctes(
+    f"SELECT d.series, o.origin, d.day, d.y, CAST(o.origin - 1 AS DATE) AS train_end FROM ({QUEUE_DAILY}) d, "
+    f"(SELECT DISTINCT origin FROM ({_LOGGED})) o WHERE d.day < o.origin", ["series", "origin"], False) + f""",
+p AS ({predict_select(_LOGGED, ["series", "origin"], 0.95)}),
+b AS (SELECT p.*, COALESCE(d.y, 0) AS y, p.logged IS NOT NULL AND p.forecast IS NOT NULL AS both_there, p.day <= {_d(S.as_of)} AS known
+      FROM p LEFT JOIN ({QUEUE_DAILY}) d ON d.series = p.series AND d.day = p.day)
+SELECT run_ts, series, COUNT(*) FILTER (both_there) AS n_days, SUM(logged) FILTER (both_there) AS logged_total,
+       SUM(forecast) FILTER (both_there) AS replayed_total, AVG(abs(logged - forecast)) AS mean_abs_diff,
+       AVG(CAST(low <= forecast AND forecast <= high AS INT)) FILTER (both_there AND low IS NOT NULL AND high IS NOT NULL) AS inside_bounds,
+       AVG(abs(logged - y)) FILTER (both_there AND known) AS logged_mae, AVG(abs(forecast - y)) FILTER (both_there AND known) AS replayed_mae
+FROM b GROUP BY 1, 2""")
+
+
 _LOG_BUCKETS = f"('{Q1}', '{Q2}', '{OTHER}')"
 _C = f"TIMESTAMP '{S.merge_cutoff:%Y-%m-%d %H:%M:%S}'"
 
@@ -582,4 +666,9 @@ WITH before AS (SELECT {BUCKET} AS series, {DAY} AS day, COUNT(ticket_id) AS y F
 after AS ({QUEUE_DAILY})
 SELECT a.series, a.day, a.y, b.y IS NULL OR b.y <> a.y AS changed
 FROM after a LEFT JOIN before b ON a.series = b.series AND a.day IS NOT DISTINCT FROM b.day""",
+    "working_period_detection": WORKING_PHASES,
+    "ticket_version_history": TICKET_VERSIONS,
+    "anomaly_day_drivers": ANOMALY_DRIVERS,
+    "best_method_forecast": BEST_METHODS,
+    "logged_forecast_parity": LOGGED_PARITY,
 }

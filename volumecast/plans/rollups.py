@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from volumecast.functions.columns import queue_bucket
 from volumecast.operators import frames as fr
 from volumecast.operators import rollup
+from volumecast.operators.phases import three_phases, weekly_totals, whole_weeks
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
 
@@ -173,3 +174,17 @@ def queue_mix_shift(spark: SparkSession, tables_dir: str, settings: Settings = D
                   .select("series", "month", "tickets", "share", "prev_year_share",
                           (F.col("share") - F.col("prev_year_share")).alias("shift"))
                   .orderBy("series", "month"))
+
+
+def working_period_detection(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The two lasting changes in the weekly volume of each queue, and of all queues together,
+    as three phases; the middle one is the period of normal operation to train on."""
+    ws = TicketWorkspace(spark, tables_dir, settings)
+    first, last = ws.group_daily().agg(F.min("day"), F.max("day")).first()
+    monday, weeks = whole_weeks(first, last) if first else (settings.as_of, 0)
+    queues = ws.queue_daily()
+    daily = queues.unionByName(queues.groupBy("day").agg(F.sum("y").alias("y")).withColumn("series", F.lit("All")))
+    phases = three_phases(weekly_totals(daily, monday, max(weeks, 1)), weeks)
+    start = F.date_add(F.lit(monday), (7 * F.col("first_week")).cast("int"))
+    return phases.select("series", "phase", start.alias("first_day"),
+                         F.date_add(start, (7 * F.col("weeks") - 1).cast("int")).alias("last_day"), "weeks", "weekly_mean")

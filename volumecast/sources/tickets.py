@@ -72,16 +72,20 @@ def read_tickets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_ticket_csv(spark: SparkSession, path: str, *, multiline: bool = True,
-                    sep: str = ",") -> DataFrame:
+                    sep: str = ",", named_folders: bool = False) -> DataFrame:
     """Read a folder of export CSV files as 53 positional text fields.
 
     The header line is skipped and ignored. Quoted fields may hold the separator,
     doubled quotes and line breaks when ``multiline`` is true; a multi-line CSV
     file cannot be split, so parallelism is one task per file. Set it to False for
     exports known to be single-line to let Spark split large files.
-    The source file of each record is kept in ``source_file``.
+    The source file of each record is kept in ``source_file``: its path or, with
+    ``named_folders``, the name in its folder, ``source_file=<name>``.
     """
     options = {**EXPORT_CSV_OPTIONS, "sep": sep, "multiLine": multiline}
+    if named_folders:
+        schema = T.StructType([*RAW_EXPORT_SCHEMA.fields, T.StructField("source_file", _S)])
+        return spark.read.schema(schema).options(**options).csv(path)
     raw = spark.read.schema(RAW_EXPORT_SCHEMA).options(**options).csv(path)
     return raw.withColumn("source_file", F.input_file_name())
 
@@ -94,10 +98,13 @@ def type_tickets(raw: DataFrame, *, strict: bool = False,
     mode fails the job on it, whatever the session's ANSI setting. Empty fields
     are NULL in both. Times in the export's ISO layout are read as wall-clock
     values without a time zone; a custom ``time_format`` is parsed through the
-    session time zone, so use UTC sessions for such exports."""
+    session time zone, so use UTC sessions for such exports.
+
+    A ticket id that does not parse keeps its text in ``bad_ticket_id``, the last
+    column, which is NULL for all other records."""
     out = []
     for i, (name, dtype) in enumerate(EXPORT_FIELDS):
-        c = F.col(f"c{i + 1}")
+        c = F.nullif(F.col(f"c{i + 1}"), F.lit(""))
         if isinstance(dtype, T.TimestampNTZType):
             typed = (c.try_cast("timestamp_ntz") if time_format == EXPORT_TIME_FORMAT
                      else F.try_to_timestamp(c, F.lit(time_format)).cast("timestamp_ntz"))
@@ -111,4 +118,5 @@ def type_tickets(raw: DataFrame, *, strict: bool = False,
             typed = F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {name}: "), c))).otherwise(typed)
         out.append(typed.alias(name))
     extra = [F.col(n) for n in raw.columns if not n.startswith("c") or not n[1:].isdigit()]
-    return raw.select(*out, *extra)
+    id_text = F.nullif(F.col("c1"), F.lit(""))
+    return raw.select(*out, *extra, F.when(id_text.try_cast("long").isNull(), id_text).alias("bad_ticket_id"))

@@ -40,8 +40,11 @@ class ExportLoader:
     def run(self, source: str, *, fmt: str = "parquet", max_files_per_trigger: int | None = None,
             once: bool = True) -> StreamingQuery:
         rows = read_export_stream(self.spark, source, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
-        # Bind by position: the first 53 fields are the export, then the load columns.
-        rows = rows.select(*[F.col(c).alias(n) for c, n in zip(rows.columns, TICKET_COLUMNS)])
+        # Bind by position: the first 53 fields are the export, then the load columns. The text
+        # of ids that do not parse goes on to the quarantine.
+        bad_id = ["bad_ticket_id"] if "bad_ticket_id" in rows.columns else []
+        bound = [c for c in rows.columns if c not in bad_id]
+        rows = rows.select(*[F.col(c).alias(n) for c, n in zip(bound, TICKET_COLUMNS)], *bad_id)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             key = F.lit(batch_id).alias("load_batch")
