@@ -133,18 +133,23 @@ def shared_blocks(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*map(pa.array, (to, key, doc, pivot))], names=["to", "key", "doc", "pivot"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[c.to_numpy() for c in batch.columns] for batch in batches]
-        if not parts:
-            return
-        key, doc, pivot = (np.concatenate(c) for c in zip(*parts, strict=True))
-        alone = doc == pivot
-        found = _with_pivot(doc[alone], key[alone])
-        out = [np.concatenate(c) for c in ((key[~alone], found[1]), (doc[~alone], found[0]), (pivot[~alone], found[2]))]
-        keep = out[1] != out[2]
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in out], names=["key", "doc", "pivot"])
+        # Rows come by key and document: a key's first document is its smallest, and all that a
+        # batch needs to know of those before it.
+        last_key, last_pivot = None, None
+        for batch in batches:
+            key, doc, pivot = (c.to_numpy() for c in batch.columns)
+            alone = np.flatnonzero(doc == pivot)
+            if len(alone):
+                _, _, smallest = _with_pivot(doc[alone], key[alone])
+                if key[alone[0]] == last_key:
+                    smallest[key[alone] == last_key] = last_pivot
+                last_key, last_pivot = key[alone[-1]], smallest[-1]
+                pivot = pivot.copy()
+                pivot[alone] = smallest
+            yield pa.RecordBatch.from_arrays([pa.array(c[doc != pivot]) for c in (key, doc, pivot)], names=["key", "doc", "pivot"])
 
     return (docs.mapInArrow(keys, "to long, key long, doc long, pivot long").repartition("to")
-            .select("key", "doc", "pivot").mapInArrow(meet, "key long, doc long, pivot long"))
+            .select("key", "doc", "pivot").sortWithinPartitions("key", "doc").mapInArrow(meet, "key long, doc long, pivot long"))
 
 
 def _with_pivot(doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -261,7 +266,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, n: int = NGRAM, perc
     for closest in (True, False):
         rest = cut_lineage(spark, possible_pairs(unsettled_pairs(blocks, sets, components, percent, closest), sets, percent))
         if rest.isEmpty():
-            break
+            continue
         links = links.union(cut_lineage(spark, linked_pairs(spark, docs, rest, n, percent)))
         components = connected_components(spark, links)
     return (sizes.drop("parity", "coarse").join(first, same, "left").join(components.withColumnRenamed("node", "first"), "first", "left")
