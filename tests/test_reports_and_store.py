@@ -6,7 +6,7 @@ import pytest
 
 from volumecast.operators import reports as rp
 from volumecast.sources.store import (ModelCatalog, append_prediction_log, init_prediction_log,
-                                      read_prediction_log)
+                                      read_latest_run, read_prediction_log)
 
 T = dt.datetime
 LOG = "series string, ts timestamp_ntz, forecast double, lower_bound double, upper_bound double, run_ts timestamp_ntz, model string"
@@ -83,3 +83,16 @@ def test_small_report_helpers(spark):
     assert rp.recent_history(frame, dt.date(2022, 12, 1)).count() == 2
     assert rp.recent_history(frame, dt.date(2022, 12, 1), "A").count() == 1
     assert [r.ts for r in rp.preview(frame, 2).collect()] == [T(2022, 11, 30), T(2022, 12, 2)]
+
+
+def test_latest_run_reads_only_its_own_files(spark, scratch):
+    pred = spark.createDataFrame([("a", datetime(2023, 5, 1), 1.0, None, None)],
+                                 "series string, ts timestamp_ntz, forecast double, lower_bound double, upper_bound double")
+    path = scratch + "/log"
+    assert read_latest_run(spark, path).isEmpty()
+    for model, day in (("m1", 1), ("m2", 3), ("m1", 2)):
+        append_prediction_log(pred, path, model, datetime(2023, 4, day))
+    assert [r.model for r in read_latest_run(spark, path).collect()] == ["m2"]
+    own = read_latest_run(spark, path, "m1")
+    assert [r.run_ts for r in own.collect()] == [datetime(2023, 4, 2)]
+    assert len({f for f in own.inputFiles() if "20230402" in f}) == 1 and read_latest_run(spark, path, "none").isEmpty()

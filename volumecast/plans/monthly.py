@@ -19,7 +19,7 @@ from volumecast.operators import reports as rp
 from volumecast.plans.forecasting import KEYS, fit_queue_all_history, fit_queue_holiday, fit_single, report_model
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
-from volumecast.sources.store import append_prediction_log, read_prediction_log
+from volumecast.sources.store import append_prediction_log, read_latest_run
 
 
 def monthly_retrain(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,8 +42,8 @@ def extract_predictions(spark: SparkSession, model: DataFrame, log_path: str, ru
     s = settings
     pred = fc.forecast_horizon(model, KEYS, s.horizon, s.horizon_level)
     append_prediction_log(pred, log_path, model_name, run_ts)
-    log = read_prediction_log(spark, log_path)
-    return rp.next_month_totals(rp.latest_run(log, model_name, scope))
+    run = read_latest_run(spark, log_path, model_name if scope == "model" else None)
+    return rp.next_month_totals(run.where(F.col("model") == model_name))
 
 
 def run_monthly_cycle(ws: TicketWorkspace, log_path: str, run_ts: datetime | None = None) -> DataFrame:

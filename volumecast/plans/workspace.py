@@ -110,7 +110,7 @@ class TicketWorkspace:
             g = self.group_daily()
             return (g.groupBy(queue_bucket("ticket_group", s.named_queues, s.other_queue).alias("series"), "day")
                      .agg(F.sum("y").cast("long").alias("y")))
-        key = "queue_daily-" + hashlib.sha1(repr((s.named_queues, s.other_queue)).encode()).hexdigest()[:8]
+        key = "queue_daily-" + hashlib.sha1(repr((s.named_queues, s.other_queue)).encode()).hexdigest()
         return self._once("queue", lambda: self._rollup(key, build))
 
     def daily(self) -> DataFrame:

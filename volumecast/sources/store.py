@@ -8,6 +8,8 @@ later steps start from the stored files instead of recomputing the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +49,7 @@ LOG_KEYS = ["model_key", "run_key"]
 def _with_log_keys(df: DataFrame) -> DataFrame:
     # Model names can be ~1,000 characters, longer than a path segment may be,
     # so the folder is named by a digest of the name; the name stays a column.
-    return (df.withColumn("model_key", F.concat(F.lit("m"), F.substring(F.sha2(F.col("model"), 256), 1, 20)))
+    return (df.withColumn("model_key", F.concat(F.lit("m"), F.sha2(F.col("model"), 256)))
               .withColumn("run_key", F.date_format("run_ts", "yyyyMMdd'T'HHmmss.SSSSSS")))
 
 
@@ -78,10 +80,26 @@ def append_prediction_log(pred: DataFrame, path: str, model: str, run_ts) -> Non
 
 def read_prediction_log(spark: SparkSession, path: str) -> DataFrame:
     """The log with its seven columns; the folder layout is not exposed."""
-    df = VersionedTable(spark, path, LOG_KEYS).read()
+    return _log_columns(VersionedTable(spark, path, LOG_KEYS).read())
+
+
+def _log_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PREDICTION_LOG_SCHEMA.fields])
 
 
+def read_latest_run(spark: SparkSession, path: str, model: str | None = None) -> DataFrame:
+    """The log rows of the run that was logged last, over all models or of one model.
+
+    The run is found by the folder names, so only its own files are read, however long the
+    log is. An empty log, or one without the model, has no rows."""
+    table = VersionedTable(spark, path, LOG_KEYS)
+    own = None if model is None else "m" + hashlib.sha256(model.encode()).hexdigest()
+    runs = [run for key, run in table.key_values() if own in (None, key)]
+    if not runs:
+        return spark.createDataFrame([], PREDICTION_LOG_SCHEMA)
+    return _log_columns(table.read(where={"run_key": max(runs)} | ({"model_key": own} if own else {})))
+
+
 # ---------------------------------------------------------------- model catalog
 
 class ModelCatalog:

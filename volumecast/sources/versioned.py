@@ -111,6 +111,10 @@ class VersionedTable:
             return []
         return sorted(tuple(r) for r in inv.collect())
 
+    def key_values(self) -> list[tuple[str, ...]]:
+        """The distinct keys of committed rows in order, as text, found by folder names."""
+        return sorted({tuple(key) for version, *key in self._inventory() if self._committed(version)})
+
     def versions(self) -> list[str]:
         """Committed version folders, oldest first."""
         names = sorted({row[0] for row in self._inventory()})
