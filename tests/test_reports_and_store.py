@@ -86,13 +86,13 @@ def test_small_report_helpers(spark):
 
 
 def test_latest_run_reads_only_its_own_files(spark, scratch):
-    pred = spark.createDataFrame([("a", datetime(2023, 5, 1), 1.0, None, None)],
+    pred = spark.createDataFrame([("a", T(2023, 5, 1), 1.0, None, None)],
                                  "series string, ts timestamp_ntz, forecast double, lower_bound double, upper_bound double")
     path = scratch + "/log"
     assert read_latest_run(spark, path).isEmpty()
     for model, day in (("m1", 1), ("m2", 3), ("m1", 2)):
-        append_prediction_log(pred, path, model, datetime(2023, 4, day))
+        append_prediction_log(pred, path, model, T(2023, 4, day))
     assert [r.model for r in read_latest_run(spark, path).collect()] == ["m2"]
     own = read_latest_run(spark, path, "m1")
-    assert [r.run_ts for r in own.collect()] == [datetime(2023, 4, 2)]
+    assert [r.run_ts for r in own.collect()] == [T(2023, 4, 2)]
     assert len({f for f in own.inputFiles() if "20230402" in f}) == 1 and read_latest_run(spark, path, "none").isEmpty()
