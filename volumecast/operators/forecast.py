@@ -270,6 +270,39 @@ def forecast_horizon(model: DataFrame, keys: Sequence[str], periods: int = 30,
     return out.select(*keys, midnight_of("day").alias("ts"), "forecast", "lower_bound", "upper_bound")
 
 
+def horizon_totals(model: DataFrame, keys: Sequence[str], periods: int = 30,
+                   level: float = 0.9, holidays: Sequence[date] | None = None) -> DataFrame:
+    """The sum of the ``periods`` daily forecasts after each key's ``train_end`` with its
+    interval: ``keys, forecast_total, lower_bound, upper_bound``.
+
+    All days share one fit, so their errors are correlated. With m forecasts and u the sum
+    of their feature vectors, the standard error is sigma * sqrt(m + u' (X'X)^-1 u). Days
+    without a forecast are left out; without any, the total is NULL."""
+    keys = list(keys)
+    day, flag = F.col("day"), holiday_flag("day", holidays or ())
+    forecast, _ = _predict_columns(level, flag)
+    w = F.weekday(day)
+    shared = ["sigma", "ctt", "chh", "cth", "det", "has_trend", "has_holiday"]
+    days = (model.select("*", F.explode(F.sequence(F.date_add("train_end", 1),
+                                                   F.date_add("train_end", periods))).alias("day"))
+            .select(*keys, *shared, w.alias("w"), F.get("wk_n", w).alias("n"), forecast,
+                    (F.datediff("day", "train_start") - F.get("wk_t", w)).alias("dt"),
+                    (flag - F.get("wk_h", w)).alias("dh")))
+    by_weekday = days.groupBy(*keys, "w").agg(
+        *[F.first(c).alias(c) for c in ["n", *shared]], F.count("forecast").alias("m"),
+        F.sum("forecast").alias("forecast"), F.sum("dt").alias("dt"), F.sum("dh").alias("dh"))
+    total = by_weekday.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in shared], F.sum("m").alias("m"), F.sum("forecast").alias("forecast_total"),
+        F.sum(F.col("m") * F.col("m") / F.col("n")).alias("levels"), F.sum("dt").alias("dt"), F.sum("dh").alias("dh"))
+    dt, dh = F.col("dt"), F.col("dh")
+    slopes = (F.when(F.col("has_holiday"), (F.col("chh") * dt * dt - 2 * F.col("cth") * dt * dh
+                                            + F.col("ctt") * dh * dh) / F.col("det"))
+               .when(F.col("has_trend"), dt * dt / F.col("ctt")).otherwise(F.lit(0.0)))
+    half = z_value(level) * F.col("sigma") * F.sqrt(F.col("m") + F.col("levels") + slopes)
+    return total.select(*keys, "forecast_total", (F.col("forecast_total") - half).alias("lower_bound"),
+                        (F.col("forecast_total") + half).alias("upper_bound"))
+
+
 def score_anomalies(model: DataFrame, rows: DataFrame, keys: Sequence[str], level: float = 0.95,
                     y_col: str = "y", h_col: str | None = None) -> DataFrame:
     """Predict at observed rows and flag those outside the interval.

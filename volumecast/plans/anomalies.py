@@ -13,6 +13,7 @@ from volumecast.functions.columns import day_of, holiday_flag, midnight_of, queu
 from volumecast.operators import anomaly as an
 from volumecast.operators import forecast as fc
 from volumecast.operators.drivers import day_drivers
+from volumecast.operators.resistant import refit_resistant
 from volumecast.plans.forecasting import KEYS, fit_queue_holiday, queue_backtest
 from volumecast.plans.rollups import model_frames
 from volumecast.plans.settings import DEFAULTS, Settings
@@ -31,14 +32,18 @@ def fit_detector(ws: TicketWorkspace) -> tuple[DataFrame, DataFrame]:
     return fit_queue_holiday(ws, "anomaly", "anomaly")
 
 
+def test_rows(ws: TicketWorkspace) -> DataFrame:
+    """The observed queue-days of the test window."""
+    frame = model_frames(ws)["cal_grp_testing"]
+    return frame.select("series", F.to_date("ts").alias("day"), "y", F.col("is_holiday").alias("h"))
+
+
 def score_queue_days(ws: TicketWorkspace, detector: DataFrame | None = None) -> DataFrame:
     """Score the observed queue-days of the test window and save the results."""
     s = ws.settings
     if detector is None:
         _, detector = fit_detector(ws)
-    frame = model_frames(ws)["cal_grp_testing"]
-    rows = frame.select("series", F.to_date("ts").alias("day"), "y", F.col("is_holiday").alias("h"))
-    scored = fc.score_anomalies(detector, rows, KEYS, s.score_level, "y", "h")
+    scored = fc.score_anomalies(detector, test_rows(ws), KEYS, s.score_level, "y", "h")
     # Stored under the detector's name: models and result tables are kept apart.
     return ws.save(s.model_names["anomaly"], _scores(scored))
 
@@ -54,6 +59,19 @@ def queue_anomaly_detection(spark: SparkSession, tables_dir: str, settings: Sett
     return score_queue_days(TicketWorkspace(spark, tables_dir, settings))
 
 
+def outage_resistant_anomaly_detection(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score the same queue-days with a detector that outage days in its training period
+    cannot distort, beside the plain detector's flags."""
+    ws = TicketWorkspace(spark, tables_dir, settings)
+    level = settings.score_level
+    dense, plain = fit_detector(ws)
+    rows = (fc.score_anomalies(plain, test_rows(ws), KEYS, level, "y", "h")
+            .select("series", "day", "y", "h", F.col("is_anomaly").alias("plain_anomaly")))
+    scored = fc.score_anomalies(refit_resistant(plain, dense, KEYS), rows, KEYS, level, "y", "h")
+    return scored.select("series", midnight_of("day").alias("ts"), F.col("y").cast("double").alias("y"), "forecast",
+                         "lower_bound", "upper_bound", "is_anomaly", "z_score", "plain_anomaly")
+
+
 def other_queue_anomalies(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flagged days of the Other queue."""
     return an.anomaly_rows(queue_anomaly_detection(spark, tables_dir, settings), settings.other_queue)

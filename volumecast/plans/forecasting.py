@@ -156,6 +156,15 @@ def next_30_day_totals(spark: SparkSession, tables_dir: str, settings: Settings
                 .orderBy("series"))
 
 
+def next_month_total_bounds(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ticket total of the next 30 days per queue, and of all queues as series 'All',
+    with a 90% interval for the total."""
+    s = settings
+    ws = TicketWorkspace(spark, tables_dir, s)
+    daily = ws.queue_daily().unionByName(ws.daily().select(F.lit("All").alias("series"), "day", "y"))
+    return fc.horizon_totals(fc.fit_daily(daily, KEYS, s.as_of, None), KEYS, s.horizon, s.horizon_level)
+
+
 def all_groups_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Next 30 days for every raw ticket group at once, with 90% intervals."""
     s = settings
