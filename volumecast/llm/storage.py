@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 #: Up to this many keys are sent to all executors to choose rows by them; more are joined by
 #: a shuffle.
@@ -32,6 +31,13 @@ def choose_rows(spark: SparkSession, docs: DataFrame, keys: DataFrame, how: str
     Null keys are like any other value."""
     keys = cut_lineage(spark, keys.distinct())
     small = keys.count() <= MAX_BROADCAST_KEYS
-    keys = keys.select(*(F.col(c).alias(f"_key_{c}") for c in keys.columns))
-    same = [F.col(c.removeprefix("_key_")).eqNullSafe(F.col(c)) for c in keys.columns]
+    same = [docs[c].eqNullSafe(keys[c]) for c in keys.columns]
     return docs.join(keys.hint("broadcast" if small else "merge"), same, how)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that `df` does not use yet, whatever its letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
