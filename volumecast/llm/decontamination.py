@@ -76,22 +76,26 @@ def alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return passages.join(items.hint(size), "item").select("doc_id", "item_id", "size", "shift", same.alias("same"))
 
 
-def longest_passage(same: str, least: Column) -> Column:
-    """(n_words, before) of the stretch with the most agreeing words, of those with at least
-    `least` that are dense enough: their number, and the place of the first, negated. Null
-    where there is none."""
-    numbers = F.sequence(F.lit(0), F.size(same) - 1)
+def longest_passage(same: str) -> Column:
+    """(n_words, before) of the stretch with the most agreeing words, of those that are dense
+    enough: their number, and the place of the first, negated.
 
-    def passage(first: Column) -> Column:
-        def dense(last: Column) -> Column:
-            n_words = last - first + 1
-            return (n_words >= least) & (n_words >= MIN_SHARE * (F.get(same, last) - F.get(same, first) + 1))
+    The stretch from the i-th to the j-th agreeing word is dense enough if
+    i - MIN_SHARE * place(i) <= j + 1 - MIN_SHARE * (place(j) + 1). So one pass over both
+    sides in sorted order meets, before each last word, all first words that go with it; the
+    earliest of them gives the longest stretch."""
+    def sides(place: Column, number: Column) -> Column:
+        return F.array(*(F.struct((number + last - MIN_SHARE * (place + last)).alias("key"), F.lit(last).alias("last"),
+                                  number.alias("number"), place.alias("place")) for last in (0, 1)))
 
-        return F.struct((F.array_max(F.filter(numbers, dense)) - first + 1).alias("n_words"), (-F.get(same, first)).alias("before"))
+    def meet(state: Column, side: Column) -> Column:
+        first = F.when(side["last"] == 0, F.least(state["first"], F.struct(side["number"].alias("number"), side["place"].alias("place"))))
+        stretch = F.struct((side["number"] - state["first"]["number"] + 1).alias("n_words"), (-state["first"]["place"]).alias("before"))
+        return F.struct(F.coalesce(first, state["first"]).alias("first"),
+                        F.when(side["last"] == 1, F.greatest(state["best"], stretch)).otherwise(state["best"]).alias("best"))
 
-    # The longest stretch never begins right after another word that agrees.
-    begins = F.filter(numbers, lambda k: (k == 0) | (F.get(same, k - 1) < F.get(same, k) - 1))
-    return F.array_max(F.filter(F.transform(begins, passage), lambda p: p["n_words"].isNotNull()))
+    none = F.lit(None).cast("struct<first: struct<number: int, place: int>, best: struct<n_words: int, before: int>>")
+    return F.aggregate(F.array_sort(F.flatten(F.transform(same, sides))), none, meet, lambda state: state["best"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -101,7 +105,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Of items with fewer words than a seed spans, all words must agree. Blank ones match nothing."""
     least = F.when(F.col("size") < SPAN, F.col("size")).otherwise(F.least(F.lit(MIN_WORDS), F.ceil(F.col("size") * MIN_SHARE)))
     return (alignments(docs, benchmark).where(F.size("same") >= least)
-            .select("doc_id", "item_id", "shift", longest_passage("same", least).alias("passage")).where("passage is not null")
+            .select("doc_id", "item_id", "shift", least.alias("least"), longest_passage("same").alias("passage"))
+            .where("passage.n_words >= least")
             .groupBy("doc_id", "item_id")
             .agg(F.max("passage.n_words").alias("n_words"), F.min(F.col("shift") - F.col("passage.before")).alias("start")))
 
