@@ -23,11 +23,11 @@ def jobs() -> dict[str, Callable]:
                       "series_metrics_lookup", "holiday_feature_gain", "single_series_backtest_metrics",
                       "single_series_feature_importance", "model_catalog_listing", "interval_calibration",
                       "queue_share_forecast", "agent_load_forecast", "best_method_forecast",
-                      "next_month_total_bounds"],
+                      "next_month_total_bounds", "hourly_workload_forecast"],
         anomalies: ["fit_anomaly_detector", "queue_anomaly_detection", "other_queue_anomalies",
                     "anomaly_counts_by_queue", "anomaly_overlay", "anomaly_feature_importance",
                     "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay", "anomaly_day_drivers",
-                    "outage_resistant_anomaly_detection"],
+                    "outage_resistant_anomaly_detection", "outage_incident_scan"],
         monthly: ["monthly_retrain", "latest_run_rows", "next_month_totals", "next_month_totals_per_model",
                   "forecast_log_accuracy", "run_total_vs_actual", "monthly_backfill_replay",
                   "prediction_log_runs", "forecast_revision_drift", "saved_reports_lookup",

@@ -13,6 +13,7 @@ from volumecast.functions.columns import day_of, holiday_flag, midnight_of, queu
 from volumecast.operators import anomaly as an
 from volumecast.operators import forecast as fc
 from volumecast.operators.drivers import day_drivers
+from volumecast.operators.outages import find_outages
 from volumecast.operators.resistant import refit_resistant
 from volumecast.plans.forecasting import KEYS, fit_queue_holiday, queue_backtest
 from volumecast.plans.rollups import model_frames
@@ -137,6 +138,15 @@ def all_groups_anomaly_scan(spark: SparkSession, tables_dir: str, settings: Sett
     return _scores(fc.score_anomalies(model, rows, KEYS, s.score_level, "y", "h"))
 
 
+def outage_incident_scan(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The outages of every raw ticket group: stretches of up to 24 hours with far more
+    tickets than the eight weeks before suggest."""
+    found = find_outages(TicketWorkspace(spark, tables_dir, settings).group_hourly(), "ticket_group")
+    day, hour = F.date_from_unix_date((F.col("hour") / 24).cast("int")), F.col("hour") % 24
+    return found.select("ticket_group", (midnight_of(day) + F.make_dt_interval(hours=hour)).alias("start_ts"),
+                        "hours", "y", "expected", "score")
+
+
 def monthly_anomaly_replay(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every month's observed queue-days with a detector refitted on the days
     before that month only. All refits come from one cumulative pass."""

@@ -10,6 +10,7 @@ from volumecast.functions.columns import day_of, midnight_of, queue_bucket, roun
 from volumecast.operators import forecast as fc
 from volumecast.operators.methods import forecast_by_best_method
 from volumecast.operators.reports import forecast_timeline
+from volumecast.operators.workload import hour_profiles, spread_over_hours
 from volumecast.plans.rollups import model_frames
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.plans.workspace import TicketWorkspace
@@ -375,6 +376,15 @@ def queue_share_forecast(spark: SparkSession, tables_dir: str, settings: Setting
                           (F.col("queue_sum") - F.col("total_forecast")).alias("gap")))
 
 
+def hourly_workload_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tickets and hours of handling work per raw ticket group for every hour of the next 30
+    days: the daily forecasts, spread as each group's tickets were over the hours of that weekday."""
+    tickets = (TicketWorkspace(spark, tables_dir, settings).tickets()
+               .where(F.col("ticket_id").isNotNull() & (day_of("created_time") <= F.lit(settings.as_of)))
+               .select(F.col("ticket_group").alias("series"), "created_time", "time_tracked"))
+    return spread_over_hours(all_groups_forecast(spark, tables_dir, settings), hour_profiles(tickets))
+
+
 def agent_load_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast of daily tickets for each queue and assigned agent, to plan staffing below
     the queue level. Unassigned tickets count as an agent of their own (NULL)."""

@@ -102,6 +102,15 @@ class TicketWorkspace:
                      .agg(F.count("ticket_id").alias("y"), F.count(F.lit(1)).alias("rows")))
         return self._once("group", lambda: self._rollup("group_daily", build))
 
+    def group_hourly(self) -> DataFrame:
+        """(ticket_group, hour, y), stored: distinct tickets per raw group and clock hour, which
+        is numbered from 1970-01-01 00:00. Rows without a group, time or id are left out."""
+        def build():
+            hour = F.unix_date(day_of("created_time")) * 24 + F.hour("created_time")
+            return (self.tickets().select("ticket_group", hour.alias("hour"), "ticket_id").dropna().distinct()
+                    .groupBy("ticket_group", "hour").agg(F.count("*").alias("y")))
+        return self._once("hourly", lambda: self._rollup("group_hourly", build))
+
     def queue_daily(self) -> DataFrame:
         """(series, day, y) per queue bucket, stored."""
         s = self.settings
