@@ -23,7 +23,7 @@ def jobs() -> dict[str, Callable]:
                       "series_metrics_lookup", "holiday_feature_gain", "single_series_backtest_metrics",
                       "single_series_feature_importance", "model_catalog_listing", "interval_calibration",
                       "queue_share_forecast", "agent_load_forecast", "best_method_forecast",
-                      "next_month_total_bounds", "hourly_workload_forecast"],
+                      "next_month_total_bounds", "hourly_workload_forecast", "backlog_forecast"],
         anomalies: ["fit_anomaly_detector", "queue_anomaly_detection", "other_queue_anomalies",
                     "anomaly_counts_by_queue", "anomaly_overlay", "anomaly_feature_importance",
                     "anomaly_detector_metrics", "all_groups_anomaly_scan", "monthly_anomaly_replay", "anomaly_day_drivers",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, midnight_of, queue_bucket, round_to_long
 from volumecast.operators import forecast as fc
+from volumecast.operators.backlog import forecast_backlog
 from volumecast.operators.methods import forecast_by_best_method
 from volumecast.operators.reports import forecast_timeline
 from volumecast.operators.workload import hour_profiles, spread_over_hours
@@ -376,6 +377,17 @@ def queue_share_forecast(spark: SparkSession, tables_dir: str, settings: Setting
                           (F.col("queue_sum") - F.col("total_forecast")).alias("gap")))
 
 
+def backlog_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each queue's open tickets on the next 30 days: today's that will still be open, and
+    those expected to arrive and stay open."""
+    s = settings
+    lifetimes = (TicketWorkspace(spark, tables_dir, s).lifetimes().where(F.col("created") <= F.lit(s.as_of))
+                 .withColumn("series", queue_bucket("ticket_group", s.named_queues, s.other_queue)))
+    created = lifetimes.groupBy("series", F.col("created").alias("day")).agg(F.sum("n").alias("y"))
+    arrivals = fc.forecast_horizon(fc.fit_daily(created, KEYS, s.as_of, None), KEYS, s.horizon, s.horizon_level)
+    return forecast_backlog(lifetimes, arrivals.select("series", day_of("ts").alias("day"), "forecast"), s.as_of, s.horizon)
+
+
 def hourly_workload_forecast(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tickets and hours of handling work per raw ticket group for every hour of the next 30
     days: the daily forecasts, spread as each group's tickets were over the hours of that weekday."""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, queue_bucket
+from volumecast.operators.backlog import ticket_lifetimes
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.sources.store import ModelCatalog, read_stored, save_table
 from volumecast.sources.tables import read_table, table_path, workspace
@@ -111,6 +112,10 @@ class TicketWorkspace:
                     .groupBy("ticket_group", "hour").agg(F.count("*").alias("y")))
         return self._once("hourly", lambda: self._rollup("group_hourly", build))
 
+    def lifetimes(self) -> DataFrame:
+        """Tickets per raw group by their days of creation, resolution and last export, stored."""
+        return self._once("lifetimes", lambda: self._rollup("ticket_lifetimes", lambda: ticket_lifetimes(self.tickets())))
+
     def queue_daily(self) -> DataFrame:
         """(series, day, y) per queue bucket, stored."""
         s = self.settings
