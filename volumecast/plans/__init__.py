@@ -32,7 +32,7 @@ def jobs() -> dict[str, Callable]:
                   "forecast_log_accuracy", "run_total_vs_actual", "monthly_backfill_replay",
                   "prediction_log_runs", "forecast_revision_drift", "saved_reports_lookup",
                   "logged_forecast_parity"],
-        exports: ["ticket_version_history"],
+        exports: ["ticket_version_history", "emerging_subject_words", "sla_miss_risk"],
         quality: ["export_rejects", "export_file_summary", "late_arrival_restatements",
                   "duplicate_ticket_impact", "merge_export_into_rollup"],
     }

@@ -437,6 +437,28 @@ _C = f"TIMESTAMP '{S.merge_cutoff:%Y-%m-%d %H:%M:%S}'"
 
 _CAL_LEVELS = " UNION ALL ".join(f"SELECT {lv} AS level, {_z(lv)!r} AS z" for lv in (0.5, 0.8, 0.9, 0.95, 0.99))
 
+EMERGING_WORDS = f"""
+WITH t AS (SELECT ticket_id, CAST(date_trunc('month', created_time) AS DATE) AS month, subject
+           FROM ticket_export WHERE ticket_id IS NOT NULL AND created_time IS NOT NULL),
+w AS (SELECT DISTINCT month, ticket_id, lower(unnest(regexp_extract_all(subject, '[\\p{{L}}\\p{{M}}]+'))) AS word FROM t),
+words AS (SELECT month, word, COUNT(*) AS n FROM w GROUP BY 1, 2),
+months AS (SELECT month, COUNT(DISTINCT ticket_id) AS n FROM t GROUP BY 1),
+c AS (SELECT m.month, v.word, v.n AS a, m.n AS total,
+             COALESCE((SELECT SUM(p.n) FROM words p WHERE p.word = v.word
+                       AND p.month >= m.month - INTERVAL 12 MONTH AND p.month < m.month), 0) AS b,
+             (SELECT SUM(p.n) FROM months p WHERE p.month >= m.month - INTERVAL 12 MONTH AND p.month < m.month) AS before
+      FROM months m JOIN words v ON v.month = m.month
+      WHERE m.month BETWEEN {_d(S.replay_first_month)} AND {_d(S.as_of)}),
+cells AS (SELECT *, unnest([a, total - a, b, before - b]) AS o,
+                 unnest([total * (a + b) / (total + before), total * (1 - (a + b) / (total + before)),
+                         before * (a + b) / (total + before), before * (1 - (a + b) / (total + before))]) AS e
+          FROM c WHERE before > 0 AND a / total > b / before),
+scores AS (SELECT month, word, a, b, round(2 * SUM(CASE WHEN o > 0 THEN o * ln(o / e) ELSE 0 END), 6) AS score
+           FROM cells GROUP BY 1, 2, 3, 4)
+SELECT month, row_number() OVER (PARTITION BY month ORDER BY score DESC, word) AS rank, word,
+       a AS tickets, CAST(b AS BIGINT) AS tickets_before, score
+FROM scores QUALIFY rank <= 20"""
+
 REFERENCE_SQL: dict[str, str] = {
     "build_daily_counts": DAILY,
     "build_queue_daily_counts": QUEUE_DAILY,
@@ -668,6 +690,7 @@ SELECT a.series, a.day, a.y, b.y IS NULL OR b.y <> a.y AS changed
 FROM after a LEFT JOIN before b ON a.series = b.series AND a.day IS NOT DISTINCT FROM b.day""",
     "working_period_detection": WORKING_PHASES,
     "ticket_version_history": TICKET_VERSIONS,
+    "emerging_subject_words": EMERGING_WORDS,
     "anomaly_day_drivers": ANOMALY_DRIVERS,
     "best_method_forecast": BEST_METHODS,
     "logged_forecast_parity": LOGGED_PARITY,

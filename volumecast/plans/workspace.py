@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from volumecast.functions.columns import day_of, queue_bucket
 from volumecast.operators.backlog import ticket_lifetimes
+from volumecast.operators.subjects import subject_word_counts
 from volumecast.plans.settings import DEFAULTS, Settings
 from volumecast.sources.store import ModelCatalog, read_stored, save_table
 from volumecast.sources.tables import read_table, table_path, workspace
@@ -116,6 +117,10 @@ class TicketWorkspace:
         """Tickets per raw group by their days of creation, resolution and last export, stored."""
         return self._once("lifetimes", lambda: self._rollup("ticket_lifetimes", lambda: ticket_lifetimes(self.tickets())))
 
+    def subject_words(self) -> DataFrame:
+        """Tickets per month of creation and word of their subjects, stored."""
+        return self._once("words", lambda: self._rollup("subject_words", lambda: subject_word_counts(self.tickets())))
+
     def queue_daily(self) -> DataFrame:
         """(series, day, y) per queue bucket, stored."""
         s = self.settings
