@@ -1,9 +1,9 @@
 """Removal of passages that a document copies from earlier ones.
 
-As in relative Lempel-Ziv parsing, a document is factored against reference documents, here
-all those with a smaller id, whose passages are indexed in blocks by fingerprint. A factor
-goes on for as long as each further word completes a passage found in some block, and at
-factor boundaries every passage is looked up on its own, so none is missed there."""
+The result is that of factoring each document against all those with a smaller id and
+removing the long factors. The longest factors are not computed: passages of the shortest
+length that counts are looked up by fingerprint (see ``repeated_windows``), and runs of
+passages found make up the removed stretches."""
 
 from __future__ import annotations
 

@@ -2,7 +2,8 @@
 
 Frequent words are symbols of their own; rare words share one symbol and are then drawn by
 their counts, so every text has an exact probability. Baum-Welch counts are summed over all
-partitions, the corpus being read in folds with an update of the model after each."""
+partitions, the corpus being read in folds with an update of the model after each. An update
+uses the latest counts of every fold, so all documents weigh alike in the final model."""
 
 from __future__ import annotations
 
@@ -164,12 +165,14 @@ def train(encoded: DataFrame, vocabulary: Vocabulary) -> Model:
     share = np.append(vocabulary.count, [vocabulary.rare_tokens, vocabulary.texts]) + 0.5
     share = share / share.sum()
     noise = np.random.default_rng(0).exponential(1, (len(share), STATES))
-    counts = np.concatenate([1e3 * noise * share[:, None], np.ones((1, STATES)), np.eye(STATES) * 50 * STATES])
+    model = _model(np.concatenate([1e3 * noise * share[:, None], np.ones((1, STATES)), np.eye(STATES) * 50 * STATES]), share)
+    latest = np.zeros((FOLDS, len(share) + 1 + STATES, STATES))
     for update in range(EPOCHS * FOLDS):
-        fold = encoded.where((F.col("fold") == update % FOLDS) & ~F.col("held_out"))
-        new = _count_fold(fold, _model(counts, share))
-        counts = new + (0.5 * counts if update >= FOLDS else 0) if new.any() else counts
-    return _model(counts, share)
+        fold = update % FOLDS
+        latest[fold] = _count_fold(encoded.where((F.col("fold") == fold) & ~F.col("held_out")), model)
+        if latest.any():
+            model = _model(latest.sum(0), share)
+    return model
 
 
 def log_likelihood(model: Model, values: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Removal of long strings that occur more than once anywhere in a corpus.
 
-This is the duplicate removal of a suffix array, which is sorted only as deep as the
-threshold: radix passes put the suffixes that share their first bytes into groups, drop
-those that are alone, and what is still grouped at full depth is repeated."""
+The result is that of a suffix array sorted as deep as the threshold, where equal neighbours
+are repeated strings. No suffixes are sorted, though: passes group the strings by fingerprints
+of ever longer pieces and drop those that are alone (see ``repeated_windows``)."""
 
 from __future__ import annotations
 

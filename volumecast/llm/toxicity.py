@@ -2,7 +2,10 @@
 
 The lexicon is learned from labelled documents. Its trie, intersected with the Levenshtein
 automaton of one edit, becomes a table-driven automaton that reads all words of a slice of
-texts side by side. Terms between quotation marks count apart from direct abuse."""
+texts side by side. Terms between quotation marks count apart from direct abuse.
+
+The lexicon holds at most ``MAX_TERMS`` terms, the most frequent ones in toxic documents;
+abuse made up of rarer words alone is not found."""
 
 from __future__ import annotations
 
