@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from volumecast.llm.ngram_join import COARSE_BITS, block_keys, differing_bits, parities
+from volumecast.llm.ngram_join import COARSE_BITS, block_keys, can_link, differing_bits, parities
 
 
 def _keys(sets, percent):
@@ -26,3 +26,12 @@ def test_parities_never_differ_in_more_bits_than_sets_in_ngrams():
         sets = [grams[:1000], grams[shift:shift + 1100]]
         packed = parities(np.concatenate(sets), np.array([0, 1000, 2100]), np.array([2 * COARSE_BITS, 4 * COARSE_BITS]))
         assert differing_bits(*packed.to_pylist()) <= len(set(sets[0].tolist()) ^ set(sets[1].tolist()))
+
+
+@pytest.mark.parametrize("size", [300, 900])
+def test_parities_within_blocks_tell_texts_just_below_the_bound(size):
+    """Else a large group of texts that are similar, but not enough, leaves its blocks as all its pairs."""
+    grams = np.random.default_rng(size).integers(0, 2**63, 2 * size).astype(np.uint64)
+    shift = size * 15 // 100  # 74 % of the n-grams in common
+    packed = parities(np.concatenate([grams[:size], grams[shift:size + shift]]), np.array([0, size, 2 * size]), np.full(2, COARSE_BITS))
+    assert not can_link(np.array([size]), np.array([size]), np.array([differing_bits(*packed.to_pylist())]), 80)[0]

@@ -23,10 +23,15 @@ from volumecast.llm.storage import choose_rows, cut_lineage
 from volumecast.llm.words import Fingerprints, lower_ascii, mix, ragged, split_words, text_slices
 
 NGRAM, PERCENT = 5, 80
-#: Bits of the parity that goes with each member of a block; a whole document has as many or more.
-COARSE_BITS = 512
+#: Bits of the parity that goes with each member of a block. They are many for the n-grams of most
+#: texts, so that hardly any pairs but those that link leave a block, however large it is.
+COARSE_BITS = 2048
+#: The fewest bits of a whole document's parity.
+FINE_BITS = 512
 #: Pairs that a task holds at once.
-PAIRS_AT_ONCE = 1 << 18
+PAIRS_AT_ONCE = 1 << 15
+#: Text whose n-grams a task holds at once; a longer text is a slice of its own.
+SLICE_BYTES = 1 << 18
 
 
 def ngram_sets(data: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,12 +112,12 @@ def _sizes(docs: DataFrame, n: int) -> DataFrame:
     """doc_id, number of n-grams, two sums that tell sets apart, and the parities of the set:
     one with a bit or more for each n-gram, and a coarse one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, at in text_slices(batches):
+        for rows, data, at in text_slices(batches, size=SLICE_BYTES):
             grams, first = ngram_sets(data, at, n)
             sums = (np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)])[first]).view(np.int64)
                     for x in (grams, mix(grams ^ np.uint64(55))))
             coarse = np.full(len(first) - 1, COARSE_BITS)
-            fine = 1 << np.ceil(np.log2(np.maximum(np.diff(first), COARSE_BITS))).astype(np.int64)
+            fine = 1 << np.ceil(np.log2(np.maximum(np.diff(first), FINE_BITS))).astype(np.int64)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.array(np.diff(first)), *map(pa.array, sums),
                                               parities(grams, first, fine), parities(grams, first, coarse)],
                                              names=["doc_id", "n_shingles", "a", "b", "parity", "coarse"])
@@ -125,7 +130,7 @@ def shared_blocks(docs: DataFrame, n: int, percent: int) -> DataFrame:
     for all but the smallest. Documents read together are matched there and then, and only
     the smallest of them goes on to meet those of other tasks."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, at in text_slices(batches):
+        for rows, data, at in text_slices(batches, size=SLICE_BYTES):
             text, key = block_keys(*ngram_sets(data, at, n), percent)
             doc = rows.column("doc_id").cast(pa.int64()).to_numpy()[text]
             doc, key, pivot = _with_pivot(doc, key)
@@ -186,7 +191,7 @@ def possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFram
 def linked_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, at in text_slices(batches):
+        for rows, data, at in text_slices(batches, size=SLICE_BYTES):
             grams, first = ngram_sets(data, at, n)
             yield pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), pa.ListArray.from_arrays(first.astype(np.int32), grams.view(np.int64))],
                                              names=["id", "grams"])

@@ -24,7 +24,9 @@ MARKER, SPACE = "▁", 0x20
 MODEL_FILE = "piece_bpe_32k.model"
 #: How far the log score of a character outside the vocabulary lies below the lowest piece.
 UNKNOWN_PENALTY = 10.0
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Bytes of distinct words that are searched for pieces at once; a longer word goes by itself.
+WORD_BYTES = 1 << 16
 SCHEMA = "doc_id long, n_tokens long, tokens array<int>, round_trip boolean"
 
 
@@ -81,7 +83,8 @@ def build_pieces(pieces: list[tuple[str, float]], byte_ids: list[int]) -> Pieces
     for byte, number in enumerate(byte_ids):
         spelled[number] = bytes([byte])
     score = np.array([s for _, s in pieces])
-    return Pieces(base, check, piece, score, np.array(byte_ids, np.int32),
+    end = taken.rindex(1) + 257
+    return Pieces(base[:end].copy(), check[:end].copy(), piece[:end].copy(), score, np.array(byte_ids, np.int32),
                   min(s for text, s in pieces if text) - UNKNOWN_PENALTY, np.frombuffer(b"".join(spelled), np.uint8),
                   np.concatenate([[0], np.cumsum([len(w) for w in spelled])]))
 
@@ -171,7 +174,12 @@ def encode(model: Pieces, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
     end = np.append(start[1:], len(text))
     _, first, number = np.unique(Fingerprints(BYTE_VALUES[text]).spans(start, end), return_index=True, return_inverse=True)
     length = (end - start)[first]
-    pieces, counts = best_pieces(model, text[ragged(start[first], length)], np.concatenate([[0], np.cumsum(length)]))
+    until = np.cumsum(length)
+    edge = np.unique(np.append(np.searchsorted(until, np.arange(0, length.sum(), WORD_BYTES)), len(length)))
+    found = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+    for lo, hi in zip(edge, edge[1:]):
+        found.append(best_pieces(model, text[ragged(start[first[lo:hi]], length[lo:hi])], np.concatenate([[0], np.cumsum(length[lo:hi])])))
+    pieces, counts = (np.concatenate(x) for x in zip(*found, strict=True))
     places = np.cumsum(counts) - counts
     per_text = np.diff(np.concatenate([[0], np.cumsum(counts[number])])[np.searchsorted(start, new_at)])
     return pieces[ragged(places[number], counts[number])], per_text
