@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from volumecast.llm import token_alignment
@@ -82,6 +83,18 @@ def test_alignment_matches_a_walk_through_whole_texts(spark, files, texts, max_p
     assert token_alignment.align_documents(spark, docs.where("false"), *files, max_pairs=max_pairs).isEmpty()
 
 
+def test_texts_are_read_and_encoded_once(spark, files):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(20)], "doc_id long, text string")
+    token_alignment.align_documents(spark, docs.withColumn("text", F.udf(read)("text")), *files).collect()
+    assert reads.value == 20
+
+
 def test_a_very_long_run_is_not_expanded_into_all_pairs(spark, files):
     docs = spark.createDataFrame([(1, "ab" * 400_000), (None, "-" * 300_001)], "doc_id long, text string")
     rows = token_alignment.align_documents(spark, docs, *files).collect()

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from volumecast.llm.storage import cut_lineage
 from volumecast.llm.words import BYTE_VALUES, Fingerprints, mix, ragged, text_slices
 
 #: Text that is aligned at once; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Texts whose pairs are counted or looked up at once.
+ROWS_AT_ONCE = 2000
 #: Up to this many distinct pairs (16 bytes each) are sent to all executors; more are joined.
 MAX_BROADCAST_PAIRS = 4_000_000
 #: So many stretches of text are encoded at once.
@@ -91,12 +94,6 @@ def split_texts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start, end, ~(solid[start] & solid[end - 1])
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order."""
-    values = np.sort(values)
-    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
-
-
 def sum_by(keys: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sums of the values by key, for the keys 0 to n - 1."""
     out = np.zeros(n, np.int64)
@@ -169,16 +166,26 @@ def align(encoder: Encoder, data: np.ndarray, at: np.ndarray) -> Alignment:
                      of_group[group_a[left]], id_a[left] * len(encoder.second_bytes) + id_b[right], times_a[left] * times_b[right])
 
 
-def pairs_of_texts(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a slice, and how many of its texts link each."""
+def pairs_of_texts(found: Alignment, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of each of the `n` texts of a slice, how many links of the text have
+    each, and where the pairs of each text begin."""
     pairs, code = np.unique(found.pair, return_inverse=True)
-    n = len(found.groups)
-    once = distinct(found.text * n + found.stretch)
-    size = np.bincount(found.link_stretch, minlength=n)
-    here = ragged((np.cumsum(size) - size)[once % n], size[once % n])
-    linked = distinct(np.repeat(once // n, size[once % n]) * len(pairs) + code[here])
-    texts = np.bincount(linked % max(1, len(pairs)), minlength=len(pairs))
-    return pairs[texts > 0], texts[texts > 0]
+    size = np.bincount(found.link_stretch, minlength=len(found.groups))
+    once, often = np.unique(found.text * len(size) + found.stretch, return_counts=True)
+    text, stretch = once // max(1, len(size)), once % max(1, len(size))
+    here = ragged((np.cumsum(size) - size)[stretch], size[stretch])
+    key, times = np.repeat(text, size[stretch]) * len(pairs) + code[here], np.repeat(often, size[stretch]) * found.links[here]
+    order = np.argsort(key)
+    key, times = key[order], times[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    key, times = key[first], np.add.reduceat(times, first) if len(first) else times
+    return pairs[key % max(1, len(pairs))], times, np.searchsorted(key, np.arange(n + 1) * len(pairs))
+
+
+def row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(i, ROWS_AT_ONCE)
 
 
 class PairIndex:
@@ -266,6 +273,8 @@ def group_texts(found: Alignment) -> list[bytes]:
 
 
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+#: The same before pairs are counted: the distinct pairs of each text, with the links that have each.
+ALIGNED = SCHEMA.replace("n_best long, count_sum long", "pairs array<long>, times array<long>")
 
 
 def align_documents(spark: SparkSession, docs: DataFrame, byte_level: str, pieces: bytes,
@@ -281,42 +290,43 @@ def align_documents(spark: SparkSession, docs: DataFrame, byte_level: str, piece
     n_first, n_second = len(encoder.first_bytes), len(encoder.second_bytes)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, at in text_slices(batches, size=SLICE_BYTES):
-            pairs, documents = pairs_of_texts(align(load_encoder(*files.value), data, at))
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(documents)], names=["pair", "documents"])
-
-    partial = cut_lineage(spark, docs.mapInArrow(count, "pair long, documents long"))
-    small = partial.select("pair").distinct().count() <= max_pairs
-    counts = spark.sparkContext.broadcast(count_pairs(partial, n_first, n_second) if small else None)
+    names_out = [part.split()[0] for part in ALIGNED.split(", ")]
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, at in text_slices(batches, size=SLICE_BYTES):
             found = align(load_encoder(*files.value), data, at)
-            n = len(found.groups)
-            measures = [found.first.per_stretch, found.second.per_stretch, found.groups, sum_by(found.link_stretch, found.links, n)]
-            if small:
-                index, documents, most = counts.value
-                held = documents[index.slots(found.pair)]
-                measures += [sum_by(found.link_stretch, found.links * (held == most[found.pair // n_second]), n),
-                             sum_by(found.link_stretch, found.links * held, n)]
+            measures = (found.first.per_stretch, found.second.per_stretch, found.groups, sum_by(found.link_stretch, found.links, len(found.groups)))
             per_text = [pa.array(sum_by(found.text, m[found.stretch], len(at) - 1)) for m in measures]
-            names, edge = group_texts(found), np.searchsorted(found.text, np.arange(len(at)))
+            names, edge = group_texts(found), np.searchsorted(found.text, np.arange(len(at))).tolist()
             digests = [hashlib.sha256(b"".join(map(names.__getitem__, found.stretch[i:j].tolist()))[:-1]).hexdigest() if i < j else ""
-                       for i, j in zip(edge.tolist(), edge[1:].tolist())]
-            if not small:
-                size = np.bincount(found.link_stretch, minlength=n)
-                here = ragged((np.cumsum(size) - size)[found.stretch], size[found.stretch])
-                ends = np.concatenate([[0], np.cumsum(size[found.stretch])])[edge]
-                per_text += [pa.LargeListArray.from_arrays(ends, values[here]).cast(pa.list_(pa.int64())) for values in (found.pair, found.links)]
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *per_text, pa.array(digests, pa.string())], names=names_out)
-
-    names_out = [part.split()[0] for part in SCHEMA.split(", ")]
-    if small:
-        return docs.mapInArrow(look_up, SCHEMA)
-    names_out[5:7] = ["pairs", "times"]
-    schema = SCHEMA.replace("n_best long, count_sum long", "pairs array<long>, times array<long>")
-    return _join_counts(spark, docs.mapInArrow(look_up, schema), partial, n_second)
+                       for i, j in zip(edge, edge[1:])]
+            pairs, times, first = pairs_of_texts(found, len(at) - 1)
+            lists = [pa.ListArray.from_arrays(first.astype(np.int32), values) for values in (pairs, times)]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *per_text, *lists, pa.array(digests, pa.string())], names=names_out)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            pairs, documents = np.unique(batch.column("pairs").flatten().to_numpy(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(documents)], names=["pair", "documents"])
+
+    aligned = cut_lineage(spark, docs.mapInArrow(run, ALIGNED))
+    partial = cut_lineage(spark, aligned.select("pairs").mapInArrow(count, "pair long, documents long"))
+    if partial.select("pair").distinct().count() > max_pairs:
+        return _join_counts(spark, aligned, partial, n_second)
+    counts = spark.sparkContext.broadcast(count_pairs(partial, n_first, n_second))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, documents, most = counts.value
+        for batch in row_slices(batches):
+            pairs, times = (batch.column(c).flatten().to_numpy() for c in ("pairs", "times"))
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("pairs")).to_numpy())])
+            held = documents[index.slots(pairs)]
+            n_best, count_sum = (pa.array(np.diff(np.concatenate([[0], np.cumsum(x)])[ends]))
+                                 for x in (times * (held == most[pairs // n_second]), times * held))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], n_best, count_sum, batch.column("groups_sha256")],
+                                             names=[*names_out[:5], "n_best", "count_sum", "groups_sha256"])
+
+    return aligned.mapInArrow(look_up, SCHEMA)
 
 
 def _join_counts(spark: SparkSession, aligned: DataFrame, partial: DataFrame, n_second: int) -> DataFrame:
